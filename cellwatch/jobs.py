@@ -10,7 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwatch.plans import domains as D
+from cellwatch.plans import quality as Q
 from cellwatch.plans import reports as R
+from cellwatch.plans import transport as X
+from cellwatch.schemas import NETWORK_TABLES
 from cellwatch.sources.store import default_location, replace_partitions
 from cellwatch.sources.tables import Tables
 
@@ -137,3 +141,126 @@ def cell_daily_kpis(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or default_location(spark, "cell_daily_kpis", root)
     replace_partitions(df, out, "day")
     return spark.read.parquet(out).select(*df.columns)
+
+
+def enodeb_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.enodeb_daily_kpis(Tables(spark, root)["enodeb_perf"])
+
+
+def gnodeb_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.gnodeb_daily_kpis(Tables(spark, root)["gnodeb_perf"])
+
+
+def mme_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.mme_daily_kpis(Tables(spark, root)["mme_perf"])
+
+
+def sgw_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.sgw_daily_kpis(Tables(spark, root)["sgw_perf"])
+
+
+def pgw_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.pgw_daily_kpis(Tables(spark, root).core)
+
+
+def amf_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.amf_daily_kpis(Tables(spark, root)["amf_perf"])
+
+
+def smf_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.smf_daily_kpis(Tables(spark, root).core)
+
+
+def upf_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.upf_daily_kpis(Tables(spark, root)["upf_perf"])
+
+
+def core_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.core_daily_kpis(Tables(spark, root).core)
+
+
+def transport_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.transport_daily_kpis(Tables(spark, root).transport)
+
+
+def conform_ran_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.conform_ran(t["enodeb_perf"], t["gnodeb_perf"])
+
+
+def conform_core_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.conform_core(t["mme_perf"], t["sgw_perf"], t["amf_perf"], t["upf_perf"])
+
+
+def ran_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.ran_source_reconciliation(t.ran, t["enodeb_perf"], t["gnodeb_perf"])
+
+
+def core_upf_volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.core_upf_volume_reconciliation(t.core, t["upf_perf"])
+
+
+def core_node_health_by_vendor(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.core_node_health_by_vendor(t.core, t.elements)
+
+
+def kpis_by_vendor_software(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.kpis_by_vendor_software(t.ran, t.sites, t.elements)
+
+
+def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.table_counts({name: t[name] for name in NETWORK_TABLES})
+
+
+def duplicate_ran_keys(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_ran_keys(Tables(spark, root).ran)
+
+
+def unmatched_cells(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.unmatched_cells(t.ran, t.sites)
+
+
+def counter_sanity_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.counter_sanity_violations(t.ran, t.transport)
+
+
+def cell_data_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return Q.cell_data_completeness(Tables(spark, root).ran)
+
+
+def site_inventory_issues(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return Q.site_inventory_issues(t.sites, t.elements, t.transport)
+
+
+def element_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    return Q.element_inventory_summary(Tables(spark, root).elements)
+
+
+def interface_poll_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return Q.interface_poll_completeness(Tables(spark, root).transport)
+
+
+def device_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    return X.device_hourly_load(Tables(spark, root).transport)
+
+
+def link_utilization_p95(spark: SparkSession, root: str) -> DataFrame:
+    return X.link_utilization_p95(Tables(spark, root).transport)
+
+
+def link_degradation_periods(spark: SparkSession, root: str) -> DataFrame:
+    return X.link_degradation_periods(Tables(spark, root).transport)
+
+
+def cell_backhaul_hourly(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return X.cell_backhaul_hourly(t.ran, t.sites, t.transport)

@@ -35,16 +35,15 @@ def with_site_inner(facts: DataFrame, sites: DataFrame,
     return facts.join(dim, "cell_id", "inner")
 
 
-def cell_links(sites: DataFrame) -> DataFrame:
+def cell_links(sites: DataFrame, require_device: bool = True) -> DataFrame:
     """Each cell's backhaul link (device, interface), blanks trimmed.
 
-    Cells without a device id are left out.
+    Cells without a device id are left out unless ``require_device`` is false.
     """
-    return (sites
-            .select("cell_id",
-                    clean_key("transport_device_id").alias("device_id"),
-                    clean_key("transport_interface_id").alias("interface_id"))
-            .where(F.col("device_id").isNotNull()))
+    links = sites.select("cell_id",
+                         clean_key("transport_device_id").alias("device_id"),
+                         clean_key("transport_interface_id").alias("interface_id"))
+    return links.where(F.col("device_id").isNotNull()) if require_device else links
 
 
 def with_elements(df: DataFrame, elements: DataFrame, id_col: str,
