@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellwatch.plans import assurance as A
 from cellwatch.plans import domains as D
 from cellwatch.plans import quality as Q
 from cellwatch.plans import reports as R
 from cellwatch.plans import transport as X
+from cellwatch.plans import trends as T
 from cellwatch.schemas import NETWORK_TABLES
 from cellwatch.sources.store import default_location, replace_partitions
 from cellwatch.sources.tables import Tables
@@ -264,3 +266,54 @@ def link_degradation_periods(spark: SparkSession, root: str) -> DataFrame:
 def cell_backhaul_hourly(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return X.cell_backhaul_hourly(t.ran, t.sites, t.transport)
+
+
+def availability_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return A.availability_incidents(Tables(spark, root).ran)
+
+
+def ticket_incident_match(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.ticket_incident_match(t.tickets, A.availability_incidents(t.ran))
+
+
+def incident_repair_times(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.incident_repair_times(A.availability_incidents(t.ran), t.sites, t.tickets)
+
+
+def fault_correlation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.fault_correlation(t.ran, t.sites, t.transport)
+
+
+def root_cause_links(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.root_cause_links(A.availability_incidents(t.ran), t.sites, t.transport)
+
+
+def team_performance(spark: SparkSession, root: str) -> DataFrame:
+    return A.team_performance(Tables(spark, root).tickets)
+
+
+def ticket_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    return A.ticket_backlog_daily(Tables(spark, root).tickets)
+
+
+def daily_prb_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return T.daily_prb_trend(t.ran, t.sites)
+
+
+def quarterly_growth(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return T.quarterly_growth(t.ran, t.sites)
+
+
+def throughput_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return T.throughput_anomalies(Tables(spark, root).ran)
+
+
+def capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return T.capacity_forecast(t.ran, t.sites)
