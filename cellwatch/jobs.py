@@ -17,8 +17,10 @@ from cellwatch.plans import reports as R
 from cellwatch.plans import transport as X
 from cellwatch.plans import trends as T
 from cellwatch.schemas import NETWORK_TABLES
+from cellwatch.sources.loader import load_tables, reload_by_date
 from cellwatch.sources.store import default_location, replace_partitions
 from cellwatch.sources.tables import Tables
+from cellwatch.sources.validate import reject_counts, valid_rows
 
 
 def low_rrc_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -317,3 +319,25 @@ def throughput_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return T.capacity_forecast(t.ran, t.sites)
+
+
+def load_network_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Validate and store the twelve network tables; one report row per table."""
+    out = out or default_location(spark, "network_tables", root)
+    return load_tables(spark, root, out).select("table_name", "rows_read", "rows_loaded",
+                                                "rows_rejected")
+
+
+def reject_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    parts = [reject_counts(t[name], name) for name in NETWORK_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def reload_ran_by_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Atomically replace the stored radio fact table with its valid rows, by date."""
+    out = out or default_location(spark, "ran_performance_by_date", root)
+    return reload_by_date(valid_rows(Tables(spark, root).ran, "ran_performance"), out)

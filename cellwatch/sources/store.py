@@ -80,7 +80,10 @@ def replace_table(df: DataFrame, path: str, partition_col: str | None = None) ->
     marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_current")
     ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         marker.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    ctx.rename(tmp, marker, jvm.org.apache.hadoop.fs.Options.Rename.values()[1])
+    rename_opts = jvm.org.apache.hadoop.fs.Options.Rename
+    overwrite = spark.sparkContext._gateway.new_array(rename_opts, 1)
+    overwrite[0] = rename_opts.OVERWRITE
+    ctx.rename(tmp, marker, overwrite)
     return f"{path}/{name}"
 
 
