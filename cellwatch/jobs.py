@@ -21,6 +21,7 @@ from cellwatch.sources.loader import load_tables, reload_by_date
 from cellwatch.sources.store import default_location, replace_partitions
 from cellwatch.sources.tables import Tables
 from cellwatch.sources.validate import reject_counts, valid_rows
+from cellwatch.streaming import jobs as S
 
 
 def low_rrc_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -341,3 +342,11 @@ def reload_ran_by_date(spark: SparkSession, root: str, out: str | None = None) -
     """Atomically replace the stored radio fact table with its valid rows, by date."""
     out = out or default_location(spark, "ran_performance_by_date", root)
     return reload_by_date(valid_rows(Tables(spark, root).ran, "ran_performance"), out)
+
+
+stream_availability_incidents = S.stream_availability_incidents
+stream_cell_kpis = S.stream_cell_kpis
+stream_device_load = S.stream_device_load
+stream_ingest_ran = S.stream_ingest_ran
+stream_kpi_alerts = S.stream_kpi_alerts
+stream_transport_loss_alerts = S.stream_transport_loss_alerts
