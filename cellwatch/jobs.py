@@ -14,6 +14,7 @@ from cellwatch.plans import assurance as A
 from cellwatch.plans import domains as D
 from cellwatch.plans import quality as Q
 from cellwatch.plans import reports as R
+from cellwatch.plans import semantic as SM
 from cellwatch.plans import transport as X
 from cellwatch.plans import trends as T
 from cellwatch.schemas import NETWORK_TABLES
@@ -350,3 +351,9 @@ stream_device_load = S.stream_device_load
 stream_ingest_ran = S.stream_ingest_ran
 stream_kpi_alerts = S.stream_kpi_alerts
 stream_transport_loss_alerts = S.stream_transport_loss_alerts
+
+
+def semantic_metric_query(spark: SparkSession, root: str) -> DataFrame:
+    """Every model metric by region and technology over the last 24 hours."""
+    t = Tables(spark, root)
+    return SM.query_metrics(t.ran, t.sites, SM.METRICS, by=["region", "tech"], hours=24)
