@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.plans import assurance as A
 from cellwatch.plans import domains as D
+from cellwatch.plans import models as MD
 from cellwatch.plans import quality as Q
 from cellwatch.plans import reports as R
 from cellwatch.plans import semantic as SM
@@ -357,3 +358,15 @@ def semantic_metric_query(spark: SparkSession, root: str) -> DataFrame:
     """Every model metric by region and technology over the last 24 hours."""
     t = Tables(spark, root)
     return SM.query_metrics(t.ran, t.sites, SM.METRICS, by=["region", "tech"], hours=24)
+
+
+def cell_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return MD.cell_profile_clusters(Tables(spark, root).ran)
+
+
+def cell_prb_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return MD.cell_prb_forecast(Tables(spark, root).ran)
+
+
+def kpi_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    return MD.kpi_anomaly_model(Tables(spark, root).ran)
