@@ -18,18 +18,25 @@ def anchor_time(df: DataFrame, ts: str = "timestamp") -> Column:
 
 
 def trailing_window(df: DataFrame, hours: int = 24, ts: str = "timestamp",
-                    anchor: Column | _dt.datetime | None = None) -> DataFrame:
+                    anchor: Column | _dt.datetime | None = None,
+                    date_col: str = "event_date") -> DataFrame:
     """Rows from ``T - hours`` through ``T`` inclusive.
 
     ``T`` is the newest timestamp of ``df`` itself (taken before any other
     filter), or ``anchor`` when the caller already knows it.  Hourly data
     therefore gives ``hours + 1`` points.
+
+    The lower bound is itself a scalar subquery, so the comparison reaches
+    the Parquet scan as a pushed filter and skips row groups of older data;
+    a table partitioned by ``date_col`` is pruned to the window's dates too.
     """
     if anchor is None:
-        t = anchor_time(df, ts)
-    elif isinstance(anchor, Column):
-        t = anchor
+        lo = df.select(F.timestamp_add("HOUR", F.lit(-hours), F.max(ts))).scalar()
+        out = df.where(F.col(ts) >= lo)
     else:
-        t = F.lit(anchor).cast("timestamp_ntz")
-    lo = F.timestamp_add("HOUR", F.lit(-hours), t)
-    return df.where((F.col(ts) >= lo) & (F.col(ts) <= t))
+        t = anchor if isinstance(anchor, Column) else F.lit(anchor).cast("timestamp_ntz")
+        lo = F.timestamp_add("HOUR", F.lit(-hours), t)
+        out = df.where((F.col(ts) >= lo) & (F.col(ts) <= t))
+    if date_col in df.columns:
+        out = out.where(F.col(date_col) >= F.to_date(lo))
+    return out

@@ -13,6 +13,7 @@ a failed load leaves the previous version readable.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,22 +62,26 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, src_root: str, out_root: str,
                 manifest: Sequence[str] = NETWORK_TABLES,
-                reader: Callable[[SparkSession, str, str], DataFrame] = read_table) -> DataFrame:
+                reader: Callable[[SparkSession, str, str], DataFrame] = read_table,
+                parallel: int = 4) -> DataFrame:
     """Load every table of ``manifest`` from ``src_root`` into ``out_root``.
 
-    One table failing (missing or unreadable input, failed write) is
+    Tables load as concurrent Spark jobs (``parallel`` at a time), so small
+    inventory tables do not leave the cluster idle while a large fact table
+    loads.  One table failing (missing or unreadable input, failed write) is
     reported with null counts and its error, and the others still load.
     Returns one report row per table.
     """
-    rows = []
-    for name in manifest:
+    def load_one(name: str) -> tuple:
         try:
             checked = with_reject_reason(reader(spark, src_root, name), name)
             counts = store_checked(checked, f"{out_root.rstrip('/')}/{name}", name)
-            rows.append((name, counts["rows_read"], counts["rows_loaded"],
-                         counts["rows_rejected"], None))
+            return (name, counts["rows_read"], counts["rows_loaded"], counts["rows_rejected"], None)
         except Exception as exc:
-            rows.append((name, None, None, None, f"{type(exc).__name__}: {exc}"[:500]))
+            return (name, None, None, None, f"{type(exc).__name__}: {exc}"[:500])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        rows = list(pool.map(load_one, manifest))
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
