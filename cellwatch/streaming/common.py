@@ -68,9 +68,9 @@ def versioned_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(spark: SparkSession, path: str | DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of the newest batch that wrote each key (a revised-results table)."""
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(path) if isinstance(path, str) else path
     w = Window.partitionBy(*keys)
     return (rows.withColumn("_newest", F.max("batch_id").over(w))
             .where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id"))

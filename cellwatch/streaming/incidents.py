@@ -5,8 +5,13 @@ micro-batch folds the new samples into that state (chunk by chunk, so a burst
 of copies of one cell never sits in memory at once), recomputes the cell's
 runs of breaching hours, and emits the cell's current incident list.  A late
 hour can therefore split, merge or close an incident; readers take each
-cell's newest list.  A cell with no incident emits one marker row with null
-times, so an incident that a late hour removed disappears too.
+cell's newest list.  A cell with no live incident emits one marker row with
+null times, so an incident that a late hour removed disappears too.
+
+Once the watermark has passed the hour after a closed incident, no accepted
+row can change it: it is emitted once more marked ``final`` and its hours
+leave the state.  State therefore covers only the lateness horizon (plus a
+still-running incident), not the cell's whole history.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, St
                                StructType)
 
 from cellwatch.functions import AVAILABILITY_TARGET, epoch_micros
-from cellwatch.streaming.common import latest_per_key, versioned_batches
+from cellwatch.streaming.common import event_time, latest_per_key, versioned_batches
 
 HOUR_US = 3_600_000_000
 _EPOCH = "1970-01-01 00:00:00"
@@ -40,6 +45,7 @@ OUTPUT_SCHEMA = StructType([
     StructField("hours", LongType()),
     StructField("min_availability", DoubleType()),
     StructField("is_open", BooleanType()),
+    StructField("final", BooleanType()),
 ])
 
 
@@ -71,6 +77,14 @@ def runs_of_breaches(ts: np.ndarray, value: np.ndarray, below: float) -> pd.Data
     return out[["start_us", "end_us", "hours", "min_availability", "is_open"]].reset_index(drop=True)
 
 
+def _split_settled(runs: pd.DataFrame, watermark_us: int | None) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Runs no accepted row can change any more, and the rest."""
+    if watermark_us is None or runs.empty:
+        return runs.iloc[0:0], runs
+    settled = (~runs["is_open"].astype(bool)) & (runs["end_us"] < watermark_us)
+    return runs[settled], runs[~settled]
+
+
 def _track(below: float):
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         sums: dict[int, list[float]] = {}
@@ -90,36 +104,64 @@ def _track(below: float):
         ts = np.array(sorted(sums), dtype=np.int64)
         s = np.array([sums[t][0] for t in ts], dtype=np.float64)
         n = np.array([sums[t][1] for t in ts], dtype=np.int64)
-        state.update((_encode(ts), _encode(s), _encode(n)))
         has = n > 0
         runs = runs_of_breaches(ts[has], s[has] / n[has], below)
-        if runs.empty:
-            runs = pd.DataFrame({"start_us": [None], "end_us": [None], "hours": [None],
-                                 "min_availability": [None], "is_open": [None]})
-        runs.insert(0, "cell_id", key[0])
-        yield runs
+        try:
+            wm_ms = state.getCurrentWatermarkMs()
+            watermark_us = int(wm_ms) * 1000 if wm_ms and wm_ms > 0 else None
+        except Exception:
+            watermark_us = None
+        settled, live = _split_settled(runs, watermark_us)
+        if watermark_us is not None:
+            if not live.empty:
+                cutoff = int(live["start_us"].min())
+            else:
+                ends = [int(settled["end_us"].max())] if not settled.empty else []
+                cutoff = max([watermark_us - HOUR_US, *ends])
+            keep = ts >= cutoff
+            ts, s, n = ts[keep], s[keep], n[keep]
+        state.update((_encode(ts), _encode(s), _encode(n)))
+        live = live.assign(final=False)
+        if live.empty:
+            live = pd.DataFrame({"start_us": [None], "end_us": [None], "hours": [None],
+                                 "min_availability": [None], "is_open": [None], "final": [False]})
+        out = pd.concat([settled.assign(final=True), live], ignore_index=True)
+        out.insert(0, "cell_id", key[0])
+        yield out
     return update
 
 
-def incident_updates(stream: DataFrame, below: float = AVAILABILITY_TARGET) -> DataFrame:
-    """Each updated cell's current incident list, per micro-batch."""
-    hourly = stream.select("cell_id", epoch_micros("timestamp").alias("ts"),
-                           F.col("cell_availability").alias("a"))
+def incident_updates(stream: DataFrame, below: float = AVAILABILITY_TARGET,
+                     lateness: str | None = None) -> DataFrame:
+    """Each updated cell's current incident list, per micro-batch.
+
+    With ``lateness``, rows older than the watermark are dropped and settled
+    incidents leave the state; without it every hour is kept.
+    """
+    rows = stream
+    if lateness:
+        rows = rows.withColumn("_et", event_time("timestamp")).withWatermark("_et", lateness)
+    keep = ["_et"] if lateness else []
+    hourly = rows.select("cell_id", epoch_micros("timestamp").alias("ts"),
+                         F.col("cell_availability").alias("a"), *keep)
     return hourly.groupBy("cell_id").applyInPandasWithState(
         _track(below), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
 def start_incident_tracker(stream: DataFrame, out: str, checkpoint: str,
-                           below: float = AVAILABILITY_TARGET,
+                           below: float = AVAILABILITY_TARGET, lateness: str | None = None,
                            trigger: dict | None = None) -> StreamingQuery:
-    writer = (incident_updates(stream, below).writeStream.outputMode("update")
+    writer = (incident_updates(stream, below, lateness).writeStream.outputMode("update")
               .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_incidents(spark: SparkSession, out: str) -> DataFrame:
-    """The current incidents: each cell's newest list, marker rows left out."""
-    latest = latest_per_key(spark, out, ["cell_id"]).where(F.col("start_us").isNotNull())
+    """The current incidents: settled ones plus each cell's newest live list."""
+    rows = spark.read.parquet(out)
+    settled = rows.where(F.col("final")).drop("batch_id")
+    live = latest_per_key(spark, rows.where(~F.col("final")), ["cell_id"])
+    latest = settled.unionByName(live).where(F.col("start_us").isNotNull())
     epoch = F.lit(_EPOCH).cast("timestamp_ntz")
     return latest.select(
         "cell_id",

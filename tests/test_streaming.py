@@ -73,3 +73,18 @@ def test_cell_kpis_restart_matches_batch(spark, scratch):
                                                       clean_text("technology").alias("t"))
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
+
+
+def test_incident_state_settles_under_short_lateness(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("odd"), "ran_performance.parquet"))
+    src = src.where(F.col("timestamp") < F.lit("2025-09-29 00:00:00").cast("timestamp_ntz"))
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for week in range(4):
+        rows = src.where(((F.dayofmonth("timestamp") - 1) / 7).cast("int") == week)
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
+        run_to_end(I.start_incident_tracker(stream, out, ckpt, lateness="6 hours"))
+    expected = _sorted(availability_incidents(src).collect())
+    got = _sorted(I.read_incidents(spark, out).collect())
+    assert got == expected
+    assert spark.read.parquet(out).where("final").count() > 0
