@@ -264,6 +264,10 @@ def link_utilization_p95(spark: SparkSession, root: str) -> DataFrame:
     return X.link_utilization_p95(Tables(spark, root).transport)
 
 
+def link_capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return X.link_capacity_forecast(Tables(spark, root).transport)
+
+
 def link_degradation_periods(spark: SparkSession, root: str) -> DataFrame:
     return X.link_degradation_periods(Tables(spark, root).transport)
 
@@ -319,6 +323,10 @@ def throughput_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return T.throughput_anomalies(Tables(spark, root).ran)
 
 
+def core_node_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return T.core_node_anomalies(Tables(spark, root).core)
+
+
 def capacity_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return T.capacity_forecast(t.ran, t.sites)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions import day_of, finite, hour_start, mean, nonneg, percent
 from cellwatch.operators.joins import cell_links
 from cellwatch.operators.runs import merge_runs
+from cellwatch.plans.trends import linear_projection
 
 
 def device_hourly_load(transport: DataFrame) -> DataFrame:
@@ -45,6 +46,26 @@ def link_utilization_p95(transport: DataFrame, percentile: float = 0.95) -> Data
         F.max(x).alias("max_util_in"))
 
 
+def link_capacity_forecast(transport: DataFrame, level: float = 80.0,
+                           horizon_days: int = 30) -> DataFrame:
+    """When each backhaul interface's busy-period utilization reaches ``level``.
+
+    The daily 95th percentile of inbound utilization (see
+    :func:`link_utilization_p95`) is fitted with a straight line per
+    interface.  ``days_to_80`` counts days from the interface's last day
+    until the line reaches the level: 0 when it already has, null when the
+    line is not rising or fewer than two days are known.  The last observed
+    daily percentile is given beside the projection.
+    """
+    daily = link_utilization_p95(transport).where(F.col("p95_util_in").isNotNull())
+    fc = linear_projection(daily, ["device_id", "interface_id"], "p95_util_in", horizon_days,
+                           {"days_to_80": level},
+                           [F.max("day").alias("last_day"),
+                            F.max_by("p95_util_in", "day").alias("last_p95_util_in")])
+    return fc.select("device_id", "interface_id", "days", "last_day", "last_p95_util_in",
+                     "slope_per_day", F.col("projected").alias("projected_p95_30d"), "days_to_80")
+
+
 def link_degradation_periods(transport: DataFrame, loss_above: float = 1.0,
                              poll_minutes: int = 15) -> DataFrame:
     """Consecutive degraded polls of each interface merged into periods."""
@@ -83,6 +104,7 @@ def cell_backhaul_hourly(ran: DataFrame, sites: DataFrame, transport: DataFrame)
 
 
 __all__ = [
-    "device_hourly_load", "link_utilization_p95", "link_degradation_periods", "link_hourly",
+    "device_hourly_load", "link_utilization_p95", "link_capacity_forecast",
+    "link_degradation_periods", "link_hourly",
     "cell_backhaul_hourly",
 ]

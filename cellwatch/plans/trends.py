@@ -9,16 +9,16 @@ the data are gaps in the frame rather than silently shifted neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.functions import day_of, epoch_micros, finite, quarter_start
+from cellwatch.functions import day_of, percent, quarter_start
+from cellwatch.operators.anomaly import trailing_outliers
 from cellwatch.operators.joins import with_site_inner, with_sites
 from cellwatch.operators.partial import Mean, combine, finish
 
-_US_PER_HOUR = 3_600_000_000
-
-
 def day_number(day: Column | str) -> Column:
     """Days since 1970-01-01, for range frames over calendar days."""
     return F.datediff(F.col(day) if isinstance(day, str) else day, F.lit("1970-01-01").cast("date"))
@@ -74,58 +74,64 @@ def throughput_anomalies(ran: DataFrame, hours: int = 168, z: float = 3.0,
                          min_points: int = 24) -> DataFrame:
     """Samples whose downlink throughput is more than ``z`` deviations off the cell's trailing week.
 
-    The baseline is the cell's finite values in ``[t - hours, t)``.  The work
-    is split in two: first each (cell, timestamp) is reduced to count, sum,
-    sum of squares, min and max of its values (copies collapse map-side);
-    a range window over those per-hour aggregates gives every timestamp its
-    baseline; finally the baseline is joined back to the samples on
-    (cell, timestamp), a key that adaptive execution splits if one is hot.
-    Variance comes from the sums; a baseline whose min equals its max is
-    flat and gives a null score.
+    The baseline is the cell's finite values in ``[t - hours, t)``; see
+    :func:`cellwatch.operators.anomaly.trailing_zscores` for how it is
+    computed without holding a cell's raw samples in one window.
     """
-    x = finite("dl_throughput_mbps")
-    valid = ran.where(x.isNotNull() & (F.abs(x) != F.lit(float("inf"))))
-    per_ts = valid.groupBy("cell_id", "timestamp").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("dl_throughput_mbps").alias("s1"),
-        F.sum(F.col("dl_throughput_mbps") * F.col("dl_throughput_mbps")).alias("s2"),
-        F.min("dl_throughput_mbps").alias("lo"), F.max("dl_throughput_mbps").alias("hi"))
-    w = (Window.partitionBy("cell_id").orderBy(epoch_micros("timestamp"))
-         .rangeBetween(-hours * _US_PER_HOUR, -1))
-    base = per_ts.select(
-        "cell_id", "timestamp", F.sum("n").over(w).alias("bn"), F.sum("s1").over(w).alias("bs1"),
-        F.sum("s2").over(w).alias("bs2"), F.min("lo").over(w).alias("blo"),
-        F.max("hi").over(w).alias("bhi"))
-    m = F.col("bs1") / F.col("bn")
-    var = F.greatest((F.col("bs2") - F.col("bs1") * F.col("bs1") / F.col("bn")) / (F.col("bn") - 1),
-                     F.lit(0.0))
-    usable = (F.col("bn") >= min_points) & (F.col("bhi") > F.col("blo"))
-    base = base.select("cell_id", "timestamp", F.when(usable, m).alias("baseline_mean"),
-                       F.when(usable, F.sqrt(var)).alias("baseline_sd"))
-    scored = (valid.select("cell_id", "timestamp", "dl_throughput_mbps")
-              .join(base.where(F.col("baseline_sd") > 0), ["cell_id", "timestamp"], "inner")
-              .withColumn("z_score", (F.col("dl_throughput_mbps") - F.col("baseline_mean"))
-                          / F.col("baseline_sd")))
-    return scored.where(F.abs("z_score") > z).select(
-        "cell_id", "timestamp", "dl_throughput_mbps", "baseline_mean", "baseline_sd", "z_score")
-
-
-def capacity_forecast(ran: DataFrame, sites: DataFrame, horizon_days: int = 30,
-                      levels: tuple[float, float] = (70.0, 85.0)) -> DataFrame:
-    """Linear trend of each site's daily mean downlink PRB, projected ahead.
-
-    ``x`` counts days from the earliest date in the whole table.  Days until
-    a level are 0 when the fitted value is already there, null when the
-    trend is not rising.
+    out = trailing_outliers(ran, ["cell_id"], "timestamp", F.col("dl_throughput_mbps"),
+                            hours, z, min_points)
+    return out.select("cell_id", "timestamp", F.col("value").alias("dl_throughput_mbps"),
+                      "baseline_mean", "baseline_sd", "z_score")
+
+
+def core_node_anomalies(core: DataFrame, hours: int = 168, z: float = 3.0,
+                        min_points: int = 24) -> DataFrame:
+    """Core node samples whose CPU load or registration success is far off the node's trailing week.
+
+    Each sample of ``core_performance`` gives two values per node: CPU load
+    and, where the node registers devices (MME, AMF), the sample's
+    registration success percentage.  Both are stacked into one
+    (node, metric) series, so a single scan and shuffle score them, and each
+    value is compared with the node's own values of the same metric in
+    ``[t - hours, t)``.  Rows more than ``z`` deviations off are returned,
+    one per node, sample time and metric.
     """
-    metric = Mean("y", "dl_prb_utilization")
-    first_day = ran.select(F.min(day_of("timestamp"))).scalar()
-    per_cell = combine(ran, ["cell_id", day_of("timestamp").alias("day")], [metric])
-    daily = (finish(with_site_inner(per_cell, sites), ["site_id", "day"], [metric])
-             .where(F.col("y").isNotNull())
-             .withColumn("x", F.datediff(F.col("day"), first_day).cast("double")))
-    fit = daily.groupBy("site_id").agg(
-        F.count(F.lit(1)).alias("days"), F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"), F.max("x").alias("last_x"))
+    stacked = core.select(
+        "node_type", "node_id", "timestamp",
+        F.explode(F.array(
+            F.struct(F.lit("cpu_load").alias("metric"),
+                     F.col("cpu_load").cast("double").alias("value")),
+            F.struct(F.lit("registration_success_rate").alias("metric"),
+                     percent("registration_successes", "registration_attempts").alias("value"))
+        )).alias("m")).select("node_type", "node_id", "timestamp", "m.metric", "m.value")
+    out = trailing_outliers(stacked, ["node_type", "node_id", "metric"], "timestamp",
+                            F.col("value"), hours, z, min_points)
+    return out.select("node_type", "node_id", "timestamp", "metric", "value",
+                      "baseline_mean", "baseline_sd", "z_score")
+
+
+def linear_projection(daily: DataFrame, by: list[str], y: str, horizon_days: int,
+                      levels: dict[str, float], extra: Sequence[Column] = ()) -> DataFrame:
+    """Least-squares line through each group's daily ``y``, projected ahead.
+
+    ``daily`` holds one row per group and ``day`` with a non-null ``y``.  The
+    fit is a plain aggregate (``regr_slope``, ``regr_intercept``), combined
+    map-side, so a group's days never meet in one task.  ``x`` is the day
+    number; the fitted value at the group's last day does not depend on
+    where ``x`` starts.
+
+    Returns ``by, days, slope_per_day, projected`` plus one column per entry
+    of ``levels``: days from the last day until the line reaches the level,
+    0 when it is already there, null when the line is not rising.  Groups
+    with fewer than two days get null slope, projection and levels.  Named
+    aggregates in ``extra`` (over ``daily``'s columns) are computed in the
+    same pass and placed after ``days``.
+    """
+    pts = daily.withColumn("_x", day_number("day").cast("double"))
+    fit = pts.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("days"), *extra, F.regr_slope(y, "_x").alias("slope"),
+        F.regr_intercept(y, "_x").alias("intercept"), F.max("_x").alias("last_x"))
+    names = [c for c in fit.columns if c not in (*by, "days", "slope", "intercept", "last_x")]
     enough = F.col("days") >= 2
     slope = F.when(enough, F.col("slope"))
     fitted_last = F.when(enough, F.col("intercept") + F.col("slope") * F.col("last_x"))
@@ -136,12 +142,29 @@ def capacity_forecast(ran: DataFrame, sites: DataFrame, horizon_days: int = 30,
                  .otherwise((F.lit(level) - fitted_last) / slope))
 
     return fit.select(
-        "site_id", "days", slope.alias("slope_per_day"),
-        (fitted_last + slope * F.lit(float(horizon_days))).alias("projected_prb_30d"),
-        days_to(levels[0]).alias("days_to_70"), days_to(levels[1]).alias("days_to_85"))
+        *by, "days", *names, slope.alias("slope_per_day"),
+        (fitted_last + slope * F.lit(float(horizon_days))).alias("projected"),
+        *[days_to(level).alias(name) for name, level in levels.items()])
+
+
+def capacity_forecast(ran: DataFrame, sites: DataFrame, horizon_days: int = 30,
+                      levels: tuple[float, float] = (70.0, 85.0)) -> DataFrame:
+    """Linear trend of each site's daily mean downlink PRB, projected ahead.
+
+    Days until a level are 0 when the fitted value is already there, null
+    when the trend is not rising.
+    """
+    metric = Mean("y", "dl_prb_utilization")
+    per_cell = combine(ran, ["cell_id", day_of("timestamp").alias("day")], [metric])
+    daily = (finish(with_site_inner(per_cell, sites), ["site_id", "day"], [metric])
+             .where(F.col("y").isNotNull()))
+    fc = linear_projection(daily, ["site_id"], "y", horizon_days,
+                           {"days_to_70": levels[0], "days_to_85": levels[1]})
+    return fc.select("site_id", "days", "slope_per_day",
+                     F.col("projected").alias("projected_prb_30d"), "days_to_70", "days_to_85")
 
 
 __all__ = [
     "day_number", "quarter_number", "growth_pct", "daily_prb_trend", "period_growth",
-    "quarterly_growth", "throughput_anomalies", "capacity_forecast",
+    "quarterly_growth", "throughput_anomalies", "core_node_anomalies", "linear_projection", "capacity_forecast",
 ]
