@@ -56,8 +56,13 @@ def cell_profile_clusters(ran: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     Features are standardised, then clustered with k-means.  Returns each
     cell's profile, its distance to the profile centre, its mean PRB and its
     busiest hour in the profile's terms.
+
+    The per-cell features are checkpointed to the session's checkpoint
+    folder first: fitting the scaler, the k-means passes and the final
+    scoring then read one row per cell instead of each re-aggregating the
+    whole radio table, and a lost executor recomputes nothing upstream.
     """
-    shapes = daily_shapes(ran)
+    shapes = daily_shapes(ran).checkpoint()
     features = [f"prb_{h}" for h in HOURS] + [f"load_{h}" for h in HOURS]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
