@@ -81,3 +81,46 @@ def test_scan_reads_only_needed_columns(spark):
     scan = [line for line in plan.split("\n") if "ran_performance" in line and "ReadSchema" in line]
     assert scan and "rrc_connestabatt" not in scan[0]
     assert os.path.exists(root)
+
+
+def _scan_rows(plan) -> list[tuple[int, list[str]]]:
+    """Rows produced and columns read by each Parquet scan of an executed plan,
+    subqueries included."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _scan_rows(plan.executedPlan())
+    if "QueryStage" in name:
+        return _scan_rows(plan.plan())
+    out = []
+    if name.startswith("Scan parquet"):
+        it = plan.output().iterator()
+        cols = []
+        while it.hasNext():
+            cols.append(it.next().name())
+        out.append((int(plan.metrics().apply("numOutputRows").value()), cols))
+    for group in (plan.children(), plan.subqueries()):
+        it = group.iterator()
+        while it.hasNext():
+            out += _scan_rows(it.next())
+    return out
+
+
+def test_window_on_date_partitions_reads_only_the_newest_day(spark, scratch):
+    from pyspark.sql import functions as F
+    from cellwatch.plans import reports as R
+    from cellwatch.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.01"))
+    path = os.path.join(scratch, "ran_by_date")
+    t.ran.withColumn("event_date", F.to_date("timestamp")).write.partitionBy("event_date").parquet(path)
+    by_date = spark.read.parquet(path)
+    df = R.low_rrc_cells(by_date, t.sites)
+    got = sorted(df.collect())
+    assert got == sorted(R.low_rrc_cells(t.ran, t.sites).collect())
+    newest_day = t.ran.select(F.to_date(F.max("timestamp"))).first()[0]
+    newest_rows = t.ran.where(F.to_date("timestamp") == newest_day).count()
+    # Scans of the partition column alone read file footers, not data.
+    reads_time = [n for n, cols in _scan_rows(df._jdf.queryExecution().executedPlan())
+                  if "timestamp" in cols]
+    assert newest_rows in reads_time
+    assert max(reads_time) < t.ran.count()
