@@ -87,23 +87,26 @@ def _split_settled(runs: pd.DataFrame, watermark_us: int | None) -> tuple[pd.Dat
 
 def _track(below: float):
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        sums: dict[int, list[float]] = {}
+        # Hourly sums and counts, indexed by hour start; each chunk is reduced
+        # to one row per hour and added by index, with no per-row Python.
+        acc_s = pd.Series(dtype="float64")
+        acc_n = pd.Series(dtype="int64")
         if state.exists:
             old = state.get
-            for t, s, n in zip(_decode(old[0], np.int64), _decode(old[1], np.float64),
-                               _decode(old[2], np.int64)):
-                sums[int(t)] = [float(s), int(n)]
+            hours = _decode(old[0], np.int64)
+            acc_s = pd.Series(_decode(old[1], np.float64), index=hours)
+            acc_n = pd.Series(_decode(old[2], np.int64), index=hours)
         for pdf in chunks:
-            ok = pdf["a"].notna() & ~np.isnan(pdf["a"].astype("float64"))
-            part = pdf.assign(ok=ok, a=pdf["a"].where(ok, 0.0)).groupby("ts").agg(
-                s=("a", "sum"), n=("ok", "sum"))
-            for t, row in part.iterrows():
-                cur = sums.setdefault(int(t), [0.0, 0])
-                cur[0] += float(row["s"])
-                cur[1] += int(row["n"])
-        ts = np.array(sorted(sums), dtype=np.int64)
-        s = np.array([sums[t][0] for t in ts], dtype=np.float64)
-        n = np.array([sums[t][1] for t in ts], dtype=np.int64)
+            a = pdf["a"].astype("float64")
+            ok = a.notna()
+            part = pd.DataFrame({"ts": pdf["ts"].astype("int64"), "s": a.where(ok, 0.0),
+                                 "n": ok.astype("int64")}).groupby("ts").sum()
+            acc_s = acc_s.add(part["s"], fill_value=0.0)
+            acc_n = acc_n.add(part["n"], fill_value=0)
+        acc_s = acc_s.sort_index()
+        ts = acc_s.index.to_numpy(dtype=np.int64)
+        s = acc_s.to_numpy(dtype=np.float64)
+        n = acc_n.reindex(acc_s.index).to_numpy(dtype=np.int64)
         has = n > 0
         runs = runs_of_breaches(ts[has], s[has] / n[has], below)
         try:
