@@ -11,6 +11,8 @@ one per sample; reports at hourly grain join samples directly.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -270,23 +272,34 @@ def silent_cells(ran: DataFrame, sites: DataFrame, hours: int = 24) -> DataFrame
             .select("cell_id", "site_id", "last_seen"))
 
 
+QOE_PARTS = ("rrc_success_rate", "avg_availability", "ho_success_rate", "throughput_score")
+
+
 def qoe_score(ran: DataFrame, sites: DataFrame, hours: int = 24,
-              throughput_target: float = THROUGHPUT_TARGET) -> DataFrame:
-    """0-100 quality-of-experience score per site from four equally weighted parts.
+              throughput_target: float = THROUGHPUT_TARGET,
+              by: Sequence[str] = ("site_id",),
+              weights: Mapping[str, float] | None = None) -> DataFrame:
+    """0-100 quality-of-experience score per group from four weighted parts.
 
     Parts: connection success, availability, handover success and
-    ``min(100, 100 * mean throughput / target)``; null parts are left out.
+    ``min(100, 100 * mean throughput / target)``.  The score is the weighted
+    mean of the parts that are not null (equal weights unless ``weights``
+    names some of :data:`QOE_PARTS`).  ``by`` names site-table columns
+    (site, city, region, ...); cells without a site row are left out.
     """
+    by = list(by)
+    w = {p: 1.0 for p in QOE_PARTS}
+    w.update(weights or {})
     metrics = [RRC, AVAIL, HO, DL_THR]
     per_cell = combine(trailing_window(ran, hours), ["cell_id"], metrics)
-    per_site = finish(with_site_inner(per_cell, sites), ["site_id"], metrics)
+    per_group = finish(with_site_inner(per_cell, sites, by), by, metrics)
     thr = F.least(F.lit(100.0), F.lit(100.0) * F.col("avg_dl_throughput") / F.lit(throughput_target))
-    parts = ["rrc_success_rate", "avg_availability", "ho_success_rate", "throughput_score"]
-    scored = per_site.withColumn("throughput_score", thr)
-    total = sum((F.coalesce(F.col(p), F.lit(0.0)) for p in parts), F.lit(0.0))
-    present = sum((F.col(p).isNotNull().cast("int") for p in parts), F.lit(0))
-    return scored.select("site_id", *parts[:3], "throughput_score",
-                         F.try_divide(total, present).alias("qoe_score"))
+    scored = per_group.withColumn("throughput_score", thr)
+    total = sum((F.coalesce(F.col(p) * F.lit(float(w[p])), F.lit(0.0)) for p in QOE_PARTS),
+                F.lit(0.0))
+    present = sum((F.when(F.col(p).isNotNull(), F.lit(float(w[p]))).otherwise(F.lit(0.0))
+                   for p in QOE_PARTS), F.lit(0.0))
+    return scored.select(*by, *QOE_PARTS, F.try_divide(total, present).alias("qoe_score"))
 
 
 def site_map_layer(ran: DataFrame, sites: DataFrame, hours: int = 24) -> DataFrame:
@@ -316,11 +329,19 @@ def grid_map_layer(ran: DataFrame, sites: DataFrame, grid_deg: float = 0.1,
                   [Entities("cells"), *metrics])
 
 
-def sla_compliance(ran: DataFrame, sites: DataFrame) -> DataFrame:
-    """Share of samples meeting each service target, and all four, per region."""
+def sla_compliance(ran: DataFrame, sites: DataFrame, by: Sequence[str] = ("region",),
+                   targets: Mapping[str, float] | None = None) -> DataFrame:
+    """Share of samples meeting each service target, and all four, per group.
+
+    ``by`` names site-table columns; cells without a site row form the null
+    group.  ``targets`` overrides any of ``rrc_target``, ``prb_target``,
+    ``availability_target`` and ``throughput_target``.  A sample whose flag
+    is null (a missing counter) leaves that target's denominator.
+    """
+    by = list(by)
     flags = target_flags(percent("rrc_connestabsucc", "rrc_connestabatt"),
                          F.col("dl_prb_utilization"), F.col("cell_availability"),
-                         F.col("dl_throughput_mbps"))
+                         F.col("dl_throughput_mbps"), **dict(targets or {}))
     names = {"rrc_ok": "rrc_pct", "prb_ok": "prb_pct", "availability_ok": "availability_pct",
              "throughput_ok": "throughput_pct"}
     all_known = F.lit(True)
@@ -334,11 +355,11 @@ def sla_compliance(ran: DataFrame, sites: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(F.col(c)).alias(f"{c}__t") for c in cols],
         *[F.count(F.col(c)).alias(f"{c}__n") for c in cols])
-    per_region = with_sites(per_cell, sites, ["region"]).groupBy("region").agg(
+    per_group = with_sites(per_cell, sites, by).groupBy(*by).agg(
         F.sum("rows").alias("samples"),
         *[F.try_divide(F.lit(100.0) * F.sum(f"{c}__t"), F.sum(f"{c}__n"))
           .alias(names.get(c, "all_targets_pct")) for c in cols])
-    return per_region
+    return per_group
 
 
 __all__ = [
@@ -348,5 +369,5 @@ __all__ = [
     "worst_cells_per_region", "city_daily_kpis", "region_hourly_kpis", "cell_daily_kpis",
     "handover_success_by_site", "hourly_availability", "daily_cell_downtime", "cell_busy_hour",
     "approx_reporting_cells", "approx_throughput_quantiles", "latest_cell_status",
-    "silent_cells", "qoe_score", "site_map_layer", "grid_map_layer", "sla_compliance",
+    "silent_cells", "QOE_PARTS", "qoe_score", "site_map_layer", "grid_map_layer", "sla_compliance",
 ]

@@ -148,20 +148,25 @@ def linear_projection(daily: DataFrame, by: list[str], y: str, horizon_days: int
 
 
 def capacity_forecast(ran: DataFrame, sites: DataFrame, horizon_days: int = 30,
-                      levels: tuple[float, float] = (70.0, 85.0)) -> DataFrame:
-    """Linear trend of each site's daily mean downlink PRB, projected ahead.
-
-    Days until a level are 0 when the fitted value is already there, null
-    when the trend is not rising.
+                      levels: tuple[float, float] = (70.0, 85.0),
+                      by: Sequence[str] = ("site_id",)) -> DataFrame:
+    """Linear trend of each group's daily mean downlink PRB, projected ahead.
+
+    ``by`` names site-table columns (site, city, region, ...); the daily mean
+    is rebuilt exactly from per-cell sums and counts.  Days until a level are
+    0 when the fitted value is already there, null when the trend is not
+    rising.  Columns are named after the parameters: ``days_to_70``,
+    ``days_to_85`` and ``projected_prb_30d`` by default.
     """
+    by = list(by)
+    names = [f"days_to_{level:g}".replace(".", "_") for level in levels]
     metric = Mean("y", "dl_prb_utilization")
     per_cell = combine(ran, ["cell_id", day_of("timestamp").alias("day")], [metric])
-    daily = (finish(with_site_inner(per_cell, sites), ["site_id", "day"], [metric])
+    daily = (finish(with_site_inner(per_cell, sites, by), [*by, "day"], [metric])
              .where(F.col("y").isNotNull()))
-    fc = linear_projection(daily, ["site_id"], "y", horizon_days,
-                           {"days_to_70": levels[0], "days_to_85": levels[1]})
-    return fc.select("site_id", "days", "slope_per_day",
-                     F.col("projected").alias("projected_prb_30d"), "days_to_70", "days_to_85")
+    fc = linear_projection(daily, by, "y", horizon_days, dict(zip(names, levels)))
+    return fc.select(*by, "days", "slope_per_day",
+                     F.col("projected").alias(f"projected_prb_{horizon_days}d"), *names)
 
 
 __all__ = [

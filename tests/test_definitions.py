@@ -143,3 +143,41 @@ def test_approx_quantiles_rank_error(spark):
             lo = sum(1 for y in xs if y < v)
             hi = sum(1 for y in xs if y <= v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_qoe_weights_and_grouping(spark):
+    from cellwatch.plans.reports import qoe_score
+    # Two sites of one city; every cell has full RRC success, 20 Mbps and no handover counters.
+    ran = _ran(spark, [(0, "a", 10, 10, 50.0, 90.0), (0, "b", 10, 10, 50.0, 90.0)])
+    sites = _sites(spark, [("a", "s1", "R", "Metro"), ("b", "s2", "R", "Metro")])
+    (equal,) = qoe_score(ran, sites, by=["city"]).collect()
+    assert equal.city == "Metro" and equal.ho_success_rate is None
+    assert math.isclose(equal.qoe_score, (100.0 + 90.0 + 100.0) / 3)
+    (heavy,) = qoe_score(ran, sites, by=["city"], weights={"avg_availability": 2.0}).collect()
+    assert math.isclose(heavy.qoe_score, (100.0 + 2 * 90.0 + 100.0) / 4)
+
+
+def test_sla_targets_and_grouping(spark):
+    from cellwatch.plans.reports import sla_compliance
+    ran = _ran(spark, [(0, "a", 10, 10, 50.0, 97.0), (1, "a", 10, 10, 50.0, 99.5),
+                       (0, "x", 10, 10, 50.0, 90.0)])
+    sites = _sites(spark, [("a", "s1", "R", "Metro")])
+    got = {r.city: r for r in sla_compliance(ran, sites, by=["city"]).collect()}
+    assert got["Metro"].samples == 2 and got["Metro"].availability_pct == 50.0
+    assert got[None].samples == 1 and got[None].all_targets_pct == 0.0
+    relaxed = {r.city: r for r in sla_compliance(ran, sites, by=["city"],
+                                                 targets={"availability_target": 95.0}).collect()}
+    assert relaxed["Metro"].availability_pct == 100.0 and relaxed["Metro"].all_targets_pct == 100.0
+
+
+def test_capacity_forecast_by_region(spark):
+    from cellwatch.plans.trends import capacity_forecast
+    rows = []
+    for d in range(3):
+        rows += [(24 * d, "a", 1, 1, 40.0 + 2 * d, 100.0), (24 * d, "b", 1, 1, 60.0 + 2 * d, 100.0)]
+    sites = _sites(spark, [("a", "s1", "R", "X"), ("b", "s2", "R", "Y")])
+    (r,) = capacity_forecast(_ran(spark, rows), sites, by=["region"], levels=(50.0, 72.5)).collect()
+    assert r.region == "R" and r.days == 3
+    assert math.isclose(r.slope_per_day, 2.0)
+    assert math.isclose(r.projected_prb_30d, 54.0 + 60.0)
+    assert r.days_to_50 == 0.0 and math.isclose(r.days_to_72_5, (72.5 - 54.0) / 2.0)
