@@ -2,9 +2,10 @@
 
 Raw counters arrive per equipment kind: eNodeB and gNodeB cells, MME, SGW,
 PGW, AMF, SMF and UPF core nodes, and backhaul interfaces.  The daily KPI
-reports aggregate each table by entity and day.  Gauges such as attached
-devices or active sessions are averaged and maximised, never summed over
-time; counters and volumes are summed; success rates are ratios of sums.
+reports aggregate each table by entity and day, or by any grouping passed
+as ``by`` (an hour bucket, a vendor after an inventory join).  Gauges such
+as attached devices or active sessions are averaged and maximised, never
+summed over time; counters and volumes are summed; success rates are ratios of sums.
 
 ``conform_ran`` and ``conform_core`` rebuild the common radio and core fact
 tables from the raw tables, and the reconciliation reports compare the two.
@@ -12,6 +13,8 @@ tables from the raw tables, and the reconciliation reports compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +28,21 @@ def _count() -> Column:
     return F.count(F.lit(1))
 
 
-def enodeb_daily_kpis(enodeb: DataFrame) -> DataFrame:
+Grouping = Sequence[str | Column] | None
+
+
+def _keys(by: Grouping, *entity: str) -> list:
+    """The grouping: ``by`` when given, else the entity's id columns and the day.
+
+    ``by`` takes any column names or expressions, for example an hour bucket
+    (``hour_start("timestamp").alias("hour")``) or, after a site join, a region.
+    """
+    return list(by) if by is not None else [*entity, _day()]
+
+
+def enodeb_daily_kpis(enodeb: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 4G cell KPIs from raw eNodeB counters."""
-    return enodeb.groupBy("cell_id", _day()).agg(
+    return enodeb.groupBy(*_keys(by, "cell_id")).agg(
         _count().alias("samples"),
         rate("rrc_connestabsucc", "rrc_connestabatt").alias("rrc_success_rate"),
         rate("s1sig_connestabsucc", "s1sig_connestabatt").alias("s1_success_rate"),
@@ -39,9 +54,9 @@ def enodeb_daily_kpis(enodeb: DataFrame) -> DataFrame:
         F.sum("f1ap_pagingreceivednbr").alias("paging"))
 
 
-def gnodeb_daily_kpis(gnodeb: DataFrame) -> DataFrame:
+def gnodeb_daily_kpis(gnodeb: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 5G cell KPIs from raw gNodeB counters."""
-    return gnodeb.groupBy("cell_id", _day()).agg(
+    return gnodeb.groupBy(*_keys(by, "cell_id")).agg(
         _count().alias("samples"),
         rate("rrc_connestabsucc", "rrc_connestabatt").alias("rrc_success_rate"),
         rate("ngap_pdusessresourcesetupsucc", "ngap_pdusessresourcesetupatt")
@@ -54,9 +69,9 @@ def gnodeb_daily_kpis(gnodeb: DataFrame) -> DataFrame:
         F.sum("f1ap_pagingreceivednbr").alias("paging"))
 
 
-def mme_daily_kpis(mme: DataFrame) -> DataFrame:
+def mme_daily_kpis(mme: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 4G mobility management KPIs per MME."""
-    return mme.groupBy("mme_id", _day()).agg(
+    return mme.groupBy(*_keys(by, "mme_id")).agg(
         rate("mm_attachsucc", "mm_attachatt").alias("attach_success_rate"),
         rate("mm_tau_succ", "mm_tau_att").alias("tau_success_rate"),
         rate("s6a_authinfosucc", "s6a_authinforeq").alias("auth_success_rate"),
@@ -67,9 +82,9 @@ def mme_daily_kpis(mme: DataFrame) -> DataFrame:
         F.sum("paging_attempts").alias("paging_attempts"))
 
 
-def sgw_daily_kpis(sgw: DataFrame) -> DataFrame:
+def sgw_daily_kpis(sgw: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 4G serving gateway KPIs per SGW."""
-    return sgw.groupBy("sgw_id", _day()).agg(
+    return sgw.groupBy(*_keys(by, "sgw_id")).agg(
         F.avg("gtp_activetunnels").alias("avg_active_tunnels"),
         F.max("gtp_activetunnels").alias("max_active_tunnels"),
         F.avg("gtp_dl_throughput").alias("avg_dl_throughput"),
@@ -79,9 +94,10 @@ def sgw_daily_kpis(sgw: DataFrame) -> DataFrame:
         F.sum("s5s8_volume_dl").alias("s5s8_dl_volume"))
 
 
-def _gateway_sessions(core: DataFrame, node_type: str, rate_name: str) -> DataFrame:
+def _gateway_sessions(core: DataFrame, node_type: str, rate_name: str,
+                      by: Grouping = None) -> DataFrame:
     return (core.where(F.col("node_type") == node_type)
-            .groupBy("node_id", _day())
+            .groupBy(*_keys(by, "node_id"))
             .agg(rate("session_establish_successes", "session_establish_attempts").alias(rate_name),
                  F.avg("active_sessions").alias("avg_active_sessions"),
                  F.max("active_sessions").alias("max_active_sessions"),
@@ -89,21 +105,22 @@ def _gateway_sessions(core: DataFrame, node_type: str, rate_name: str) -> DataFr
                  F.sum("ul_data_volume_gb").alias("ul_volume_gb")))
 
 
-def pgw_daily_kpis(core: DataFrame) -> DataFrame:
+def pgw_daily_kpis(core: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 4G packet gateway KPIs per PGW, from the common core fact table."""
-    return _gateway_sessions(core, "PGW", "session_success_rate")
+    return _gateway_sessions(core, "PGW", "session_success_rate", by)
 
 
-def smf_daily_kpis(core: DataFrame) -> DataFrame:
+def smf_daily_kpis(core: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 5G session management KPIs per SMF, from the common core fact table."""
-    return _gateway_sessions(core, "SMF", "pdu_session_success_rate").select(
-        "node_id", "day", "pdu_session_success_rate", "avg_active_sessions",
-        "max_active_sessions")
+    out = _gateway_sessions(core, "SMF", "pdu_session_success_rate", by)
+    keys = out.columns[:len(_keys(by, "node_id"))]
+    return out.select(*keys, "pdu_session_success_rate", "avg_active_sessions",
+                      "max_active_sessions")
 
 
-def amf_daily_kpis(amf: DataFrame) -> DataFrame:
+def amf_daily_kpis(amf: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 5G access and mobility KPIs per AMF."""
-    return amf.groupBy("amf_id", _day()).agg(
+    return amf.groupBy(*_keys(by, "amf_id")).agg(
         rate("rm_regsucc", "rm_regatt").alias("registration_success_rate"),
         rate("mm_mobilityregupdatesucc", "mm_mobilityregupdateatt")
         .alias("mobility_update_success_rate"),
@@ -114,9 +131,9 @@ def amf_daily_kpis(amf: DataFrame) -> DataFrame:
         F.sum("paging_attempts").alias("paging_attempts"))
 
 
-def upf_daily_kpis(upf: DataFrame) -> DataFrame:
+def upf_daily_kpis(upf: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily 5G user plane KPIs per UPF: volume, packets, packet size, throughput, loss."""
-    out = upf.groupBy("upf_id", _day()).agg(
+    out = upf.groupBy(*_keys(by, "upf_id")).agg(
         F.sum("gtp_n3_octets_dl").alias("dl_octets"),
         F.sum("gtp_n3_octets_ul").alias("ul_octets"),
         F.sum("gtp_n3_packets_dl").alias("dl_packets"),
@@ -124,14 +141,15 @@ def upf_daily_kpis(upf: DataFrame) -> DataFrame:
         F.avg("n6_throughput_dl").alias("avg_n6_dl_throughput"),
         F.avg("n6_throughput_ul").alias("avg_n6_ul_throughput"),
         F.avg("packet_loss_rate_ul").alias("avg_ul_loss_rate"))
-    return out.select("upf_id", "day", "dl_octets", "ul_octets", "dl_packets", "ul_packets",
+    keys = out.columns[:len(_keys(by, "upf_id"))]
+    return out.select(*keys, "dl_octets", "ul_octets", "dl_packets", "ul_packets",
                       F.try_divide("dl_octets", "dl_packets").alias("avg_dl_packet_bytes"),
                       "avg_n6_dl_throughput", "avg_n6_ul_throughput", "avg_ul_loss_rate")
 
 
-def core_daily_kpis(core: DataFrame) -> DataFrame:
+def core_daily_kpis(core: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily KPIs per core node type (gateways carry the same traffic, so never mixed)."""
-    return core.groupBy("node_type", _day()).agg(
+    return core.groupBy(*_keys(by, "node_type")).agg(
         rate("registration_successes", "registration_attempts").alias("registration_success_rate"),
         rate("session_establish_successes", "session_establish_attempts")
         .alias("session_success_rate"),
@@ -144,9 +162,9 @@ def core_daily_kpis(core: DataFrame) -> DataFrame:
         F.sum("ul_data_volume_gb").alias("ul_volume_gb"))
 
 
-def transport_daily_kpis(transport: DataFrame) -> DataFrame:
+def transport_daily_kpis(transport: DataFrame, by: Grouping = None) -> DataFrame:
     """Daily backhaul link KPIs per device interface."""
-    return transport.groupBy("device_id", "interface_id", _day()).agg(
+    return transport.groupBy(*_keys(by, "device_id", "interface_id")).agg(
         _count().alias("polls"),
         F.avg("bandwidth_utilization_in").alias("avg_util_in"),
         F.max("bandwidth_utilization_in").alias("max_util_in"),

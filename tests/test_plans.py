@@ -124,3 +124,30 @@ def test_window_on_date_partitions_reads_only_the_newest_day(spark, scratch):
                   if "timestamp" in cols]
     assert newest_rows in reads_time
     assert max(reads_time) < t.ran.count()
+
+
+def test_domain_kpis_take_any_grouping(spark):
+    from pyspark.sql import functions as F
+    from cellwatch.functions import day_of, hour_start
+    from cellwatch.plans import domains as D
+    from cellwatch.sources.tables import Tables
+
+    t = Tables(spark, data_dir("sf0.01"))
+    keys = ["device_id", "interface_id", "day"]
+    daily = D.transport_daily_kpis(t.transport)
+    hourly = D.transport_daily_kpis(t.transport, by=["device_id", "interface_id",
+                                                     day_of("timestamp").alias("day"),
+                                                     hour_start("timestamp").alias("hour")])
+    rolled = hourly.groupBy(*keys).agg(F.sum("polls").alias("polls"),
+                                       F.max("max_latency_ms").alias("max_latency_ms"),
+                                       F.sum("errors_out").alias("errors_out"))
+    want = {tuple(r[:3]): tuple(r[3:]) for r in daily.select(*keys, "polls", "max_latency_ms",
+                                                             "errors_out").collect()}
+    got = {tuple(r[:3]): tuple(r[3:]) for r in rolled.collect()}
+    assert got == want
+    smf = D.smf_daily_kpis(t.core, by=["node_id"])
+    assert smf.columns == ["node_id", "pdu_session_success_rate", "avg_active_sessions",
+                           "max_active_sessions"]
+    upf = D.upf_daily_kpis(t["upf_perf"], by=[hour_start("timestamp").alias("hour")])
+    assert upf.columns[0] == "hour" and "upf_id" not in upf.columns
+    assert upf.agg(F.sum("dl_octets")).first()[0] == t["upf_perf"].agg(F.sum("gtp_n3_octets_dl")).first()[0]
