@@ -93,21 +93,24 @@ def incident_repair_times(incidents: DataFrame, sites: DataFrame, tickets: DataF
 
 
 def fault_correlation(ran: DataFrame, sites: DataFrame, transport: DataFrame,
-                      min_hours: int = 3) -> DataFrame:
-    """Pearson correlation per backhaul link of its cells' availability and its loss.
-
-    Both series are reduced to one value per link and hour first.
-    Correlation is null below ``min_hours`` pairs or when either side is flat.
+                      min_hours: int = 3, x: str = "cell_availability",
+                      y: str = "packet_loss_percent") -> DataFrame:
+    """Pearson correlation per backhaul link of a radio KPI of its cells and a link KPI.
+
+    ``x`` is a radio column (cell availability by default), averaged over the
+    link's cells each hour; ``y`` is a transport column (packet loss by
+    default), averaged over the link's polls each hour.  Both series are
+    reduced to one value per link and hour first.  Correlation is null below
+    ``min_hours`` pairs or when either side is flat.
     """
     per_cell = (ran.groupBy("cell_id", hour_start("timestamp").alias("hour"))
-                .agg(F.sum(finite("cell_availability")).alias("s"),
-                     F.count(finite("cell_availability")).alias("n")))
-    x = (per_cell.join(cell_links(sites), "cell_id", "inner")
-         .groupBy("device_id", "interface_id", "hour")
-         .agg(F.try_divide(F.sum("s"), F.sum("n")).alias("x")))
-    y = (transport.groupBy("device_id", "interface_id", hour_start("timestamp").alias("hour"))
-         .agg(mean("packet_loss_percent").alias("y")))
-    pairs = x.join(y, ["device_id", "interface_id", "hour"], "inner").where(
+                .agg(F.sum(finite(x)).alias("s"), F.count(finite(x)).alias("n")))
+    cells = (per_cell.join(cell_links(sites), "cell_id", "inner")
+             .groupBy("device_id", "interface_id", "hour")
+             .agg(F.try_divide(F.sum("s"), F.sum("n")).alias("x")))
+    link = (transport.groupBy("device_id", "interface_id", hour_start("timestamp").alias("hour"))
+            .agg(mean(y).alias("y")))
+    pairs = cells.join(link, ["device_id", "interface_id", "hour"], "inner").where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
     stats = pairs.groupBy("device_id", "interface_id").agg(
         F.count(F.lit(1)).alias("hours"), F.covar_samp("x", "y").alias("cov"),

@@ -14,10 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.functions import day_of, percent, quarter_start
+from cellwatch.functions import day_of, epoch_micros, hour_start, percent, quarter_start
 from cellwatch.operators.anomaly import trailing_outliers
 from cellwatch.operators.joins import with_site_inner, with_sites
 from cellwatch.operators.partial import Mean, combine, finish
+from cellwatch.plans.semantic import FACT_METRICS
+
+_US_PER_HOUR = 3_600_000_000
+
 
 def day_number(day: Column | str) -> Column:
     """Days since 1970-01-01, for range frames over calendar days."""
@@ -34,17 +38,46 @@ def growth_pct(current: Column, earlier: Column) -> Column:
     return F.try_divide(F.lit(100.0) * (current - earlier), earlier.cast("double"))
 
 
+def kpi_trend(ran: DataFrame, sites: DataFrame, metric: str = "avg_dl_prb",
+              by: Sequence[str] = ("region",), grain: str = "day", span: int = 7) -> DataFrame:
+    """A model metric per group and wall-clock bucket, with its moving mean and change.
+
+    ``metric`` is one of the semantic model's fact metrics (a ratio of sums
+    or a mean), ``by`` names site-table columns (cells without a site row
+    form the null group) and ``grain`` is ``"hour"`` or ``"day"``.  The
+    moving mean averages the bucket values of the last ``span`` buckets;
+    the change is against the previous bucket.  Both use a range frame on
+    the bucket number, so a missing bucket is a gap: it shortens the mean
+    and leaves the next change null instead of comparing with an older one.
+    Sums are combined per cell and bucket first, so the site join moves one
+    row per cell and bucket.
+
+    Returns ``by, <grain>, <metric>, moving_avg, change``.
+    """
+    if metric not in FACT_METRICS:
+        raise ValueError(f"unknown metric {metric!r}; choose from {sorted(FACT_METRICS)}")
+    if grain not in ("hour", "day"):
+        raise ValueError("grain must be 'hour' or 'day'")
+    m = FACT_METRICS[metric]
+    by = list(by)
+    bucket = hour_start("timestamp") if grain == "hour" else day_of("timestamp")
+    per_cell = combine(ran, ["cell_id", bucket.alias(grain)], [m])
+    grouped = finish(with_sites(per_cell, sites, by) if by else per_cell, [*by, grain], [m])
+    index = (F.floor(epoch_micros(grain) / F.lit(_US_PER_HOUR)) if grain == "hour"
+             else day_number(grain))
+    w = Window.partitionBy(*by).orderBy(index)
+    return grouped.select(
+        *by, grain, metric,
+        F.avg(metric).over(w.rangeBetween(1 - span, 0)).alias("moving_avg"),
+        (F.col(metric) - F.first(metric).over(w.rangeBetween(-1, -1))).alias("change"))
+
+
 def daily_prb_trend(ran: DataFrame, sites: DataFrame, span_days: int = 7) -> DataFrame:
     """Daily mean downlink PRB per region, its moving mean and day-on-day change."""
-    metric = Mean("avg_dl_prb", "dl_prb_utilization")
-    per_cell = combine(ran, ["cell_id", day_of("timestamp").alias("day")], [metric])
-    daily = finish(with_sites(per_cell, sites, ["region"]), ["region", "day"], [metric])
-    w = Window.partitionBy("region").orderBy(day_number("day"))
-    return daily.select(
-        "region", "day", "avg_dl_prb",
-        F.avg("avg_dl_prb").over(w.rangeBetween(1 - span_days, 0)).alias("moving_avg_7d"),
-        (F.col("avg_dl_prb") - F.first("avg_dl_prb").over(w.rangeBetween(-1, -1)))
-        .alias("change_1d"))
+    trend = kpi_trend(ran, sites, "avg_dl_prb", ["region"], "day", span_days)
+    return trend.select("region", "day", "avg_dl_prb",
+                        F.col("moving_avg").alias("moving_avg_7d"),
+                        F.col("change").alias("change_1d"))
 
 
 def period_growth(df: DataFrame, by: list[str], period_index: Column, value: str) -> DataFrame:
@@ -170,6 +203,6 @@ def capacity_forecast(ran: DataFrame, sites: DataFrame, horizon_days: int = 30,
 
 
 __all__ = [
-    "day_number", "quarter_number", "growth_pct", "daily_prb_trend", "period_growth",
+    "day_number", "quarter_number", "growth_pct", "kpi_trend", "daily_prb_trend", "period_growth",
     "quarterly_growth", "throughput_anomalies", "core_node_anomalies", "linear_projection", "capacity_forecast",
 ]

@@ -181,3 +181,18 @@ def test_capacity_forecast_by_region(spark):
     assert math.isclose(r.slope_per_day, 2.0)
     assert math.isclose(r.projected_prb_30d, 54.0 + 60.0)
     assert r.days_to_50 == 0.0 and math.isclose(r.days_to_72_5, (72.5 - 54.0) / 2.0)
+
+
+def test_kpi_trend_hourly_moving_mean_and_gap(spark):
+    from cellwatch.plans.trends import kpi_trend
+    # Hours 0, 1, 2 and 4 of one cell; hour 3 is missing.  Made-up PRB values.
+    ran = _ran(spark, [(0, "a", 10, 9, 10.0, 100.0), (1, "a", 10, 9, 20.0, 100.0),
+                       (2, "a", 10, 9, 30.0, 100.0), (4, "a", 10, 9, 50.0, 100.0),
+                       (4, "a", 10, 10, 70.0, 100.0)])
+    sites = _sites(spark, [("a", "s1", "R", "X")])
+    got = {r.hour.hour: r for r in kpi_trend(ran, sites, "avg_dl_prb", ["site_id"], "hour", 3).collect()}
+    assert [got[h].avg_dl_prb for h in (0, 1, 2, 4)] == [10.0, 20.0, 30.0, 60.0]
+    assert [got[h].moving_avg for h in (0, 1, 2, 4)] == [10.0, 15.0, 20.0, 45.0]
+    assert [got[h].change for h in (0, 1, 2, 4)] == [None, 10.0, 10.0, None]
+    rrc = {r.hour.hour: r for r in kpi_trend(ran, sites, "rrc_success_rate", [], "hour", 2).collect()}
+    assert math.isclose(rrc[4].rrc_success_rate, 95.0) and math.isclose(rrc[4].moving_avg, 95.0)
