@@ -9,6 +9,8 @@ same query resumes where it left off without losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,7 @@ from cellwatch.functions import (
     percent,
     prb_severity,
 )
+from cellwatch.operators.joins import with_sites
 from cellwatch.sources.validate import reject_reason
 from cellwatch.streaming.common import event_time, latest_per_key, to_wall_clock, versioned_batches
 
@@ -34,39 +37,59 @@ def _trigger(writer, trigger):
     return writer.trigger(**(trigger or AVAILABLE_NOW))
 
 
-def cell_kpi_windows(stream: DataFrame, window: str = "1 hour", lateness: str = "2 hours") -> DataFrame:
-    """Radio KPIs per event-time window and technology.
+def cell_kpi_windows(stream: DataFrame, window: str = "1 hour", lateness: str = "2 hours",
+                     *, slide: str | None = None, by: Sequence[str] = ("technology",),
+                     sites: DataFrame | None = None) -> DataFrame:
+    """Radio KPIs per event-time window and group.
 
-    Identical rows count once: they are dropped while the watermark still
-    covers them (``lateness``), then the window aggregate is updated.
+    ``by`` names ``technology`` (from the samples, trimmed and upper-cased)
+    and any site-table columns (``site_id``, ``city``, ``region``); those
+    need ``sites``, joined to the stream as a static table on ``cell_id``
+    (cells without a site row form the null group).  Windows tumble, or
+    slide every ``slide`` when it is given.  Identical rows count once: they
+    are dropped while the watermark still covers them (``lateness``), then
+    the window aggregate is updated.
     """
+    by = list(by)
+    site_cols = [c for c in by if c != "technology"]
+    if site_cols and sites is None:
+        raise ValueError(f"grouping by {site_cols} needs the site table")
     columns = stream.columns
     rows = (stream.withColumn("_et", event_time("timestamp"))
             .withWatermark("_et", lateness)
             .dropDuplicates([*columns, "_et"]))
-    agg = rows.groupBy(F.window("_et", window).alias("w"), clean_text("technology").alias("technology")).agg(
+    if site_cols:
+        rows = with_sites(rows, sites, site_cols)
+    keys = [clean_text("technology").alias("technology") if c == "technology" else F.col(c)
+            for c in by]
+    win = F.window("_et", window, slide) if slide else F.window("_et", window)
+    agg = rows.groupBy(win.alias("w"), *keys).agg(
         F.count(F.lit(1)).alias("samples"),
         F.sum("rrc_connestabsucc").alias("_rs"), F.sum("rrc_connestabatt").alias("_ra"),
         F.sum("handover_successes").alias("_hs"), F.sum("handover_attempts").alias("_ha"),
         mean("dl_prb_utilization").alias("avg_dl_prb"),
         mean("cell_availability").alias("avg_availability"),
         mean("dl_throughput_mbps").alias("avg_dl_throughput"))
-    return agg.select(to_wall_clock(F.col("w.start")).alias("window_start"), "technology", "samples",
+    return agg.select(to_wall_clock(F.col("w.start")).alias("window_start"), *by, "samples",
                       percent("_rs", "_ra").alias("rrc_success_rate"),
                       percent("_hs", "_ha").alias("ho_success_rate"),
                       "avg_dl_prb", "avg_availability", "avg_dl_throughput")
 
 
 def start_cell_kpis(stream: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
-                    lateness: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Keep the live hourly KPI table at ``out`` up to date."""
-    writer = (cell_kpi_windows(stream, window, lateness).writeStream.outputMode("update")
+                    lateness: str = "2 hours", trigger: dict | None = None, *,
+                    slide: str | None = None, by: Sequence[str] = ("technology",),
+                    sites: DataFrame | None = None) -> StreamingQuery:
+    """Keep the live windowed KPI table at ``out`` up to date."""
+    kpis = cell_kpi_windows(stream, window, lateness, slide=slide, by=by, sites=sites)
+    writer = (kpis.writeStream.outputMode("update")
               .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
 
-def read_cell_kpis(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["window_start", "technology"])
+def read_cell_kpis(spark: SparkSession, out: str, by: Sequence[str] = ("technology",)) -> DataFrame:
+    """The newest version of each window and group written by :func:`start_cell_kpis`."""
+    return latest_per_key(spark, out, ["window_start", *by])
 
 
 def device_load_windows(stream: DataFrame, window: str = "15 minutes",

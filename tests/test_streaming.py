@@ -88,3 +88,30 @@ def test_incident_state_settles_under_short_lateness(spark, scratch):
     got = _sorted(I.read_incidents(spark, out).collect())
     assert got == expected
     assert spark.read.parquet(out).where("final").count() > 0
+
+
+def test_sliding_region_kpis_match_batch(spark, scratch):
+    from cellwatch.functions import hour_start
+    from cellwatch.operators.joins import with_sites
+
+    root = data_dir("sf0.001")
+    src = spark.read.parquet(os.path.join(root, "ran_performance.parquet"))
+    sites = spark.read.parquet(os.path.join(root, "cell_site.parquet"))
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    _deliver(spark, src, landing, list(range(1, 32)))
+    stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
+    run_to_end(L.start_cell_kpis(stream, out, ckpt, window="2 hours", lateness="800 hours",
+                                 slide="1 hour", by=["region"], sites=sites))
+    got = {(r.window_start, r.region): (r.samples, r.rrc_success_rate)
+           for r in L.read_cell_kpis(spark, out, by=["region"]).collect()}
+    # A sample at hour h falls in the windows starting at h and h - 1.
+    rows = with_sites(src.distinct(), sites, ["region"]).withColumn("h", hour_start("timestamp"))
+    starts = rows.select("*", F.explode(F.array(
+        F.col("h"), F.timestamp_add("HOUR", F.lit(-1), F.col("h")))).alias("start"))
+    want = {(r.start, r.region): (r.n, r.rate) for r in starts.groupBy("start", "region").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.try_divide(F.lit(100.0) * F.sum("rrc_connestabsucc"), F.sum("rrc_connestabatt")).alias("rate")).collect()}
+    assert got.keys() == want.keys()
+    for k, (n, rate) in want.items():
+        assert got[k][0] == n
+        assert (rate is None and got[k][1] is None) or abs(got[k][1] - rate) < 1e-9
