@@ -10,6 +10,8 @@ many tickets therefore never produces all incident-ticket pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,13 +80,19 @@ def incident_detection(incidents: DataFrame, tickets: DataFrame) -> DataFrame:
     return incidents.join(first, ["cell_id", "start_time"], "left")
 
 
-def incident_repair_times(incidents: DataFrame, sites: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Mean time to repair and to detect availability incidents, per region."""
+def incident_repair_times(incidents: DataFrame, sites: DataFrame, tickets: DataFrame,
+                          by: Sequence[str] = ("region",)) -> DataFrame:
+    """Mean time to repair and to detect availability incidents, per group.
+
+    ``by`` names site-table columns (region by default); incidents of cells
+    without a site row form the null group.
+    """
+    by = list(by)
     detected = incident_detection(incidents, tickets).join(
-        sites.select("cell_id", "region"), "cell_id", "left")
+        sites.select("cell_id", *by), "cell_id", "left")
     length_h = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time")) / F.lit(_US_PER_HOUR)
     delay = _minutes_between(F.col("start_time"), F.col("first_ticket_at"))
-    return detected.groupBy("region").agg(
+    return detected.groupBy(*by).agg(
         F.count(F.lit(1)).alias("incidents"),
         F.count_if(~F.col("is_open")).alias("closed_incidents"),
         F.avg(F.when(~F.col("is_open"), length_h)).alias("mttr_hours"),

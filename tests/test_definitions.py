@@ -196,3 +196,24 @@ def test_kpi_trend_hourly_moving_mean_and_gap(spark):
     assert [got[h].change for h in (0, 1, 2, 4)] == [None, 10.0, 10.0, None]
     rrc = {r.hour.hour: r for r in kpi_trend(ran, sites, "rrc_success_rate", [], "hour", 2).collect()}
     assert math.isclose(rrc[4].rrc_success_rate, 95.0) and math.isclose(rrc[4].moving_avg, 95.0)
+
+
+def test_repair_times_by_site(spark):
+    from cellwatch.plans.assurance import incident_repair_times
+    from cellwatch.schemas import schema_of as _schema
+    # Made-up incidents and tickets: cell a has a closed 2-hour incident with a
+    # ticket 30 minutes in; cell b an open incident and no ticket.
+    inc = spark.createDataFrame(
+        [("a", T0, T0 + dt.timedelta(hours=2), 2, 90.0, False),
+         ("b", T0, T0 + dt.timedelta(hours=1), 1, 95.0, True)],
+        "cell_id string, start_time timestamp_ntz, end_time timestamp_ntz, hours long, "
+        "min_availability double, is_open boolean")
+    fields = _schema("trouble_tickets").fieldNames()
+    row = {f: None for f in fields}
+    row.update(ticket_id=1, cell_id="a", opened_at=T0 + dt.timedelta(minutes=30))
+    tickets = spark.createDataFrame([tuple(row[f] for f in fields)], _schema("trouble_tickets"))
+    sites = _sites(spark, [("a", "s1", "R", "X"), ("b", "s2", "R", "Y")])
+    got = {r.site_id: r for r in incident_repair_times(inc, sites, tickets, by=["site_id"]).collect()}
+    assert (got["s1"].incidents, got["s1"].closed_incidents, got["s1"].mttr_hours) == (1, 1, 2.0)
+    assert got["s1"].mttd_minutes == 30.0 and got["s1"].detected_incidents == 1
+    assert (got["s2"].closed_incidents, got["s2"].mttr_hours, got["s2"].detected_incidents) == (0, None, 0)
