@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.operators.joins import with_sites
 from cellwatch.operators.partial import Mean, Metric, Rate, combine
 from cellwatch.operators.windowing import trailing_window
 
@@ -55,6 +56,25 @@ def select_facts(ran: DataFrame, names: Sequence[str] = tuple(FACTS)) -> DataFra
     return ran.select(*[F.col(FACTS[n]).alias(n) for n in names])
 
 
+def select_dimensions(ran: DataFrame, sites: DataFrame,
+                      names: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Each fact row's model dimensions, under their model names.
+
+    ``measurement_time`` and ``tech`` come from the facts, ``site_id``,
+    ``city`` and ``region`` from the inventory through a left join on
+    ``cell_id``, so every fact row stays (with null geography if its cell
+    has no site row).  The inventory is read only when a site dimension is
+    asked for.
+    """
+    unknown = [n for n in names if n not in DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown dimensions {unknown}; choose from {DIMENSIONS}")
+    site_cols = [n for n in names if n in SITE_DIMENSIONS]
+    rows = with_sites(ran, sites, site_cols) if site_cols else ran
+    return rows.select(*[F.col(FACT_DIMENSIONS[n]).alias(n) if n in FACT_DIMENSIONS else F.col(n)
+                         for n in names])
+
+
 def _filter(df: DataFrame, where: Mapping[str, object]) -> DataFrame:
     for dim, value in where.items():
         c = F.col(dim)

@@ -69,3 +69,15 @@ def test_filters_and_window_agree_with_report(spark):
     high = query_metrics(ran, sites, ["avg_dl_prb"], by=["site_id"], hours=24,
                          having=F.col("avg_dl_prb") > 50).collect()
     assert all(r.avg_dl_prb > 50 for r in high)
+
+
+def test_select_dimensions_keeps_every_fact_row(spark):
+    from cellwatch.plans.semantic import select_dimensions
+    ran = _ran(spark, [(T0, "c1", "4G", 1, 1, 1.0), (T0, "c1", "4G", 1, 1, 1.0),
+                       (T0, "lost", "5G", 1, 1, 1.0)])
+    sites = _sites(spark, [("c1", "s1", "North", "Alba")])
+    got = sorted(select_dimensions(ran, sites, ["measurement_time", "tech", "cell_id", "city"]).collect(),
+                 key=lambda r: r.cell_id)
+    assert [tuple(r) for r in got] == [(T0, "4G", "c1", "Alba"), (T0, "4G", "c1", "Alba"),
+                                       (T0, "5G", "lost", None)]
+    assert select_dimensions(ran, sites, ["tech"]).columns == ["tech"]
