@@ -288,6 +288,9 @@ def qoe_score(ran: DataFrame, sites: DataFrame, hours: int = 24,
     (site, city, region, ...); cells without a site row are left out.
     """
     by = list(by)
+    unknown = sorted(set(weights or {}) - set(QOE_PARTS))
+    if unknown:
+        raise ValueError(f"unknown QoE parts {unknown}; choose from {list(QOE_PARTS)}")
     w = {p: 1.0 for p in QOE_PARTS}
     w.update(weights or {})
     metrics = [RRC, AVAIL, HO, DL_THR]

@@ -155,6 +155,9 @@ def test_qoe_weights_and_grouping(spark):
     assert math.isclose(equal.qoe_score, (100.0 + 90.0 + 100.0) / 3)
     (heavy,) = qoe_score(ran, sites, by=["city"], weights={"avg_availability": 2.0}).collect()
     assert math.isclose(heavy.qoe_score, (100.0 + 2 * 90.0 + 100.0) / 4)
+    import pytest
+    with pytest.raises(ValueError):
+        qoe_score(ran, sites, weights={"availability": 2.0})
 
 
 def test_sla_targets_and_grouping(spark):
