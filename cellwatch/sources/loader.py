@@ -88,10 +88,15 @@ def load_tables(spark: SparkSession, src_root: str, out_root: str,
 def reload_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> DataFrame:
     """Replace table ``path`` with ``df`` plus ``event_date``, partitioned by it.
 
+    Each task writes its rows of a day in time order (a local sort, no
+    shuffle), so a file's row groups cover narrow time ranges and a time
+    filter such as the trailing window skips the row groups before its
+    bound instead of reading whole days.
+
     Returns the stored rows per ``event_date``, read back from the new version.
     """
-    version = replace_table(df.withColumn("event_date", F.to_date(ts)), path,
-                            partition_col="event_date")
+    dated = df.withColumn("event_date", F.to_date(ts)).sortWithinPartitions("event_date", ts)
+    version = replace_table(dated, path, partition_col="event_date")
     stored = df.sparkSession.read.parquet(version)
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_stored"))
 

@@ -90,3 +90,11 @@ def test_reload_is_atomic_and_repeatable(spark, scratch):
     assert read_current(spark, path).count() == before
     assert sorted(map(tuple, reload_by_date(ran, path).collect())) == first
     assert "event_date" in read_current(spark, path).columns
+    # Each stored file holds its rows in time order.
+    import glob
+    import pyarrow.parquet as pq
+    files = glob.glob(os.path.join(path, "v-*", "event_date=*", "*.parquet"))
+    assert files
+    for f in files:
+        times = pq.read_table(f, columns=["timestamp"]).column("timestamp").to_pylist()
+        assert times == sorted(times, key=lambda t: (t is not None, t))
