@@ -20,7 +20,9 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", ["low_rrc_cells", "top_congested_sites", "throughput_by_technology",
                                   "prb_by_region", "kpis_by_region_technology", "availability_incidents",
-                                  "throughput_anomalies", "link_degradation_periods", "fault_correlation"])
+                                  "throughput_anomalies", "link_degradation_periods", "fault_correlation",
+                                  "core_node_anomalies", "link_capacity_forecast", "daily_prb_trend",
+                                  "capacity_forecast", "qoe_score", "sla_compliance"])
 def test_reports_use_no_python(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
