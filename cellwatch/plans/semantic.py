@@ -75,6 +75,20 @@ def select_dimensions(ran: DataFrame, sites: DataFrame,
                          for n in names])
 
 
+def _custom_metrics(ran: DataFrame, sites: DataFrame, aggs: list[Column], by: list[str],
+                    where: dict[str, object], hours: int | None) -> DataFrame:
+    """Caller aggregates over the filtered fact rows, one row per group."""
+    unknown = [d for d in [*by, *where] if d not in DIMENSIONS]
+    if unknown:
+        raise ValueError(f"unknown dimensions {unknown}; choose from {DIMENSIONS}")
+    facts = ran if hours is None else trailing_window(ran, hours)
+    facts = facts.select("*", *[F.col(src).alias(dim) for dim, src in FACT_DIMENSIONS.items()])
+    site_cols = [d for d in SITE_DIMENSIONS if d in {*by, *where}]
+    if site_cols:
+        facts = with_sites(facts, sites, site_cols)
+    return _filter(facts, where).groupBy(*by).agg(*aggs)
+
+
 def _filter(df: DataFrame, where: Mapping[str, object]) -> DataFrame:
     for dim, value in where.items():
         c = F.col(dim)
@@ -82,7 +96,7 @@ def _filter(df: DataFrame, where: Mapping[str, object]) -> DataFrame:
     return df
 
 
-def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str] = METRICS,
+def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str | Column] = METRICS,
                   by: Sequence[str] = (), where: Mapping[str, object] | None = None,
                   hours: int | None = None, having: Column | None = None) -> DataFrame:
     """Any set of model metrics by any set of dimensions.
@@ -91,7 +105,27 @@ def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str] = MET
     keeps the trailing window anchored on the newest sample; ``having``
     filters the aggregated rows.  Facts are combined per cell first, so the
     inventory join moves one row per cell and group.
+
+    Besides the named metrics, ``metrics`` may hold a caller's own aliased
+    aggregate Columns over the fact columns (for example
+    ``F.max("dl_prb_utilization").alias("peak_dl_prb")``).  Such an
+    aggregate need not split into per-cell parts, so it is computed in one
+    pass over the same filtered fact rows and attached to its group.
     """
+    custom = [m for m in metrics if isinstance(m, Column)]
+    metrics = [m for m in metrics if not isinstance(m, Column)]
+    if custom:
+        named = query_metrics(ran, sites, metrics, by, where, hours) if metrics else None
+        extra = _custom_metrics(ran, sites, custom, list(by), dict(where or {}), hours)
+        if named is None:
+            out = extra
+        elif by:
+            out = named.join(extra, [named[d].eqNullSafe(extra[d]) for d in by], "left").select(
+                named["*"], *[extra[c] for c in extra.columns if c not in by])
+        else:
+            row = extra.select(F.struct(*extra.columns).alias("_row")).scalar()
+            out = named.select("*", *[row[c].alias(c) for c in extra.columns])
+        return out.where(having) if having is not None else out
     where = dict(where or {})
     unknown = [d for d in [*by, *where] if d not in DIMENSIONS]
     if unknown:

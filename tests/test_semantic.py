@@ -81,3 +81,22 @@ def test_select_dimensions_keeps_every_fact_row(spark):
     assert [tuple(r) for r in got] == [(T0, "4G", "c1", "Alba"), (T0, "4G", "c1", "Alba"),
                                        (T0, "5G", "lost", None)]
     assert select_dimensions(ran, sites, ["tech"]).columns == ["tech"]
+
+
+def test_caller_aggregates_beside_named_metrics(spark):
+    ran = _ran(spark, [(T0, "c1", "4G", 10, 9, 40.0), (T0, "c2", "4G", 10, 10, 80.0),
+                       (T0, "c3", "5G", 10, 5, 60.0), (T0, "lost", "5G", 10, 5, 99.0)])
+    sites = _sites(spark, [("c1", "s1", "North", "Alba"), ("c2", "s2", "North", "Alba"),
+                           ("c3", "s3", "South", "Brea")])
+    peak = F.max("dl_prb_utilization").alias("peak_dl_prb")
+    got = {r.region: r for r in query_metrics(ran, sites, ["avg_dl_prb", peak], by=["region"]).collect()}
+    assert (got["North"].avg_dl_prb, got["North"].peak_dl_prb) == (60.0, 80.0)
+    assert (got["South"].avg_dl_prb, got["South"].peak_dl_prb) == (60.0, 60.0)
+    assert (got[None].avg_dl_prb, got[None].peak_dl_prb) == (99.0, 99.0)
+    (only,) = query_metrics(ran, sites, [peak], where={"region": "North"}).collect()
+    assert only.peak_dl_prb == 80.0
+    (both,) = query_metrics(ran, sites, ["rrc_success_rate", peak], where={"tech": "5G"}).collect()
+    assert (both.rrc_success_rate, both.peak_dl_prb) == (50.0, 99.0)
+    high = query_metrics(ran, sites, ["avg_dl_prb", peak], by=["region"],
+                         having=F.col("peak_dl_prb") > 70).collect()
+    assert sorted(r.region or "" for r in high) == ["", "North"]
