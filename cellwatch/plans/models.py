@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.functions import epoch_micros, finite, mean, percent
+from cellwatch.session import checkpointed
 
 HOURS = list(range(24))
 _US_PER_HOUR = 3_600_000_000
@@ -62,7 +63,7 @@ def cell_profile_clusters(ran: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     scoring then read one row per cell instead of each re-aggregating the
     whole radio table, and a lost executor recomputes nothing upstream.
     """
-    shapes = daily_shapes(ran).checkpoint()
+    shapes = checkpointed(daily_shapes(ran))
     features = [f"prb_{h}" for h in HOURS] + [f"load_{h}" for h in HOURS]
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=features, outputCol="raw"),
