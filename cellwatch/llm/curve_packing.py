@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ DIMENSIONS = 3
 BITS = 10
 MAX_TOKENS = 2048
 END_ID = 1
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # all of ASCII but the apostrophe, which starts contractions
+LATIN_END = "\u0180"
 
 
 def hilbert_key(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -55,22 +59,51 @@ class ChunkIds(dict):
     ``limit``, then the table starts afresh.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 300_000):
+    def __init__(self, tokenizer: str, limit: int = 500_000):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer, self.limit = Tokenizer.from_str(tokenizer), limit
+        self.model = self.tokenizer.model
+        letters = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {code: letters.pre_tokenize_str(chr(code))[0][0] for code in range(128, ord(LATIN_END))}
+        self.tails = {"": b""}
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(chunk) <= 64:
-            if len(self) >= self.limit:
-                self.clear()
-            self[chunk] = ids
+        stem = chunk.rstrip(PUNCTUATION)
+        word = stem.lower()
+        if word.isalpha() and max(word) < LATIN_END:
+            # Such a word is one piece to the tokenizer, and what follows it another.
+            tail = chunk[len(stem):]
+            if tail not in self.tails:
+                self.tails[tail] = self._encoded(tail)
+            word = word if word.isascii() else word.translate(self.letters)
+            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes() + self.tails[tail]
+        else:
+            ids = self._encoded(chunk)
+        self[chunk] = ids
         return ids
 
-    def of(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+    def of(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; each distinct chunk is looked up once."""
+        if len(self) > self.limit:
+            self.clear()
+            self.tails = {"": b""}
+        chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = chunks.flatten().dictionary_encode()
+        known = [self[chunk] for chunk in coded.dictionary.to_pylist()]
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        chosen = coded.indices.to_numpy()
+        lengths = sizes[chosen]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        shift = (np.cumsum(sizes) - sizes)[chosen] - ends[:-1]
+        ids = np.frombuffer(b"".join(known), "<u4")[np.repeat(shift, lengths) + np.arange(ends[-1])]
+        bounds = ends[np.concatenate([[0], np.cumsum(chunks.value_lengths().to_numpy())])].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
 
 
 def tokenised(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int) -> DataFrame:
@@ -88,9 +121,9 @@ def tokenised(docs: DataFrame, tokenizer: str, key: str, text: str, end_id: int)
         size = max(chunks.tokenizer.get_vocab_size(), end_id + 1)
         directions = np.random.default_rng(7).standard_normal((size, DIMENSIONS)).astype(np.float32)
         for batch in batches:
-            for part in range(0, len(batch), 512):
-                some = batch.slice(part, 512)
-                tokens = [chunks.of(body.as_py()) + end for body in some.column("body")]
+            for part in range(0, len(batch), 1024):
+                some = batch.slice(part, 1024)
+                tokens = [ids + end for ids in chunks.of(some.column("body"))]
                 vectors = np.array([directions[np.frombuffer(t, "<u4")].mean(axis=0) for t in tokens])
                 vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
                 places = hilbert_key(((vectors + 1) / 2 * ((1 << BITS) - 1)).round())

@@ -66,25 +66,27 @@ def _bits(value: Column, blocks: tuple[tuple[int, int], ...]) -> Column:
     return joined
 
 
+def _cut(first: int, width: int, parts: int) -> list[tuple[int, int]]:
+    """(first bit, width) of so many neighbouring blocks of a range of bits."""
+    cuts = [first + width * i // parts for i in range(parts + 1)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
 def _buckets(prints: DataFrame, max_bits: int, heavy: int) -> DataFrame:
     """(table, bucket, print) rows in which any two prints within ``max_bits`` bits meet.
 
     The 64 bits are cut into ``max_bits + 2`` blocks, of which two at least
     must agree; there is one table for each pair of blocks.  A bucket with more
-    than ``heavy`` prints is dealt out again by two of as many blocks of the
-    bits it does not fix yet, where the same argument holds.
+    than ``heavy`` prints is dealt out again by two of as many blocks at least
+    of the bits it does not fix yet, where the same argument holds.
     """
     n = max_bits + 2
-    cuts = [64 * i // n for i in range(n + 1)]
-    blocks = [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+    blocks = _cut(0, 64, n)
     tables = []
     for chosen in combinations(range(n), 2):
         free = [blocks[i] for i in range(n) if i not in chosen]
-        # Cut what is left again; a cut block may end up spread over two old ones.
-        spots = [bit for first, width in free for bit in range(first, first + width)]
-        parts = np.array_split(np.array(spots), n)
-        finer = [_bits(F.col("print"), tuple((int(bit), 1) for i in pair for bit in parts[i]))
-                 for pair in combinations(range(n), 2)]
+        parts = [part for block in free for part in _cut(*block, -(-n // len(free)))]
+        finer = [_bits(F.col("print"), pair) for pair in combinations(parts, 2)] or [F.lit(0).cast("long")]
         tables.append(F.struct(_bits(F.col("print"), tuple(blocks[i] for i in chosen)).alias("bucket"),
                                F.array(*finer).alias("finer")))
     coarse = prints.select("print", F.posexplode(F.array(*[t["bucket"] for t in tables])).alias("table", "bucket"))

@@ -3,6 +3,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -27,8 +28,9 @@ def test_neighbours_on_the_curve_touch():
 
 def test_ids_equal_those_of_the_whole_text(tokenizer):
     whole, chunks = Tokenizer.from_str(tokenizer), ChunkIds(tokenizer, limit=5)
-    for text in TEXTS:
-        assert list(np.frombuffer(chunks.of(text or ""), "<u4")) == whole.encode(text or "", add_special_tokens=False).ids
+    texts = [text or "" for text in TEXTS] + ["İstanbul ªº Ðe ß. ŉ x.. Été, don't, a,b ." ]
+    for text, ids in zip(texts, chunks.of(pa.array(texts))):
+        assert list(np.frombuffer(ids, "<u4")) == whole.encode(text, add_special_tokens=False).ids
 
 
 def test_pieces_tile_documents_and_sequences(spark, tokenizer):
