@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.llm import curve_packing, exact_copies, quality_rules, repeated_text, simhash
+from cellwatch.llm import (curve_packing, exact_copies, graded_quality, licenses, piece_tokens, quality_rules,
+                           repeated_text, sentence_spans, simhash)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +43,26 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in fixed-length training sequences."""
     return curve_packing.packing_report(documents(spark, folder), word_tokenizer())
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every licence notice or licence text in the documents."""
+    return licenses.license_matches(documents(spark, folder))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and hashes of every document's SentencePiece ids and of the text decoded from them."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return piece_tokens.piece_token_report(documents(spark, folder), file.read())
+
+
+def repeated_sentences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds."""
+    return sentence_spans.without_repeated_sentences(documents(spark, folder))
+
+
+def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade and selection of every document, learned from the labelled ones."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    model = graded_quality.fit_grades(docs, graded_quality.grades_of(labels))
+    return graded_quality.graded(docs, model)
