@@ -59,7 +59,7 @@ class ChunkIds(dict):
     ``limit``, then the table starts afresh.
     """
 
-    def __init__(self, tokenizer: str, limit: int = 500_000):
+    def __init__(self, tokenizer: str, limit: int = 400_000):
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -68,6 +68,7 @@ class ChunkIds(dict):
         self.model = self.tokenizer.model
         letters = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {code: letters.pre_tokenize_str(chr(code))[0][0] for code in range(128, ord(LATIN_END))}
+        self.words: dict[str, bytes] = {}
         self.tails = {"": b""}
 
     def _encoded(self, text: str) -> bytes:
@@ -81,8 +82,11 @@ class ChunkIds(dict):
             tail = chunk[len(stem):]
             if tail not in self.tails:
                 self.tails[tail] = self._encoded(tail)
-            word = word if word.isascii() else word.translate(self.letters)
-            ids = array("I", [token.id for token in self.model.tokenize(word)]).tobytes() + self.tails[tail]
+            ids = self.words.get(word)
+            if ids is None:
+                letters = word if word.isascii() else word.translate(self.letters)
+                ids = self.words[word] = array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            ids += self.tails[tail]
         else:
             ids = self._encoded(chunk)
         self[chunk] = ids
@@ -92,6 +96,7 @@ class ChunkIds(dict):
         """The ids of each text; each distinct chunk is looked up once."""
         if len(self) > self.limit:
             self.clear()
+            self.words.clear()
             self.tails = {"": b""}
         chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = chunks.flatten().dictionary_encode()
