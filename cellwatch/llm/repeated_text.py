@@ -54,7 +54,11 @@ def _runs(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _strings(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The bytes of the wanted runs, read from the texts that hold them."""
+    """The bytes of the wanted runs, read from the texts that hold them.
+
+    Takes ``rows`` with all columns, so that Spark deals the texts out once for
+    this and for the removal.
+    """
     lists = wanted.groupBy(*KEY).agg(F.collect_list(F.struct("start", "count", "lead", *RUN)).alias("runs"))
 
     def taken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +74,7 @@ def _strings(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([runs.field("anchor"), runs.field("digest"), runs.field("lead"),
                                                   pa.array(strings, pa.binary())], names=[*RUN, "lead", "string"])
 
-    return rows.join(lists, KEY).select("body", "runs").mapInArrow(
+    return rows.join(lists, KEY).select("row", "body", "runs").mapInArrow(
         taken, "anchor long, digest long, lead int, string binary")
 
 
@@ -173,15 +177,14 @@ def repeated_text(docs: DataFrame, text: str = "text", width: int = WIDTH, heavy
     others = F.struct(*[docs[c] for c in docs.columns if c != text])
     rows = docs.select(others.alias("row"), *row_key(F.xxhash64(others), docs[text]),
                        docs[text].cast("binary").alias("body"))
-    bodies = rows.select(*KEY, "body")
-    runs = stored(_runs(bodies, width), "text-runs")
+    runs = stored(_runs(rows.select(*KEY, "body"), width), "text-runs")
     kinds = stored(runs.groupBy(*RUN).agg(F.count("*").alias("copies"), F.min(
         F.struct(*KEY, "start", "count", "lead")).alias("one")), "distinct-runs")
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1")
     wanted = kinds.join(shared, "anchor").select("one.*", *RUN, (F.col("n_kinds") > heavy).alias("crowded"))
-    found = _compared(_strings(bodies, wanted.where("not crowded"), width), width)
+    found = _compared(_strings(rows, wanted.where("not crowded"), width), width)
     if not wanted.where("crowded").isEmpty():
-        found = found.unionByName(_counted(_strings(bodies, wanted.where("crowded"), width), width))
+        found = found.unionByName(_counted(_strings(rows, wanted.where("crowded"), width), width))
     whole = kinds.where("copies > 1").select(*RUN, F.lit(0).cast("long").alias("low"),
                                              (F.col("one.count") - 1).cast("long").alias("high"))
     marks = (runs.select(*KEY, "start", *RUN).join(whole.unionByName(found), RUN)
