@@ -39,7 +39,7 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", hash_
     rows = rows.withColumns({"size": F.length("body"), "prefix": F.xxhash64(F.left("body", F.lit(PREFIX_CHARS)))})
     outline = stored(rows.select("size", "prefix"), "text-outlines")
     shared_sizes = outline.groupBy("size").count().where("count > 1").select("size")
-    shared = (outline.join(shared_sizes, "size", "left_semi").groupBy("size", "prefix").count()
+    shared = (outline.groupBy("size", "prefix").count().join(shared_sizes, "size", "left_semi")
               .where("count > 1").select("size", "prefix", F.lit(True).alias("shared")))
     digest = F.sha2(F.col("body").cast("binary"), 256)
     hashed = stored(rows.join(shared, ["size", "prefix"], "left").select(
