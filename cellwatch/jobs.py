@@ -170,6 +170,14 @@ def pgw_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return D.pgw_daily_kpis(Tables(spark, root).core)
 
 
+def pgw_counter_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.pgw_counter_daily_kpis(Tables(spark, root)["pgw_perf"])
+
+
+def smf_counter_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return D.smf_counter_daily_kpis(Tables(spark, root)["smf_perf"])
+
+
 def amf_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
     return D.amf_daily_kpis(Tables(spark, root)["amf_perf"])
 
@@ -368,6 +376,12 @@ def semantic_metric_query(spark: SparkSession, root: str) -> DataFrame:
     return SM.query_metrics(t.ran, t.sites, SM.METRICS, by=["region", "tech"], hours=24)
 
 
+def semantic_model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The semantic model's dimensions and facts for every radio sample, as stored."""
+    t = Tables(spark, root)
+    return SM.model_rows(t.ran, t.sites)
+
+
 def cell_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
     return MD.cell_profile_clusters(Tables(spark, root).ran)
 

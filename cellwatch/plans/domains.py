@@ -94,6 +94,26 @@ def sgw_daily_kpis(sgw: DataFrame, by: Grouping = None) -> DataFrame:
         F.sum("s5s8_volume_dl").alias("s5s8_dl_volume"))
 
 
+def pgw_counter_daily_kpis(pgw: DataFrame, by: Grouping = None) -> DataFrame:
+    """Daily 4G packet gateway KPIs per PGW from its raw counters, APN volume included."""
+    return pgw.groupBy(*_keys(by, "pgw_id")).agg(
+        rate("sm_pdnconnestabsucc", "sm_pdnconnestabatt").alias("connection_success_rate"),
+        F.avg("sm_activepdnsessions").alias("avg_active_sessions"),
+        F.max("sm_activepdnsessions").alias("max_active_sessions"),
+        F.sum(finite("sgi_volume_dl")).alias("sgi_dl_volume"),
+        F.sum(finite("sgi_volume_ul")).alias("sgi_ul_volume"),
+        F.sum(finite("apn_data_volume")).alias("apn_volume"))
+
+
+def smf_counter_daily_kpis(smf: DataFrame, by: Grouping = None) -> DataFrame:
+    """Daily 5G session management KPIs per SMF from its raw counters, N4 sessions included."""
+    return smf.groupBy(*_keys(by, "smf_id")).agg(
+        rate("sm_pdusessestabsucc", "sm_pdusessestabatt").alias("pdu_session_success_rate"),
+        rate("n4_sessestabsucc", "n4_sessestabreq").alias("n4_session_success_rate"),
+        F.avg("sm_activepdusessions").alias("avg_active_sessions"),
+        F.max("sm_activepdusessions").alias("max_active_sessions"))
+
+
 def _gateway_sessions(core: DataFrame, node_type: str, rate_name: str,
                       by: Grouping = None) -> DataFrame:
     return (core.where(F.col("node_type") == node_type)

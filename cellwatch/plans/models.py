@@ -11,6 +11,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,16 +136,29 @@ def _robust_z(x: Column, med: Column, mad: Column, sd: Column) -> Column:
     return F.try_divide(x - med, scale)
 
 
+def score_limits(threshold: float, most: int) -> list[float]:
+    """Limits for the length of 1 to ``most`` normal z-scores, passed as rarely as one passes ``threshold``.
+
+    Wilson and Hilferty's approximation of the chi-square quantile, scaled to
+    give ``threshold`` itself for one score.
+    """
+    normal = NormalDist()
+    z = -normal.inv_cdf(2 * normal.cdf(-threshold))
+    lengths = [(n * (1 - 2 / (9 * n) + z * (2 / (9 * n)) ** 0.5) ** 3) ** 0.5 for n in range(1, most + 1)]
+    return [length * threshold / lengths[0] for length in lengths]
+
+
 def kpi_anomaly_model(ran: DataFrame, threshold: float = 4.0, accuracy: int = 1000) -> DataFrame:
     """Score every cell-hour by how far its four KPIs lie from the cell's normal behaviour.
 
     The model of a cell is the median and the median absolute deviation of
     each KPI over its history (learned with mergeable approximate quantiles),
     with the standard deviation standing in where the deviation is zero.
-    The score is the root mean square of the robust z-scores of the KPIs
-    that are present; an hour is anomalous when it exceeds ``threshold``.
-    Several moderately unusual KPIs together can therefore flag an hour
-    that no single KPI would.
+    The score is the length of the vector of robust z-scores of the KPIs
+    that are present.  An hour is anomalous when it exceeds ``threshold``,
+    raised for each further KPI so that normal hours pass as rarely.  One
+    KPI far off flags an hour, and so do several moderately unusual ones of
+    which none would alone.
     """
     hours = cell_hours(ran).select("cell_id", "timestamp", *KPI_FEATURES)
     hours = hours.select("cell_id", "timestamp", *[finite(f).alias(f) for f in KPI_FEATURES])
@@ -161,9 +176,10 @@ def kpi_anomaly_model(ran: DataFrame, threshold: float = 4.0, accuracy: int = 10
                            *[z.alias(f"z_{f}") for f, z in zs.items()])
     sq = sum((F.coalesce(F.col(f"z_{f}") * F.col(f"z_{f}"), F.lit(0.0)) for f in KPI_FEATURES), F.lit(0.0))
     n = sum((F.col(f"z_{f}").isNotNull().cast("int") for f in KPI_FEATURES), F.lit(0))
-    score = F.sqrt(F.try_divide(sq, n))
+    score = F.when(n > 0, F.sqrt(sq))
+    limit = F.get(F.array(*[F.lit(x) for x in score_limits(threshold, len(KPI_FEATURES))]), n.cast("int") - 1)
     return scored.select("*", score.alias("anomaly_score"),
-                         F.coalesce(score > threshold, F.lit(False)).alias("is_anomaly"))
+                         F.coalesce(score > limit, F.lit(False)).alias("is_anomaly"))
 
 
 __all__ = ["cell_hours", "daily_shapes", "cell_profile_clusters", "cell_prb_forecast",

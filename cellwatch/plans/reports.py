@@ -196,7 +196,7 @@ def daily_cell_downtime(ran: DataFrame) -> DataFrame:
     """
     hourly = (ran.groupBy("cell_id", day_of("timestamp").alias("day"), "timestamp")
               .agg(mean("cell_availability").alias("a"))
-              .withColumn("a", F.least(F.greatest(F.col("a"), F.lit(0.0)), F.lit(100.0))))
+              .withColumn("a", F.when(F.col("a").isNotNull(), F.least(F.greatest("a", F.lit(0.0)), F.lit(100.0)))))
     return hourly.groupBy("cell_id", "day").agg(
         F.count("a").alias("hours_reported"),
         F.avg("a").alias("avg_availability"),
@@ -296,7 +296,8 @@ def qoe_score(ran: DataFrame, sites: DataFrame, hours: int = 24,
     metrics = [RRC, AVAIL, HO, DL_THR]
     per_cell = combine(trailing_window(ran, hours), ["cell_id"], metrics)
     per_group = finish(with_site_inner(per_cell, sites, by), by, metrics)
-    thr = F.least(F.lit(100.0), F.lit(100.0) * F.col("avg_dl_throughput") / F.lit(throughput_target))
+    share = F.lit(100.0) * F.col("avg_dl_throughput") / F.lit(throughput_target)
+    thr = F.when(share.isNotNull(), F.least(F.lit(100.0), share))
     scored = per_group.withColumn("throughput_score", thr)
     total = sum((F.coalesce(F.col(p) * F.lit(float(w[p])), F.lit(0.0)) for p in QOE_PARTS),
                 F.lit(0.0))

@@ -21,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellwatch.functions import clean_text
 from cellwatch.operators.joins import with_sites
 from cellwatch.operators.partial import Mean, Metric, Rate, combine
 from cellwatch.operators.windowing import trailing_window
@@ -40,6 +41,8 @@ METRICS = (*FACT_METRICS, INVENTORY_METRIC)
 FACT_DIMENSIONS = {"measurement_time": "timestamp", "tech": "technology"}
 SITE_DIMENSIONS = ("site_id", "city", "region")
 DIMENSIONS = (*FACT_DIMENSIONS, "cell_id", *SITE_DIMENSIONS)
+# Dimensions whose spelling varies in the tables; metrics group and filter them trimmed and in upper case.
+LABELS = ("tech", "city")
 
 # Row-level facts the model exposes, under their model names.
 FACTS = {
@@ -75,6 +78,17 @@ def select_dimensions(ran: DataFrame, sites: DataFrame,
                          for n in names])
 
 
+def model_rows(ran: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every dimension and fact of the model for each fact row, values as stored."""
+    rows = with_sites(ran, sites, list(SITE_DIMENSIONS))
+    dims = [F.col(FACT_DIMENSIONS.get(n, n)).alias(n) for n in DIMENSIONS]
+    return rows.select(*dims, *[F.col(source).alias(name) for name, source in FACTS.items()])
+
+
+def _spelling(dim: str, column: str) -> Column:
+    return clean_text(column) if dim in LABELS else F.col(column)
+
+
 def _custom_metrics(ran: DataFrame, sites: DataFrame, aggs: list[Column], by: list[str],
                     where: dict[str, object], hours: int | None) -> DataFrame:
     """Caller aggregates over the filtered fact rows, one row per group."""
@@ -82,7 +96,7 @@ def _custom_metrics(ran: DataFrame, sites: DataFrame, aggs: list[Column], by: li
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}; choose from {DIMENSIONS}")
     facts = ran if hours is None else trailing_window(ran, hours)
-    facts = facts.select("*", *[F.col(src).alias(dim) for dim, src in FACT_DIMENSIONS.items()])
+    facts = facts.select("*", *[_spelling(dim, src).alias(dim) for dim, src in FACT_DIMENSIONS.items()])
     site_cols = [d for d in SITE_DIMENSIONS if d in {*by, *where}]
     if site_cols:
         facts = with_sites(facts, sites, site_cols)
@@ -91,8 +105,10 @@ def _custom_metrics(ran: DataFrame, sites: DataFrame, aggs: list[Column], by: li
 
 def _filter(df: DataFrame, where: Mapping[str, object]) -> DataFrame:
     for dim, value in where.items():
-        c = F.col(dim)
-        df = df.where(c.isin(*value) if isinstance(value, (list, tuple, set)) else c == value)
+        values = list(value) if isinstance(value, (list, tuple, set)) else [value]
+        if dim in LABELS:
+            values = [v.strip().upper() if isinstance(v, str) else v for v in values]
+        df = df.where(F.col(dim).isin(*values))
     return df
 
 
@@ -101,7 +117,8 @@ def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str | Colu
                   hours: int | None = None, having: Column | None = None) -> DataFrame:
     """Any set of model metrics by any set of dimensions.
 
-    ``where`` maps dimensions to a value or a list of values; ``hours``
+    ``tech`` and ``city`` are compared, and returned, trimmed and in upper
+    case.  ``where`` maps dimensions to a value or a list of values; ``hours``
     keeps the trailing window anchored on the newest sample; ``having``
     filters the aggregated rows.  Facts are combined per cell first, so the
     inventory join moves one row per cell and group.
@@ -112,6 +129,7 @@ def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str | Colu
     aggregate need not split into per-cell parts, so it is computed in one
     pass over the same filtered fact rows and attached to its group.
     """
+    sites = sites.withColumn("city", clean_text("city"))
     custom = [m for m in metrics if isinstance(m, Column)]
     metrics = [m for m in metrics if not isinstance(m, Column)]
     if custom:
@@ -136,7 +154,7 @@ def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str | Colu
     needs_sites = bool(used & set(SITE_DIMENSIONS)) or wants_inventory
 
     facts = ran if hours is None else trailing_window(ran, hours)
-    facts = facts.select("*", *[F.col(src).alias(dim) for dim, src in FACT_DIMENSIONS.items()])
+    facts = facts.select("*", *[_spelling(dim, src).alias(dim) for dim, src in FACT_DIMENSIONS.items()])
     fact_where = {d: v for d, v in where.items() if d in FACT_DIMENSIONS or d == "cell_id"}
     facts = _filter(facts, fact_where)
     fact_by = [d for d in by if d in FACT_DIMENSIONS]

@@ -74,11 +74,13 @@ def load_tables(spark: SparkSession, src_root: str, out_root: str,
     """
     def load_one(name: str) -> tuple:
         try:
-            checked = with_reject_reason(reader(spark, src_root, name), name)
+            checked = reader(spark, src_root, name)
+            if "reject_reason" not in checked.columns:  # a reader of raw files has judged its lines already
+                checked = with_reject_reason(checked, name)
             counts = store_checked(checked, f"{out_root.rstrip('/')}/{name}", name)
             return (name, counts["rows_read"], counts["rows_loaded"], counts["rows_rejected"], None)
         except Exception as exc:
-            return (name, None, None, None, f"{type(exc).__name__}: {exc}"[:500])
+            return (name, None, None, None, f"{type(exc).__name__}: {exc}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         rows = list(pool.map(load_one, manifest))
@@ -88,14 +90,14 @@ def load_tables(spark: SparkSession, src_root: str, out_root: str,
 def reload_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> DataFrame:
     """Replace table ``path`` with ``df`` plus ``event_date``, partitioned by it.
 
-    Each task writes its rows of a day in time order (a local sort, no
-    shuffle), so a file's row groups cover narrow time ranges and a time
+    Rows are dealt out by day, large days over several tasks, so that a day
+    has few files.  Each task writes its rows in time order, so a file's row groups cover narrow time ranges and a time
     filter such as the trailing window skips the row groups before its
     bound instead of reading whole days.
 
     Returns the stored rows per ``event_date``, read back from the new version.
     """
-    dated = df.withColumn("event_date", F.to_date(ts)).sortWithinPartitions("event_date", ts)
+    dated = df.withColumn("event_date", F.to_date(ts)).hint("rebalance", "event_date").sortWithinPartitions("event_date", ts)
     version = replace_table(dated, path, partition_col="event_date")
     stored = df.sparkSession.read.parquet(version)
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_stored"))

@@ -29,7 +29,7 @@ def default_location(spark: SparkSession, table: str, source_root: str) -> str:
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Overwrite the partitions of ``path`` that ``df`` covers; keep the others."""
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col)
        .parquet(path))
