@@ -98,3 +98,19 @@ def test_reload_is_atomic_and_repeatable(spark, scratch):
     for f in files:
         times = pq.read_table(f, columns=["timestamp"]).column("timestamp").to_pylist()
         assert times == sorted(times, key=lambda t: (t is not None, t))
+
+
+def test_load_csv_files_of_many_tables_in_one_call(spark, scratch):
+    # Made-up deliveries: one clean, one with two malformed lines, one that never arrived.
+    long_line = "t" * 60
+    _write_gz(scratch, "smf_perf.csv.gz", ["h1,h2,h3,h4,h5,h6,h7", "s1,2025-09-01 00:00:00,1,1,5,1,1",
+                                           "s" * 45 + ",2025-09-01 00:15:00,1,1,5,1,1"])
+    _write_gz(scratch, "trouble_tickets.csv.gz", [
+        "h1,h2,h3,h4,h5", "1,c1,team,2025-09-01 00:00:00,", f"2,c1,{long_line}", "zz,c1,team,2025-09-01 00:00:00,"])
+
+    def reader(session, root, table):
+        return ingest_csv(session, f"{root}/{table}.csv.gz", table)
+
+    report = load_tables(spark, scratch, f"{scratch}/out", ["smf_perf", "trouble_tickets", "cell_site"], reader)
+    got = {r[0]: tuple(r)[1:4] for r in report.collect()}
+    assert got == {"smf_perf": (2, 2, 0), "trouble_tickets": (3, 1, 2), "cell_site": (None, None, None)}
