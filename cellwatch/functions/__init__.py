@@ -7,28 +7,24 @@ from cellwatch.functions.kpi import (
     PRB_WARNING,
     RRC_TARGET,
     THROUGHPUT_TARGET,
-    all_true,
     clean_key,
     clean_text,
     day_of,
     epoch_micros,
     finite,
-    hour_of_day,
     hour_start,
     mean,
-    month_start,
     nonneg,
     percent,
     prb_severity,
     quarter_start,
     rate,
-    slot_start,
     target_flags,
 )
 
 __all__ = [
     "AVAILABILITY_TARGET", "PRB_CRITICAL", "PRB_TARGET", "PRB_WARNING", "RRC_TARGET",
-    "THROUGHPUT_TARGET", "all_true", "clean_key", "clean_text", "day_of", "epoch_micros",
-    "finite", "hour_of_day", "hour_start", "mean", "month_start", "nonneg", "percent",
-    "prb_severity", "quarter_start", "rate", "slot_start", "target_flags",
+    "THROUGHPUT_TARGET", "clean_key", "clean_text", "day_of", "epoch_micros",
+    "finite", "hour_start", "mean", "nonneg", "percent",
+    "prb_severity", "quarter_start", "rate", "target_flags",
 ]

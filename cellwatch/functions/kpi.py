@@ -83,17 +83,6 @@ def target_flags(rrc_rate: Column, dl_prb: Column, availability: Column,
     }
 
 
-def all_true(*flags: Column) -> Column:
-    """True when every flag is true, false when any is false, else null.
-
-    This is SQL's three-valued AND.
-    """
-    out = flags[0]
-    for f in flags[1:]:
-        out = out & f
-    return out
-
-
 def clean_text(c: Column | str) -> Column:
     """Trimmed and upper-cased text, for labels typed in varying case."""
     return F.upper(F.trim(_col(c)))
@@ -111,27 +100,11 @@ def hour_start(ts: Column | str) -> Column:
                                 F.lit(0), F.lit(0))
 
 
-def slot_start(ts: Column | str, minutes: int) -> Column:
-    """Wall-clock timestamp truncated to a ``minutes``-long slot of the hour."""
-    ts = _col(ts)
-    minute = (F.floor(F.minute(ts) / minutes) * minutes).cast("int")
-    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
-                                minute, F.lit(0))
-
-
-def hour_of_day(ts: Column | str) -> Column:
-    return F.hour(_col(ts))
-
-
 def day_of(ts: Column | str) -> Column:
     """Calendar date of a wall-clock timestamp."""
     return F.to_date(_col(ts))
 
 
-def month_start(ts: Column | str) -> Column:
-    return F.trunc(F.to_date(_col(ts)), "month")
-
-
 def quarter_start(ts: Column | str) -> Column:
     return F.trunc(F.to_date(_col(ts)), "quarter")
 

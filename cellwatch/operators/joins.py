@@ -44,10 +44,3 @@ def cell_links(sites: DataFrame, require_device: bool = True) -> DataFrame:
                          clean_key("transport_device_id").alias("device_id"),
                          clean_key("transport_interface_id").alias("interface_id"))
     return links.where(F.col("device_id").isNotNull()) if require_device else links
-
-
-def with_elements(df: DataFrame, elements: DataFrame, id_col: str,
-                  columns: Sequence[str] = ("vendor", "software_version")) -> DataFrame:
-    """Left join to ``network_element`` where ``element_id`` equals ``id_col``."""
-    dim = elements.select(F.col("element_id").alias(id_col), *columns)
-    return df.join(dim, id_col, "left")

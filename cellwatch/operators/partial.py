@@ -48,16 +48,16 @@ class Rate:
 
 
 @dataclass(frozen=True)
-class Total:
-    """Sum of a counter, skipping nulls."""
+class Largest:
+    """Largest value of a gauge, skipping nulls and NaN."""
     name: str
     column: str
 
     def partial(self) -> list[Column]:
-        return [F.sum(self.column).alias(f"{self.name}__t")]
+        return [F.max(finite(self.column)).alias(f"{self.name}__m")]
 
     def final(self) -> Column:
-        return F.sum(f"{self.name}__t").alias(self.name)
+        return F.max(f"{self.name}__m").alias(self.name)
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ class Entities:
         return F.count(F.lit(1)).alias(self.name)
 
 
-Metric = Mean | Rate | Total | Rows | Entities
+Metric = Mean | Rate | Largest | Rows | Entities
 
 
 def combine(df: DataFrame, keys: Sequence[str | Column], metrics: Sequence[Metric]) -> DataFrame:
@@ -110,8 +110,8 @@ def single_level(df: DataFrame, keys: Sequence[str | Column], metrics: Sequence[
             cols.append(F.avg(finite(m.column)).alias(m.name))
         elif isinstance(m, Rate):
             cols.append(percent(F.sum(m.successes), F.sum(m.attempts)).alias(m.name))
-        elif isinstance(m, Total):
-            cols.append(F.sum(m.column).alias(m.name))
+        elif isinstance(m, Largest):
+            cols.append(F.max(finite(m.column)).alias(m.name))
         elif isinstance(m, Rows):
             cols.append(F.count(F.lit(1)).alias(m.name))
         else:

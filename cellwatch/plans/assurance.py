@@ -31,8 +31,12 @@ def availability_incidents(ran: DataFrame, below: float = AVAILABILITY_TARGET) -
     A healthy hour or a missing hour ends an incident; one that reaches the
     cell's last reported hour is open.
     """
-    hourly = hourly_availability(ran).where(F.col("availability").isNotNull())
-    runs = merge_runs(hourly, ["cell_id"], "timestamp", "availability",
+    return incidents_of_hours(hourly_availability(ran), below)
+
+
+def incidents_of_hours(hourly: DataFrame, below: float = AVAILABILITY_TARGET) -> DataFrame:
+    """Incidents from one ``availability`` per ``cell_id`` and hourly ``timestamp``."""
+    runs = merge_runs(hourly.where(F.col("availability").isNotNull()), ["cell_id"], "timestamp", "availability",
                       F.col("availability") < below, 60)
     return runs.select("cell_id", "start_time", "end_time", F.col("samples").alias("hours"),
                        F.col("peak_value").alias("min_availability"), "is_open")
@@ -75,9 +79,8 @@ def incident_detection(incidents: DataFrame, tickets: DataFrame) -> DataFrame:
     hours = incident_hours(incidents)
     cond = ((hours.cell_id == t.t_cell) & (hours.hour == t.t_hour)
             & (t.opened_at >= hours.start_time) & (t.opened_at < hours.end_time))
-    first = (hours.join(t, cond, "inner").groupBy("cell_id", "start_time")
-             .agg(F.min("opened_at").alias("first_ticket_at")))
-    return incidents.join(first, ["cell_id", "start_time"], "left")
+    return (hours.join(t, cond, "left").groupBy(*incidents.columns)
+            .agg(F.min("opened_at").alias("first_ticket_at")))
 
 
 def incident_repair_times(incidents: DataFrame, sites: DataFrame, tickets: DataFrame,

@@ -13,7 +13,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions import epoch_micros, finite, mean, percent
@@ -88,6 +88,10 @@ def cell_profile_clusters(ran: DataFrame, k: int = 4, seed: int = 7, max_iter: i
 
 # --------------------------------------------------------------------------- forecast
 
+def _days(ts: str) -> Column:
+    return epoch_micros(ts) / F.lit(24.0 * _US_PER_HOUR)
+
+
 def cell_prb_forecast(ran: DataFrame, horizon_hours: int = 168) -> DataFrame:
     """Hourly downlink PRB forecast per cell: linear trend plus daily and weekly seasonality.
 
@@ -97,33 +101,43 @@ def cell_prb_forecast(ran: DataFrame, horizon_hours: int = 168) -> DataFrame:
     mean detrended residual per hour of day, the weekly effect the mean
     remaining residual per weekday.  Forecasts start one hour after the
     cell's newest sample and are clipped to 0..100 percent.
+
+    Every sum the fit needs is held by one row per cell, weekday and hour of
+    day, so the history is read and reduced once.
     """
-    hourly = (cell_hours(ran).where(F.col("dl_prb").isNotNull())
-              .select("cell_id", "timestamp", F.col("dl_prb").alias("y"),
-                      (epoch_micros("timestamp") / F.lit(24.0 * _US_PER_HOUR)).alias("x"),
-                      F.hour("timestamp").alias("h"), F.dayofweek("timestamp").alias("dow")))
-    trend = hourly.groupBy("cell_id").agg(
-        F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("b"),
-        F.avg("y").alias("my"), F.avg("x").alias("mx"), F.max("timestamp").alias("last_ts"))
-    resid = hourly.join(trend, "cell_id").withColumn(
-        "r", F.col("y") - (F.col("my") + F.col("b") * (F.col("x") - F.col("mx"))))
-    daily = resid.groupBy("cell_id", "h").agg(F.avg("r").alias("daily_effect"))
-    weekly = (resid.join(daily, ["cell_id", "h"])
-              .groupBy("cell_id", "dow").agg(F.avg(F.col("r") - F.col("daily_effect")).alias("weekly_effect")))
-    future = trend.select(
-        "cell_id", "b", "my", "mx",
-        F.explode(F.sequence(F.timestamp_add("HOUR", F.lit(1), F.col("last_ts")),
-                             F.timestamp_add("HOUR", F.lit(horizon_hours), F.col("last_ts")),
-                             F.expr("INTERVAL 1 HOUR"))).alias("timestamp"))
-    future = future.select("*", (epoch_micros("timestamp") / F.lit(24.0 * _US_PER_HOUR)).alias("x"),
-                           F.hour("timestamp").alias("h"), F.dayofweek("timestamp").alias("dow"))
-    joined = (future.join(daily, ["cell_id", "h"], "left").join(weekly, ["cell_id", "dow"], "left"))
-    level = F.col("my") + F.col("b") * (F.col("x") - F.col("mx"))
-    raw = level + F.coalesce("daily_effect", F.lit(0.0)) + F.coalesce("weekly_effect", F.lit(0.0))
-    return joined.select("cell_id", "timestamp",
-                         F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)).alias("predicted_dl_prb"),
-                         level.alias("trend_level"), F.coalesce("daily_effect", F.lit(0.0)).alias("daily_effect"),
-                         F.coalesce("weekly_effect", F.lit(0.0)).alias("weekly_effect"))
+    y, x = F.col("dl_prb"), _days("timestamp")
+    bins = cell_hours(ran).where(y.isNotNull()).groupBy(
+        "cell_id", F.dayofweek("timestamp").alias("dow"), F.hour("timestamp").alias("h")).agg(
+        F.count(y).alias("n"), F.sum(y).alias("y"), F.sum(x).alias("x"), F.sum(x * y).alias("xy"),
+        F.sum(x * x).alias("xx"), F.max("timestamp").alias("last_ts"))
+    cell, hour, day = (Window.partitionBy("cell_id", *more) for more in ([], ["h"], ["dow"]))
+    n = F.sum("n").over(cell)
+    fitted = bins.withColumns({"my": F.sum("y").over(cell) / n, "mx": F.sum("x").over(cell) / n,
+                               "sxy": F.sum("xy").over(cell), "sxx": F.sum("xx").over(cell), "total": n})
+    # A single hour has no trend.
+    slope = F.when(F.col("total") > 1, F.try_divide(F.col("sxy") - F.col("total") * F.col("mx") * F.col("my"),
+                                                    F.col("sxx") - F.col("total") * F.col("mx") * F.col("mx")))
+    fitted = fitted.withColumn("b", F.coalesce(slope, F.lit(0.0)))
+    left = F.col("y") - F.col("n") * F.col("my") - F.col("b") * (F.col("x") - F.col("n") * F.col("mx"))
+    fitted = fitted.withColumn("left", left)
+    fitted = fitted.withColumn("daily", F.sum("left").over(hour) / F.sum("n").over(hour))
+    fitted = fitted.withColumn("weekly", F.sum(F.col("left") - F.col("n") * F.col("daily")).over(day)
+                               / F.sum("n").over(day))
+    models = fitted.groupBy("cell_id").agg(
+        F.first("b").alias("b"), F.first("my").alias("my"), F.first("mx").alias("mx"), F.max("last_ts").alias("last_ts"),
+        F.map_from_entries(F.collect_set(F.struct("h", "daily"))).alias("daily"),
+        F.map_from_entries(F.collect_set(F.struct("dow", "weekly"))).alias("weekly"))
+    future = models.select("*", F.explode(F.sequence(
+        F.timestamp_add("HOUR", F.lit(1), F.col("last_ts")),
+        F.timestamp_add("HOUR", F.lit(horizon_hours), F.col("last_ts")), F.expr("INTERVAL 1 HOUR"))).alias("timestamp"))
+    effects = future.select(
+        "cell_id", "timestamp", (F.col("my") + F.col("b") * (_days("timestamp") - F.col("mx"))).alias("trend_level"),
+        F.coalesce(F.try_element_at("daily", F.hour("timestamp")), F.lit(0.0)).alias("daily_effect"),
+        F.coalesce(F.try_element_at("weekly", F.dayofweek("timestamp")), F.lit(0.0)).alias("weekly_effect"))
+    raw = F.col("trend_level") + F.col("daily_effect") + F.col("weekly_effect")
+    return effects.select("cell_id", "timestamp",
+                          F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)).alias("predicted_dl_prb"),
+                          "trend_level", "daily_effect", "weekly_effect")
 
 
 # --------------------------------------------------------------------------- anomalies
@@ -161,7 +175,8 @@ def kpi_anomaly_model(ran: DataFrame, threshold: float = 4.0, accuracy: int = 10
     which none would alone.
     """
     hours = cell_hours(ran).select("cell_id", "timestamp", *KPI_FEATURES)
-    hours = hours.select("cell_id", "timestamp", *[finite(f).alias(f) for f in KPI_FEATURES])
+    # Partitioned by cell once, for both models and both joins.
+    hours = hours.select("cell_id", "timestamp", *[finite(f).alias(f) for f in KPI_FEATURES]).repartition("cell_id")
     med = hours.groupBy("cell_id").agg(
         *[F.percentile_approx(f, 0.5, accuracy).alias(f"{f}_med") for f in KPI_FEATURES],
         *[F.stddev_samp(f).alias(f"{f}_sd") for f in KPI_FEATURES])

@@ -32,6 +32,7 @@ from cellwatch.operators.joins import with_site_inner, with_sites
 from cellwatch.operators.partial import Entities, Mean, Rate, Rows, combine, finish, single_level
 from cellwatch.operators.ranking import top_k, top_k_per_group
 from cellwatch.operators.windowing import anchor_time, trailing_window
+from cellwatch.session import stored
 
 RRC = Rate("rrc_success_rate", "rrc_connestabsucc", "rrc_connestabatt")
 HO = Rate("ho_success_rate", "handover_successes", "handover_attempts")
@@ -220,10 +221,11 @@ def approx_reporting_cells(ran: DataFrame, sites: DataFrame, lg_k: int = 14) ->
 
     A mergeable HLL sketch per group is built map-side and merged after the
     shuffle; with ``lg_k = 14`` the relative error is about 0.8 percent and
-    small groups are counted exactly.
+    small groups are counted exactly.  Samples are reduced to one row per cell
+    and day before they meet the sites.
     """
-    rows = with_sites(ran.select("cell_id", "timestamp"), sites, ["region"])
-    return (rows.groupBy("region", day_of("timestamp").alias("day"))
+    reporting = ran.select("cell_id", day_of("timestamp").alias("day")).distinct()
+    return (with_sites(reporting, sites, ["region"]).groupBy("region", "day")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell_id", lg_k)).alias("reporting_cells")))
 
 
@@ -242,18 +244,19 @@ def approx_throughput_quantiles(ran: DataFrame, accuracy: int = 1000) -> DataFra
 
 
 def latest_cell_status(ran: DataFrame) -> DataFrame:
-    """Each cell's newest sample, with PRB severity and whether all targets are met."""
-    per_ts = ran.groupBy("cell_id", "timestamp").agg(
-        F.sum("rrc_connestabsucc").alias("s"), F.sum("rrc_connestabatt").alias("a"),
+    """Each cell's newest sample, with PRB severity and whether all targets are met.
+
+    The newest time of each cell is stored first, so that Spark knows how small
+    that table is and filters the history with it before anything is shuffled.
+    """
+    last = stored(ran.groupBy(F.col("cell_id").alias("cell")).agg(F.max("timestamp").alias("last_timestamp")),
+                  "newest-samples")
+    newest = ran.join(last, ran["cell_id"].eqNullSafe(last["cell"])
+                      & ran["timestamp"].eqNullSafe(last["last_timestamp"]))
+    flat = newest.groupBy("cell_id", "last_timestamp").agg(
+        percent(F.sum("rrc_connestabsucc"), F.sum("rrc_connestabatt")).alias("rrc_success_rate"),
         mean("dl_prb_utilization").alias("dl_prb"), mean("cell_availability").alias("availability"),
         mean("dl_throughput_mbps").alias("dl_throughput"))
-    newest = per_ts.groupBy("cell_id").agg(
-        F.max(F.struct("timestamp", "s", "a", "dl_prb", "availability", "dl_throughput")).alias("n"))
-    flat = newest.select("cell_id", F.col("n.timestamp").alias("last_timestamp"),
-                         percent("n.s", "n.a").alias("rrc_success_rate"),
-                         F.col("n.dl_prb").alias("dl_prb"),
-                         F.col("n.availability").alias("availability"),
-                         F.col("n.dl_throughput").alias("dl_throughput"))
     flags = target_flags(F.col("rrc_success_rate"), F.col("dl_prb"), F.col("availability"),
                          F.col("dl_throughput"))
     meets = flags["rrc_ok"] & flags["prb_ok"] & flags["availability_ok"] & flags["throughput_ok"]

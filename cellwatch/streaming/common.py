@@ -5,10 +5,11 @@ Sinks are exactly-once across restarts:
 * append-only results use Spark's file sink, whose commit log records which
   files belong to the table, so a batch replayed after a crash never adds
   its rows twice;
-* results that are revised as data arrives (window aggregates, per-cell
-  incident lists) are written by ``foreachBatch`` into one folder per batch
-  id, overwritten if that batch runs again; readers take the newest version
-  of each key (:func:`latest_per_key`).
+* results that are revised as data arrives (window aggregates, hourly means)
+  are written by ``foreachBatch`` into one folder per batch id, overwritten
+  if that batch runs again; readers take the newest version of each key
+  (:func:`latest_per_key`).  :func:`compact_batches` folds finished batches
+  into one table, so that reading stays as cheap as the result is small.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwatch.functions import epoch_micros
 from cellwatch.schemas import schema_of
+from cellwatch.sources.store import current_version, read_current, replace_table
+
+
+COMPACTED = "_compacted"  # Spark skips such names when it lists the batches
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -68,12 +73,40 @@ def versioned_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest_per_key(spark: SparkSession, path: str | DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of the newest batch that wrote each key (a revised-results table)."""
-    rows = spark.read.parquet(path) if isinstance(path, str) else path
+def _newest_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys)
     return (rows.withColumn("_newest", F.max("batch_id").over(w))
-            .where(F.col("batch_id") == F.col("_newest")).drop("_newest", "batch_id"))
+            .where(F.col("batch_id") == F.col("_newest")).drop("_newest"))
+
+
+def _versions(spark: SparkSession, path: str) -> DataFrame:
+    """The compacted rows, if any, and those of all later batches."""
+    batches = spark.read.parquet(path)
+    if current_version(spark, f"{path}/{COMPACTED}") is None:
+        return batches
+    compacted = read_current(spark, f"{path}/{COMPACTED}")
+    # The last batch folded in is the newest of all its keys, so its id is there.
+    done = compacted.agg(F.max("batch_id")).first()[0]
+    return compacted.unionByName(batches.where(F.col("batch_id") > F.lit(-1 if done is None else done)))
+
+
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Rows of the newest batch that wrote each key (a revised-results table)."""
+    return _newest_versions(_versions(spark, path), keys).drop("batch_id")
+
+
+def compact_batches(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Fold the finished batches under ``path`` into one table with the newest row of each key.
+
+    May run beside the stream: the newest batch may still be written and is
+    left out.  Readers switch to the compacted table at once and no longer open
+    the batches in it.  Those folders stay; remove them by the storage's own
+    retention rules.
+    """
+    rows = _versions(spark, path)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    if newest is not None:
+        replace_table(_newest_versions(rows.where(F.col("batch_id") < newest), keys), f"{path}/{COMPACTED}")
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,173 +1,39 @@
-"""Live availability incidents: per-cell state updated as hours arrive.
+"""Live availability incidents: hourly means kept by the stream, runs merged on read.
 
-The state of a cell is its hourly availability sums and counts.  Each
-micro-batch folds the new samples into that state (chunk by chunk, so a burst
-of copies of one cell never sits in memory at once), recomputes the cell's
-runs of breaching hours, and emits the cell's current incident list.  A late
-hour can therefore split, merge or close an incident; readers take each
-cell's newest list.  A cell with no live incident emits one marker row with
-null times, so an incident that a late hour removed disappears too.
-
-Once the watermark has passed the hour after a closed incident, no accepted
-row can change it: it is emitted once more marked ``final`` and its hours
-leave the state.  State therefore covers only the lateness horizon (plus a
-still-running incident), not the cell's whole history.
+The stream keeps one mean per cell and hour as the state of a built-in
+aggregate, so samples are combined before they are shuffled and a cell that
+sends most rows is no heavier than another.  State covers the lateness horizon
+only.  A late hour revises its mean; incidents are derived from the newest
+means whenever they are read, so it can split, merge, open or close them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType, StructField,
-                               StructType)
-
-from cellwatch.functions import AVAILABILITY_TARGET, epoch_micros
-from cellwatch.streaming.common import event_time, latest_per_key, versioned_batches
-
-HOUR_US = 3_600_000_000
-_EPOCH = "1970-01-01 00:00:00"
-
-STATE_SCHEMA = StructType([
-    StructField("ts", StringType()),   # hour starts, microseconds, comma separated
-    StructField("s", StringType()),    # sums of finite availability values
-    StructField("n", StringType()),    # counts of finite availability values
-])
-OUTPUT_SCHEMA = StructType([
-    StructField("cell_id", StringType()),
-    StructField("start_us", LongType()),
-    StructField("end_us", LongType()),
-    StructField("hours", LongType()),
-    StructField("min_availability", DoubleType()),
-    StructField("is_open", BooleanType()),
-    StructField("final", BooleanType()),
-])
-
-
-def _decode(text: str, dtype) -> np.ndarray:
-    return np.array(text.split(","), dtype=dtype) if text else np.array([], dtype=dtype)
-
-
-def _encode(values: np.ndarray) -> str:
-    return ",".join(repr(v) if isinstance(v, float) else str(v) for v in values.tolist())
-
-
-def runs_of_breaches(ts: np.ndarray, value: np.ndarray, below: float) -> pd.DataFrame:
-    """Maximal runs of consecutive breaching hours in one cell's hourly series."""
-    order = np.argsort(ts)
-    ts, value = ts[order], value[order]
-    last = ts[-1] if len(ts) else None
-    breach = value < below
-    t, v = ts[breach], value[breach]
-    if len(t) == 0:
-        return pd.DataFrame(columns=["start_us", "end_us", "hours", "min_availability", "is_open"])
-    new_run = np.concatenate([[True], np.diff(t) != HOUR_US])
-    run_id = np.cumsum(new_run)
-    frame = pd.DataFrame({"run": run_id, "t": t, "v": v})
-    g = frame.groupby("run")
-    out = pd.DataFrame({"start_us": g["t"].min(), "last": g["t"].max(), "hours": g["t"].size(),
-                        "min_availability": g["v"].min()})
-    out["end_us"] = out["last"] + HOUR_US
-    out["is_open"] = out["last"] == last
-    return out[["start_us", "end_us", "hours", "min_availability", "is_open"]].reset_index(drop=True)
-
-
-def _split_settled(runs: pd.DataFrame, watermark_us: int | None) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Runs no accepted row can change any more, and the rest."""
-    if watermark_us is None or runs.empty:
-        return runs.iloc[0:0], runs
-    settled = (~runs["is_open"].astype(bool)) & (runs["end_us"] < watermark_us)
-    return runs[settled], runs[~settled]
-
 
-def _track(below: float):
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Hourly sums and counts, indexed by hour start; each chunk is reduced
-        # to one row per hour and added by index, with no per-row Python.
-        acc_s = pd.Series(dtype="float64")
-        acc_n = pd.Series(dtype="int64")
-        if state.exists:
-            old = state.get
-            hours = _decode(old[0], np.int64)
-            acc_s = pd.Series(_decode(old[1], np.float64), index=hours)
-            acc_n = pd.Series(_decode(old[2], np.int64), index=hours)
-        for pdf in chunks:
-            a = pdf["a"].astype("float64")
-            ok = a.notna()
-            part = pd.DataFrame({"ts": pdf["ts"].astype("int64"), "s": a.where(ok, 0.0),
-                                 "n": ok.astype("int64")}).groupby("ts").sum()
-            acc_s = acc_s.add(part["s"], fill_value=0.0)
-            acc_n = acc_n.add(part["n"], fill_value=0)
-        acc_s = acc_s.sort_index()
-        ts = acc_s.index.to_numpy(dtype=np.int64)
-        s = acc_s.to_numpy(dtype=np.float64)
-        n = acc_n.reindex(acc_s.index).to_numpy(dtype=np.int64)
-        has = n > 0
-        runs = runs_of_breaches(ts[has], s[has] / n[has], below)
-        try:
-            wm_ms = state.getCurrentWatermarkMs()
-            watermark_us = int(wm_ms) * 1000 if wm_ms and wm_ms > 0 else None
-        except Exception:
-            watermark_us = None
-        settled, live = _split_settled(runs, watermark_us)
-        if watermark_us is not None:
-            if not live.empty:
-                cutoff = int(live["start_us"].min())
-            else:
-                ends = [int(settled["end_us"].max())] if not settled.empty else []
-                cutoff = max([watermark_us - HOUR_US, *ends])
-            keep = ts >= cutoff
-            ts, s, n = ts[keep], s[keep], n[keep]
-        state.update((_encode(ts), _encode(s), _encode(n)))
-        live = live.assign(final=False)
-        if live.empty:
-            live = pd.DataFrame({"start_us": [None], "end_us": [None], "hours": [None],
-                                 "min_availability": [None], "is_open": [None], "final": [False]})
-        out = pd.concat([settled.assign(final=True), live], ignore_index=True)
-        out.insert(0, "cell_id", key[0])
-        yield out
-    return update
+from cellwatch.functions import AVAILABILITY_TARGET, mean
+from cellwatch.plans.assurance import incidents_of_hours
+from cellwatch.streaming.common import event_time, latest_per_key, to_wall_clock, versioned_batches
 
+HOUR_KEY = ["cell_id", "timestamp"]
 
-def incident_updates(stream: DataFrame, below: float = AVAILABILITY_TARGET,
-                     lateness: str | None = None) -> DataFrame:
-    """Each updated cell's current incident list, per micro-batch.
 
-    With ``lateness``, rows older than the watermark are dropped and settled
-    incidents leave the state; without it every hour is kept.
-    """
-    rows = stream
-    if lateness:
-        rows = rows.withColumn("_et", event_time("timestamp")).withWatermark("_et", lateness)
-    keep = ["_et"] if lateness else []
-    hourly = rows.select("cell_id", epoch_micros("timestamp").alias("ts"),
-                         F.col("cell_availability").alias("a"), *keep)
-    return hourly.groupBy("cell_id").applyInPandasWithState(
-        _track(below), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def availability_hours(stream: DataFrame, lateness: str = "6 hours") -> DataFrame:
+    """Mean availability per cell and timestamp; rows behind the watermark are dropped."""
+    rows = stream.withColumn("_et", event_time("timestamp")).withWatermark("_et", lateness)
+    hours = rows.groupBy("cell_id", "_et").agg(mean("cell_availability").alias("availability"))
+    return hours.select("cell_id", to_wall_clock(hours["_et"]).alias("timestamp"), "availability")
 
 
-def start_incident_tracker(stream: DataFrame, out: str, checkpoint: str,
-                           below: float = AVAILABILITY_TARGET, lateness: str | None = None,
+def start_incident_tracker(stream: DataFrame, out: str, checkpoint: str, lateness: str = "6 hours",
                            trigger: dict | None = None) -> StreamingQuery:
-    writer = (incident_updates(stream, below, lateness).writeStream.outputMode("update")
+    """Keep the hourly availability behind the live incidents at ``out`` up to date."""
+    writer = (availability_hours(stream, lateness).writeStream.outputMode("update")
               .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_incidents(spark: SparkSession, out: str) -> DataFrame:
-    """The current incidents: settled ones plus each cell's newest live list."""
-    rows = spark.read.parquet(out)
-    settled = rows.where(F.col("final")).drop("batch_id")
-    live = latest_per_key(spark, rows.where(~F.col("final")), ["cell_id"])
-    latest = settled.unionByName(live).where(F.col("start_us").isNotNull())
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    return latest.select(
-        "cell_id",
-        F.timestamp_add("MICROSECOND", F.col("start_us"), epoch).alias("start_time"),
-        F.timestamp_add("MICROSECOND", F.col("end_us"), epoch).alias("end_time"),
-        "hours", "min_availability", "is_open")
+def read_incidents(spark: SparkSession, out: str, below: float = AVAILABILITY_TARGET) -> DataFrame:
+    """The current incidents: runs of consecutive hours with availability under ``below``."""
+    return incidents_of_hours(latest_per_key(spark, out, HOUR_KEY), below)

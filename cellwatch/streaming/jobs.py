@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.schemas import TABLE_DDL
 from cellwatch.session import new_run_dir
 from cellwatch.sources.tables import Tables
 from cellwatch.streaming import incidents as I
@@ -57,16 +56,14 @@ def stream_transport_loss_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_ingest_ran(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ingest_ran")
-    good, bad = L.start_ran_ingest(stream_table(spark, root, "ran_performance"), f"{run}/table",
-                                   f"{run}/quarantine", f"{run}/checkpoint")
-    run_to_end(good)
-    run_to_end(bad)
-    columns = [part.split()[0] for part in TABLE_DDL["ran_performance"].split(",")]
-    return spark.read.parquet(f"{run}/table").select(*columns)
+    run_to_end(L.start_ran_ingest(stream_table(spark, root, "ran_performance"), f"{run}/table",
+                                  f"{run}/checkpoint"))
+    return L.read_ingested(spark, f"{run}/table").drop("event_date")
 
 
 def stream_availability_incidents(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_availability_incidents")
+    lateness = lateness_covering(Tables(spark, root).ran)
     run_to_end(I.start_incident_tracker(stream_table(spark, root, "ran_performance"),
-                                        f"{run}/out", f"{run}/checkpoint"))
+                                        f"{run}/out", f"{run}/checkpoint", lateness))
     return I.read_incidents(spark, f"{run}/out")

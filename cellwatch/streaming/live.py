@@ -27,10 +27,14 @@ from cellwatch.functions import (
     prb_severity,
 )
 from cellwatch.operators.joins import with_sites
-from cellwatch.sources.validate import reject_reason
+from cellwatch.operators.partial import Largest, Mean, Rows, combine
+from cellwatch.sources.validate import with_reject_reason
 from cellwatch.streaming.common import event_time, latest_per_key, to_wall_clock, versioned_batches
 
 AVAILABLE_NOW = {"availableNow": True}
+INTERFACE_KEY = ["device_id", "interface_id", "window_start"]
+DEVICE_LOAD = [Rows("polls"), Mean("avg_util_in", "bandwidth_utilization_in"),
+               Largest("max_util_in", "bandwidth_utilization_in"), Mean("avg_loss_pct", "packet_loss_percent")]
 
 
 def _trigger(writer, trigger):
@@ -79,10 +83,14 @@ def cell_kpi_windows(stream: DataFrame, window: str = "1 hour", lateness: str =
 def start_cell_kpis(stream: DataFrame, out: str, checkpoint: str, window: str = "1 hour",
                     lateness: str = "2 hours", trigger: dict | None = None, *,
                     slide: str | None = None, by: Sequence[str] = ("technology",),
-                    sites: DataFrame | None = None) -> StreamingQuery:
-    """Keep the live windowed KPI table at ``out`` up to date."""
+                    sites: DataFrame | None = None, closed_only: bool = False) -> StreamingQuery:
+    """Keep the live windowed KPI table at ``out`` up to date.
+
+    Windows are revised while rows arrive.  With ``closed_only`` each window is
+    written once, when the watermark has passed its end.
+    """
     kpis = cell_kpi_windows(stream, window, lateness, slide=slide, by=by, sites=sites)
-    writer = (kpis.writeStream.outputMode("update")
+    writer = (kpis.writeStream.outputMode("append" if closed_only else "update")
               .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
     return _trigger(writer, trigger).start()
 
@@ -94,19 +102,17 @@ def read_cell_kpis(spark: SparkSession, out: str, by: Sequence[str] = ("technolo
 
 def device_load_windows(stream: DataFrame, window: str = "15 minutes",
                         lateness: str = "1 hour") -> DataFrame:
-    """Load per transport device and event-time window, identical polls counted once."""
+    """Sums per device, interface and event-time window, identical polls counted once.
+
+    :func:`read_device_load` combines the interfaces, so that a hub with very
+    many of them is spread over the cluster while it is counted.
+    """
     columns = stream.columns
     rows = (stream.withColumn("_et", event_time("timestamp"))
             .withWatermark("_et", lateness)
             .dropDuplicates([*columns, "_et"]))
-    agg = rows.groupBy("device_id", F.window("_et", window).alias("w")).agg(
-        F.count(F.lit(1)).alias("polls"),
-        F.size(F.collect_set("interface_id")).cast("bigint").alias("interfaces"),
-        mean("bandwidth_utilization_in").alias("avg_util_in"),
-        F.max(finite("bandwidth_utilization_in")).alias("max_util_in"),
-        mean("packet_loss_percent").alias("avg_loss_pct"))
-    return agg.select("device_id", to_wall_clock(F.col("w.start")).alias("window_start"), "polls",
-                      "interfaces", "avg_util_in", "max_util_in", "avg_loss_pct")
+    agg = combine(rows, ["device_id", "interface_id", F.window("_et", window).alias("w")], DEVICE_LOAD)
+    return agg.select(to_wall_clock(F.col("w.start")).alias("window_start"), "*").drop("w")
 
 
 def start_device_load(stream: DataFrame, out: str, checkpoint: str, window: str = "15 minutes",
@@ -117,7 +123,10 @@ def start_device_load(stream: DataFrame, out: str, checkpoint: str, window: str
 
 
 def read_device_load(spark: SparkSession, out: str) -> DataFrame:
-    return latest_per_key(spark, out, ["device_id", "window_start"])
+    """Load per transport device and window, from the newest sums of its interfaces."""
+    interfaces = latest_per_key(spark, out, INTERFACE_KEY)
+    return interfaces.groupBy("device_id", "window_start").agg(
+        DEVICE_LOAD[0].final(), F.count("interface_id").alias("interfaces"), *[m.final() for m in DEVICE_LOAD[1:]])
 
 
 def kpi_alerts(stream: DataFrame, sites: DataFrame) -> DataFrame:
@@ -163,21 +172,27 @@ def start_transport_loss_alerts(stream: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
-def start_ran_ingest(stream: DataFrame, table: str, quarantine: str, checkpoint: str,
-                     trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Append valid radio rows to ``table`` (partitioned by date), invalid ones to ``quarantine``.
+def start_ran_ingest(stream: DataFrame, table: str, checkpoint: str,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Append radio rows to ``table``, partitioned by load status and date.
 
-    Two file-sink queries over the same source, each with its own commit
-    log under ``checkpoint``: a restart resumes both without loss or
-    duplicates.
+    One pass over the source judges every row; :func:`read_ingested` and
+    :func:`read_rejected` prune to their partitions.  The file sink's commit
+    log lets a restart resume without loss or duplicates.
     """
-    reason = reject_reason(stream, "ran_performance")
-    valid = stream.where(reason.isNull()).withColumn("event_date", F.to_date("timestamp"))
-    invalid = stream.withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
-    good = _trigger(valid.writeStream.outputMode("append").format("parquet").partitionBy("event_date")
-                    .option("path", table).option("checkpointLocation", f"{checkpoint}/valid"),
-                    trigger).start()
-    bad = _trigger(invalid.writeStream.outputMode("append").format("parquet")
-                   .option("path", quarantine).option("checkpointLocation", f"{checkpoint}/invalid"),
-                   trigger).start()
-    return good, bad
+    checked = with_reject_reason(stream, "ran_performance").withColumns({
+        "load_status": F.when(F.col("reject_reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")),
+        "event_date": F.to_date("timestamp")})
+    writer = (checked.writeStream.outputMode("append").format("parquet").partitionBy("load_status", "event_date")
+              .option("path", table).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+def read_ingested(spark: SparkSession, table: str) -> DataFrame:
+    """The valid rows stored by :func:`start_ran_ingest`."""
+    return spark.read.parquet(table).where("load_status = 'loaded'").drop("load_status", "reject_reason")
+
+
+def read_rejected(spark: SparkSession, table: str) -> DataFrame:
+    """The invalid rows set aside by :func:`start_ran_ingest`, with their reason."""
+    return spark.read.parquet(table).where("load_status = 'rejected'").drop("load_status")

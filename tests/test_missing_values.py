@@ -4,6 +4,7 @@ import datetime as dt
 
 from cellwatch.plans.domains import pgw_counter_daily_kpis, smf_counter_daily_kpis
 from cellwatch.plans.models import kpi_anomaly_model, score_limits
+from cellwatch.plans.quality import duplicate_ran_keys
 from cellwatch.plans.reports import daily_cell_downtime, qoe_score, throughput_by_technology
 from cellwatch.plans.semantic import query_metrics
 from cellwatch.schemas import schema_of
@@ -76,3 +77,11 @@ def test_raw_gateway_counters(spark):
     smf = spark.createDataFrame([("s", T0, 4, 3, 7, 0, 0)], "smf_id string, timestamp timestamp_ntz, sm_pdusessestabatt long, "
                                 "sm_pdusessestabsucc long, sm_activepdusessions long, n4_sessestabreq long, n4_sessestabsucc long")
     assert tuple(smf_counter_daily_kpis(smf).first())[2:] == (75.0, None, 7.0, 7)
+
+
+def test_resent_samples_that_differ_only_in_what_is_missing_are_versions(spark):
+    nan = float("nan")
+    ran = _ran(spark, [(T0, "a", "4G", 5, None, 1.0, None, 1.0), (T0, "a", "4G", None, 5, 1.0, None, 1.0),
+                       (T0, "b", "4G", None, 5, nan, 0.0, 1.0), (T0, "b", "4G", None, 5, nan, -0.0, 1.0),
+                       (T0, None, "4G", 1, 1, 1.0, None, 1.0), (T0, "c", "4G", 1, 1, 1.0, None, 1.0)])
+    assert {tuple(r) for r in duplicate_ran_keys(ran).collect()} == {("a", T0, 2, 2), ("b", T0, 2, 1)}

@@ -29,7 +29,7 @@ def test_profiles_separate_day_and_night_cells(spark):
     def prb(c, i):
         h = i % 24
         peak = 14 if c.startswith("day") else 2
-        return 20 + 60 * math.exp(-((h - peak) ** 2) / 8) + (hash((c, i)) % 5)
+        return 20 + 60 * math.exp(-((h - peak) ** 2) / 8) + (i * 7919 + len(c)) % 5
 
     ran = _series(spark, day + night, 7, prb)
     got = {r.cell_id: r.profile for r in cell_profile_clusters(ran, k=2).collect()}

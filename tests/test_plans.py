@@ -40,6 +40,21 @@ def test_window_bound_and_columns_reach_the_scan(spark):
     assert "dl_prb_utilization" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
+def test_forecast_reads_the_history_once(spark):
+    plan = _plan(jobs.cell_prb_forecast(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") == 1 and "Join" not in plan
+
+
+def test_newest_samples_are_filtered_before_the_shuffle(spark):
+    plan = _plan(jobs.latest_cell_status(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_repair_times_compute_incidents_once(spark):
+    plan = _plan(jobs.incident_repair_times(spark, data_dir("sf0.001")))
+    assert sum("FileScan parquet" in line and "cell_availability" in line for line in plan.split("\n")) == 1
+
+
 def _brute_runs(points, step):
     """Reference: walk each entity's samples in time order."""
     out = set()

@@ -1,21 +1,23 @@
 """Streaming jobs resume after a restart without losing or repeating rows."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
+from cellwatch.functions import clean_text, finite, hour_start
 from cellwatch.plans.assurance import availability_incidents
 from cellwatch.schemas import schema_of
 from cellwatch.streaming import incidents as I
 from cellwatch.streaming import live as L
-from cellwatch.streaming.common import run_to_end
+from cellwatch.streaming.common import compact_batches, run_to_end
 
 from tests.conftest import data_dir
 
 
 def _deliver(spark, src, folder, days):
     """Write the radio rows of the given days as new files in the landing folder."""
-    rows = src.where(F.dayofmonth("timestamp").isin(days))
+    rows = src.where(F.dayofmonth("timestamp").isin(list(days)))
     rows.coalesce(2).write.mode("append").parquet(folder)
 
 
@@ -26,16 +28,15 @@ def _sorted(rows):
 def test_ingest_restart_keeps_every_row_once(spark, scratch):
     src = spark.read.parquet(os.path.join(data_dir("odd"), "ran_performance.parquet"))
     landing = os.path.join(scratch, "landing")
-    table, quarantine, ckpt = (os.path.join(scratch, n) for n in ("table", "quarantine", "ckpt"))
+    table, ckpt = (os.path.join(scratch, n) for n in ("table", "ckpt"))
     for days in (list(range(1, 11)), list(range(11, 32))):
         _deliver(spark, src, landing, days)
         stream = spark.readStream.schema(schema_of("ran_performance")).option(
             "maxFilesPerTrigger", "1").parquet(landing)
-        good, bad = L.start_ran_ingest(stream, table, quarantine, ckpt)
-        run_to_end(good)
-        run_to_end(bad)
-    stored = spark.read.parquet(table).drop("event_date")
-    rejected = spark.read.parquet(quarantine)
+        run_to_end(L.start_ran_ingest(stream, table, ckpt))
+    stored = L.read_ingested(spark, table).drop("event_date")
+    rejected = L.read_rejected(spark, table)
+    assert rejected.where("reject_reason is null").isEmpty()
     assert stored.count() + rejected.count() == src.count()
     from cellwatch.sources.validate import valid_rows
     assert _sorted(stored.select(*src.columns).collect()) == _sorted(valid_rows(src, "ran_performance").collect())
@@ -46,13 +47,13 @@ def test_incident_tracker_restart_matches_batch(spark, scratch):
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
     # The second delivery includes late rows for days already seen.
     for days in (list(range(1, 16)), list(range(16, 32)) + [3, 9]):
-        rows = src.where(F.dayofmonth("timestamp").isin(days))
+        rows = src.where(F.dayofmonth("timestamp").isin(list(days)))
         if days[-1] == 9:
             rows = rows.where(F.dayofmonth("timestamp") > 15).unionByName(
                 src.where(F.dayofmonth("timestamp").isin(3, 9)).limit(50))
         rows.coalesce(2).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
-        run_to_end(I.start_incident_tracker(stream, out, ckpt))
+        run_to_end(I.start_incident_tracker(stream, out, ckpt, lateness="800 hours"))
     landed = spark.read.parquet(landing)
     expected = _sorted(availability_incidents(landed).collect())
     got = _sorted(I.read_incidents(spark, out).collect())
@@ -68,30 +69,101 @@ def test_cell_kpis_restart_matches_batch(spark, scratch):
         run_to_end(L.start_cell_kpis(stream, out, ckpt, lateness="800 hours"))
     got = {(r.window_start, r.technology): r.samples for r in L.read_cell_kpis(spark, out).collect()}
     distinct = src.distinct()
-    from cellwatch.functions import clean_text, hour_start
     want = {(r.h, r.t): r.n for r in distinct.groupBy(hour_start("timestamp").alias("h"),
                                                       clean_text("technology").alias("t"))
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == want
 
 
-def test_incident_state_settles_under_short_lateness(spark, scratch):
+def test_incidents_ignore_rows_behind_the_watermark(spark, scratch):
     src = spark.read.parquet(os.path.join(data_dir("odd"), "ran_performance.parquet"))
     src = src.where(F.col("timestamp") < F.lit("2025-09-29 00:00:00").cast("timestamp_ntz"))
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
-    for week in range(4):
-        rows = src.where(((F.dayofmonth("timestamp") - 1) / 7).cast("int") == week)
+
+    def deliver(rows):
         rows.coalesce(1).write.mode("append").parquet(landing)
         stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
         run_to_end(I.start_incident_tracker(stream, out, ckpt, lateness="6 hours"))
+
+    for week in range(4):
+        deliver(src.where(((F.dayofmonth("timestamp") - 1) / 7).cast("int") == week))
     expected = _sorted(availability_incidents(src).collect())
-    got = _sorted(I.read_incidents(spark, out).collect())
-    assert got == expected
-    assert spark.read.parquet(out).where("final").count() > 0
+    assert expected
+    assert _sorted(I.read_incidents(spark, out).collect()) == expected
+    # Made-up late rows: every cell fully down on the second day.
+    deliver(src.where(F.dayofmonth("timestamp") == 2).withColumn("cell_availability", F.lit(0.0)))
+    assert _sorted(I.read_incidents(spark, out).collect()) == expected
+
+
+def test_compacted_batches_read_the_same(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "ran_performance.parquet"))
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+
+    def deliver(days):
+        _deliver(spark, src, landing, days)
+        stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
+        run_to_end(L.start_cell_kpis(stream, out, ckpt, lateness="800 hours"))
+
+    deliver(range(1, 11))
+    deliver(range(5, 15))  # delivered twice in part, so windows have two versions
+    before = _sorted(L.read_cell_kpis(spark, out).collect())
+    compact_batches(spark, out, ["window_start", "technology"])
+    assert _sorted(L.read_cell_kpis(spark, out).collect()) == before
+    deliver(range(15, 32))
+    compact_batches(spark, out, ["window_start", "technology"])
+    after = L.read_cell_kpis(spark, out)
+    assert after.agg(F.sum("samples")).first()[0] == src.distinct().count()
+    # All but the newest batch were folded in: changing what they hold changes nothing.
+    newest = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+    spark.read.parquet(f"{out}/batch_id={newest}").limit(0).write.mode("overwrite").parquet(f"{out}/batch_id=0")
+    assert L.read_cell_kpis(spark, out).agg(F.sum("samples")).first()[0] == src.distinct().count()
+
+
+def test_closed_windows_are_written_once(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("sf0.001"), "ran_performance.parquet"))
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for days in (range(1, 11), range(11, 21), range(21, 32)):
+        _deliver(spark, src, landing, days)
+        stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
+        run_to_end(L.start_cell_kpis(stream, out, ckpt, closed_only=True))
+    rows = spark.read.parquet(out).select("window_start", "technology", "samples").collect()
+    got = {(r.window_start, r.technology): r.samples for r in rows}
+    assert len(got) == len(rows)
+    newest = src.agg(F.max("timestamp")).first()[0]
+    want = {(r.h, r.t): r.n for r in src.distinct().groupBy(
+        hour_start("timestamp").alias("h"), clean_text("technology").alias("t")).agg(F.count("*").alias("n")).collect()
+        if r.h + dt.timedelta(hours=1) <= newest - dt.timedelta(hours=2)}
+    assert got == want
+
+
+def test_transport_jobs_restart_without_loss(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("odd"), "transport_perf.parquet"))
+    landing, load, alerts = (os.path.join(scratch, n) for n in ("landing", "load", "alerts"))
+    for half in (0, 1):  # every device and most windows come in two deliveries
+        src.where(F.minute("timestamp").isin([0, 30] if half == 0 else [15, 45])).coalesce(2).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema_of("transport_perf")).parquet(landing)
+        run_to_end(L.start_device_load(stream, load, f"{load}-state", window="1 hour", lateness="800 hours"))
+        run_to_end(L.start_transport_loss_alerts(stream, alerts, f"{alerts}-state"))
+    want = src.distinct().groupBy("device_id", hour_start("timestamp").alias("window_start")).agg(
+        F.count("*").alias("polls"), F.countDistinct("interface_id").alias("interfaces"),
+        F.max(finite("bandwidth_utilization_in")).alias("max_util_in"))
+    assert _sorted(L.read_device_load(spark, load).select(want.columns).collect()) == _sorted(want.collect())
+    assert _sorted(spark.read.parquet(alerts).collect()) == _sorted(L.transport_loss_alerts(src).collect())
+
+
+def test_kpi_alerts_restart_without_loss(spark, scratch):
+    root = data_dir("odd")
+    src = spark.read.parquet(os.path.join(root, "ran_performance.parquet"))
+    sites = spark.read.parquet(os.path.join(root, "cell_site.parquet"))
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    for days in (range(1, 11), range(11, 32)):
+        _deliver(spark, src, landing, days)
+        stream = spark.readStream.schema(schema_of("ran_performance")).parquet(landing)
+        run_to_end(L.start_kpi_alerts(stream, sites, out, ckpt))
+    assert _sorted(spark.read.parquet(out).collect()) == _sorted(L.kpi_alerts(src, sites).collect())
 
 
 def test_sliding_region_kpis_match_batch(spark, scratch):
-    from cellwatch.functions import hour_start
     from cellwatch.operators.joins import with_sites
 
     root = data_dir("sf0.001")
