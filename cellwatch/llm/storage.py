@@ -2,21 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellwatch.session import new_run_dir
+from cellwatch.session import stored
 
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once as Parquet under the shared checkpoint folder and read back.
-
-    What comes after it never recomputes what came before, also when an
-    executor is lost, and every later reader prunes columns.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["KEY", "row_key", "stored", "text_of"]
 
 
 def text_of(text: Column) -> Column:
