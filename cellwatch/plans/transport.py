@@ -52,18 +52,19 @@ def link_capacity_forecast(transport: DataFrame, level: float = 80.0,
 
     The daily 95th percentile of inbound utilization (see
     :func:`link_utilization_p95`) is fitted with a straight line per
-    interface.  ``days_to_80`` counts days from the interface's last day
+    interface.  ``days_to_80`` (named for ``level``) counts days from the interface's last day
     until the line reaches the level: 0 when it already has, null when the
     line is not rising or fewer than two days are known.  The last observed
     daily percentile is given beside the projection.
     """
     daily = link_utilization_p95(transport).where(F.col("p95_util_in").isNotNull())
+    days_to = f"days_to_{level:g}"
     fc = linear_projection(daily, ["device_id", "interface_id"], "p95_util_in", horizon_days,
-                           {"days_to_80": level},
+                           {days_to: level},
                            [F.max("day").alias("last_day"),
                             F.max_by("p95_util_in", "day").alias("last_p95_util_in")])
     return fc.select("device_id", "interface_id", "days", "last_day", "last_p95_util_in",
-                     "slope_per_day", F.col("projected").alias("projected_p95_30d"), "days_to_80")
+                     "slope_per_day", F.col("projected").alias(f"projected_p95_{horizon_days}d"), days_to)
 
 
 def link_degradation_periods(transport: DataFrame, loss_above: float = 1.0,

@@ -45,6 +45,14 @@ def test_forecast_reads_the_history_once(spark):
     assert plan.count("FileScan parquet") == 1 and "Join" not in plan
 
 
+def test_link_forecast_names_its_level_and_horizon(spark):
+    from cellwatch.plans.transport import link_capacity_forecast
+    from cellwatch.sources.tables import Tables
+
+    transport = Tables(spark, data_dir("sf0.001")).transport
+    assert link_capacity_forecast(transport, 70, 14).columns[-2:] == ["projected_p95_14d", "days_to_70"]
+
+
 def test_newest_samples_are_filtered_before_the_shuffle(spark):
     plan = _plan(jobs.latest_cell_status(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
