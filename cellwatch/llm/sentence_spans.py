@@ -1,9 +1,10 @@
-"""Removal of passages that repeat earlier ones, found by runs of consecutive sentences."""
+"""Removal of passages that repeat earlier ones, found by runs of consecutive sentences and of words."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,82 +14,152 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm.storage import KEY, row_key, stored, text_of
 
-SPAN_SENTENCES = 3
+SPAN_SENTENCES = 2
 LEAST_WORDS = 10
+PASSAGE_WORDS = 51
+ANCHOR_GAP = 16
+# Steps that widen a window of one place to ANCHOR_GAP places.
+_STEPS = (1, 2, 4, 8)
 
 # A sentence ends at a full stop, question or exclamation mark before white space, or with its line.
-_SENTENCE = re.compile(r"[^\n]*?(?:[.!?]+(?=\s)|\n|$)\s*", re.DOTALL)
+_END = re.compile(r"[.!?]\s+|\n\s*")
+_WORD = re.compile(r"\S+")
 
 
 def sentences(text: str) -> list[str]:
     """The text cut into sentences, each with the white space behind it; joined, they are the text."""
-    return [found for found in _SENTENCE.findall(text) if found]
+    ends = [0, *(found.end() for found in _END.finditer(text)), len(text)]
+    return [text[a:b] for a, b in pairwise(ends) if a < b]
 
 
-def _spans(rows: DataFrame, length: int, least_words: int) -> DataFrame:
-    """Two hash halves for every run of ``length`` sentences, compared without case and spacing."""
+def _anchors(words: list[str]) -> list[int]:
+    """Places chosen by the words around them, one at least in any ANCHOR_GAP neighbouring ones.
+
+    Each is where the hash of two neighbouring words is the lowest of a window,
+    so texts that share a passage choose the same places in it.
+    """
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
+    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+    lowest = pairs
+    for step in _STEPS:
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+    # A place is chosen if it equals the highest of the lowest hashes of the windows around it.
+    highest = np.zeros(len(lowest) + 2 * (ANCHOR_GAP - 1), np.uint64)
+    highest[ANCHOR_GAP - 1:1 - ANCHOR_GAP] = lowest
+    for step in _STEPS:
+        highest = np.maximum(highest[:-step], highest[step:])
+    return np.flatnonzero(pairs == highest).tolist()
+
+
+def _shortest(ends: list[int], length: int, least_words: int) -> list[tuple[int, int]]:
+    """The shortest long enough run of sentences from each sentence on, and up to each."""
+    found, a = [], -1
+    for b in range(length, len(ends)):
+        known = a
+        while a + 1 + length <= b and ends[b] - ends[a + 1] >= least_words:
+            a += 1
+            found.append((a, b))
+        if a == known and a >= 0:
+            found.append((a, b))
+    return found
+
+
+def runs(text: str, length: int, least_words: int, passage_words: int) -> Iterator[tuple[int, int, str]]:
+    """(first word, word behind the last, words) of every run that is compared, without case and spacing."""
+    lines = [words for words in map(str.split, map(str.lower, sentences(text))) if words]
+    ends = [0, *accumulate(map(len, lines))]
+    if lines and (len(lines) < length or ends[-1] < least_words):
+        yield 0, ends[-1], "\n".join(map(" ".join, lines))
+    else:
+        joined = [" ".join(words) for words in lines]
+        for a, b in _shortest(ends, length, least_words):
+            yield ends[a], ends[b], "\n".join(joined[a:b])
+    if ends[-1] >= passage_words:
+        words = list(chain.from_iterable(lines))
+        # Wherever a shared passage starts, a run from the first anchor in it ends in it.
+        size = passage_words - ANCHOR_GAP + 1
+        for k in _anchors(words):
+            if k + size <= len(words):
+                yield k, k + size, " ".join(words[k:k + size])
+
+
+def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -> DataFrame:
+    """Place and two hash halves of every run."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, len(batch), 1024):
                 some = batch.slice(part, 1024)
-                owners, places, digests = [], [], []
+                owners, starts, ends, digests = [], [], [], []
                 for i, body in enumerate(some.column("body").to_pylist()):
-                    words = [" ".join(s.lower().split()) for s in sentences(body)]
-                    at = [k for k, s in enumerate(words) if s]
-                    words = [words[k] for k in at]
-                    for k in range(len(words) - length + 1):
-                        run = "\n".join(words[k:k + length])
-                        if run.count(" ") + length >= least_words:
-                            owners.append(i)
-                            places.append(at[k])
-                            digests.append(xxhash.xxh3_128_digest(run.encode()))
+                    for start, end, run in runs(body, length, least_words, passage_words):
+                        owners.append(i)
+                        starts.append(start)
+                        ends.append(end)
+                        digests.append(xxhash.xxh3_128_digest(run.encode()))
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 owner = pa.array(owners, pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [some.column("id").take(owner), *(some.column(k).take(owner) for k in KEY),
-                     pa.array(places, pa.int32()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
-                    names=["id", *KEY, "at", "hash", "more"])
+                     pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(halves[:, 0]),
+                     pa.array(halves[:, 1])], names=["id", *KEY, "at", "to", "hash", "more"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(hashed, f"id {kind}, key_a long, key_b long, at int, hash long, more long")
+    return rows.mapInArrow(hashed, f"id {kind}, key_a long, key_b long, at int, to int, hash long, more long")
 
 
 def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                               length: int = SPAN_SENTENCES, least_words: int = LEAST_WORDS) -> DataFrame:
+                               length: int = SPAN_SENTENCES, least_words: int = LEAST_WORDS,
+                               passage_words: int = PASSAGE_WORDS) -> DataFrame:
     """Per row: key, ``text`` without repeated passages, ``n_sentences`` and ``n_removed``.
 
-    Every run of ``length`` consecutive sentences with ``least_words`` words or
-    more is hashed.  Of runs with the same words, that in the smallest key, and
-    first in its text, stays; the sentences of all others go.  A null text
-    stays null; of repeated rows with one key and text, all are treated alike.
+    The shortest runs of ``length`` consecutive sentences or more that have
+    ``least_words`` words are hashed, and a text with less as a whole.  Of
+    runs with the same words, that in the smallest key, and first in its text,
+    stays; the words of all others go.
+
+    Passages that begin and end inside sentences are found by runs of words
+    from places that the words themselves choose.  So no passage of
+    ``passage_words`` words or more stays that an earlier text holds; under
+    ``ANCHOR_GAP`` words may stay at either end of it.  ``n_removed`` counts the
+    sentences that lost words.  A null text stays null; of repeated rows with
+    one key and text, all are treated alike.
 
     The first pass shuffles hashes only, and leaves those that occur more than
     once; the second finds where these stand.  Firsts are aggregated and joined
     back, so a passage that most documents share is split over many tasks.
     """
     rows = docs.select(docs[key].alias("id"), *row_key(docs[key], docs[text]), docs[text].alias("body"))
-    spans = _spans(rows.withColumn("body", text_of(F.col("body"))), length, least_words)
+    spans = _spans(rows.withColumn("body", text_of(F.col("body"))), length, least_words, passage_words)
     repeated = spans.select("hash").groupBy("hash").count().where("count > 1").select("hash")
     found = stored(spans.join(repeated, "hash"), "repeated-spans")
-    place = F.struct("id", *KEY, "at")
+    place = F.struct("id", *KEY, "at", "to")
     firsts = found.groupBy("hash", "more").agg(F.min(place).alias("first"))
-    later = (found.join(firsts, ["hash", "more"]).where(place != F.col("first"))
-             .groupBy(*KEY).agg(F.collect_set("at").alias("later")))
+    # In the text that holds the first, a run that overlaps it is part of what stays.
+    overlaps = (F.col("key_a") == F.col("first.key_a")) & (F.col("key_b") == F.col("first.key_b")) & (
+        F.col("at") < F.col("first.to"))
+    later = (found.join(firsts, ["hash", "more"]).where(~overlaps)
+             .groupBy(*KEY).agg(F.collect_set(F.struct("at", "to")).alias("later")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, len(batch), 1024):
                 some = batch.slice(part, 1024)
                 texts, counts, removed = [], [], []
-                for body, starts in zip(some.column("body").to_pylist(), some.column("later").to_pylist()):
-                    parts = sentences(body or "")
-                    filled = [k for k, s in enumerate(parts) if s.strip()]
-                    marked = set(starts or ())
-                    gone = {k for i, at in enumerate(filled) if at in marked for k in filled[i:i + length]}
-                    texts.append(body if body is None else "".join(s for k, s in enumerate(parts) if k not in gone))
-                    counts.append(len(filled))
-                    removed.append(len(gone))
+                for body, later in zip(some.column("body").to_pylist(), some.column("later").to_pylist()):
+                    parts = [s for s in sentences(body or "") if not s.isspace()]
+                    counts.append(len(parts))
+                    if not later:
+                        texts.append(body)
+                        removed.append(0)
+                        continue
+                    sizes = [len(s.split()) for s in parts]
+                    gone = np.zeros(sum(sizes), bool)
+                    for run in later:
+                        gone[run["at"]:run["to"]] = True
+                    places = [m.start() for m in _WORD.finditer(body)] + [len(body)]
+                    texts.append(body[:places[0]] + "".join(body[places[k]:places[k + 1]] for k in np.flatnonzero(~gone)))
+                    removed.append(int(np.logical_or.reduceat(gone, [0, *accumulate(sizes[:-1])]).sum()))
                 yield pa.RecordBatch.from_arrays(
                     [some.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
                      pa.array(removed, pa.int64())], names=["id", "text", "n_sentences", "n_removed"])

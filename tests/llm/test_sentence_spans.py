@@ -1,20 +1,35 @@
 import random
+import re
 from collections import defaultdict
 
-from cellwatch.llm.sentence_spans import sentences, without_repeated_sentences
+import pytest
 
+from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, runs, sentences,
+                                          without_repeated_sentences)
 
-def brute_force(rows, length=3, least_words=10):
+
+def brute_force(rows):
     seen, gone = {}, defaultdict(set)
     for key, text in sorted(rows, key=lambda r: r[0]):
-        filled = [k for k, s in enumerate(sentences(text or "")) if s.strip()]
-        words = {k: s.lower().split() for k, s in enumerate(sentences(text or ""))}
-        for i in range(len(filled) - length + 1):
-            run = tuple(tuple(words[k]) for k in filled[i:i + length])
-            if sum(map(len, run)) >= least_words and seen.setdefault(run, (key, i)) != (key, i):
-                gone[key].update(filled[i:i + length])
-    return {key: (text if text is None else "".join(s for k, s in enumerate(sentences(text)) if k not in gone[key]),
-                  len(gone[key])) for key, text in rows}
+        for start, end, run in runs(text or "", SPAN_SENTENCES, LEAST_WORDS, PASSAGE_WORDS):
+            first, _, stop = seen.setdefault(run, (key, start, end))
+            if first != key or start >= stop:
+                gone[key].update(range(start, end))
+    found = {}
+    for key, text in rows:
+        words = re.findall(r"\S+\s*", text or "")
+        owner = [k for k, s in enumerate(sentences(text or "")) for _ in s.split()]
+        found[key] = (text if text is None else "".join(w for k, w in enumerate(words) if k not in gone[key]),
+                      len({owner[k] for k in gone[key]}))
+    return found
+
+
+def test_runs_of_sentences_and_short_texts():
+    five, six = "The first has five words.", "And the second one has six."
+    assert [r[:2] for r in runs(f"{five} {six}\nNo. {five}", 2, 10, 51)] == [(0, 11), (0, 12), (5, 17)]
+    assert [r[:2] for r in runs(f"{five} {six} {six}", 3, 10, 51)] == [(0, 17)]
+    assert list(runs("Yes.  No.\nYES.", 2, 10, 51)) == [(0, 3, "yes.\nno.\nyes.")]
+    assert list(runs(" \n", 2, 10, 51)) == []
 
 
 def test_sentences_join_to_the_text():
@@ -42,3 +57,33 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, passage, 1), (7, passage, 2), (7, passage, 3)], "doc_id long, text string, at int")
     assert sorted((r.doc_id or 0, r.n_removed) for r in without_repeated_sentences(docs).collect()) == [(0, 0), (7, 3), (7, 3)]
     assert without_repeated_sentences(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("stops", [(), (30,), (20, 40)])
+def test_passages_cut_inside_sentences_go(spark, stops):
+    rng = random.Random(len(stops))
+
+    def words(n):
+        return [f"w{rng.randrange(10 ** 6)}" for _ in range(n)]
+
+    rows = []
+    for i in range(0, 80, 2):
+        shared = words(PASSAGE_WORDS)
+        for k in stops:
+            shared[k] += "."
+        rows += [(i + k, " ".join(words(rng.randint(1, 60)) + shared + words(rng.randint(1, 60)))) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text.split() for r in without_repeated_sentences(docs).collect()}
+    for i in range(0, 80, 2):
+        assert got[i] == rows[i][1].split()
+        assert len(set(got[i]) & set(got[i + 1])) <= 2 * (ANCHOR_GAP - 1)
+        assert set(rows[i + 1][1].split()) - set(got[i]) <= set(got[i + 1])
+
+
+def test_copies_of_short_texts_go(spark):
+    texts = ["Yes.", "One sentence that has more than ten words in all of it.", "Two of them. The other one is here, with more words.",
+             "same " * 200]
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts * 2)], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in without_repeated_sentences(docs).collect()}
+    assert [got[i] for i in range(3)] == texts[:3] and [got[i] for i in range(4, 8)] == [""] * 4
+    assert got[3].split() == ["same"] * (PASSAGE_WORDS - ANCHOR_GAP + 1)
