@@ -35,6 +35,24 @@ TEMPLATES = [
     ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of "
                          "the GNU General Public License as published by the Free Software Foundation, either "
                          "version 3 of the License, or (at your option) any later version."),
+    *((name, f"This {kind} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+             f"{title} as published by the Free Software Foundation; {version}.")
+      for name, kind, title, version in [
+          ("GPL-2.0", "program", "General Public License", "version 2 of the License"),
+          ("GPL-2.0-or-later", "program", "General Public License",
+           "either version 2 of the License, or (at your option) any later version"),
+          ("LGPL-2.0-or-later", "library", "Library General Public License",
+           "either version 2 of the License, or (at your option) any later version"),
+          ("LGPL-2.1-or-later", "library", "Lesser General Public License",
+           "either version 2.1 of the License, or (at your option) any later version"),
+          ("LGPL-2.1-or-later", "program", "Lesser General Public License",
+           "either version 2.1 of the License, or (at your option) any later version"),
+          ("LGPL-3.0-or-later", "library", "Lesser General Public License",
+           "either version 3 of the License, or (at your option) any later version"),
+          ("LGPL-3.0-or-later", "program", "Lesser General Public License",
+           "either version 3 of the License, or (at your option) any later version"),
+          ("AGPL-3.0-or-later", "program", "Affero General Public License",
+           "either version 3 of the License, or (at your option) any later version")]),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
                 "the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -79,6 +97,20 @@ class LicenseIndex:
         return (name, dice) if dice >= self.least else None
 
 
+def exact_name(name: str, text: str) -> str:
+    """The licence's name, where the BSD licences are told apart by the clauses in ``text``, from the match on.
+
+    They open with the same sentence.  Where no clause follows, the name stays.
+    """
+    if name != "BSD-3-Clause":
+        return name
+    opening = "redistribution and use in source and binary forms"
+    clauses = " ".join(_WORD.findall(text[:4000].lower())).split(opening)[1:2]
+    if not clauses or "endorse or promote products" in clauses[0]:
+        return name
+    return "BSD-2-Clause" if "retain the above copyright notice" in clauses[0] else name
+
+
 def passages(text: str) -> Iterator[tuple[int, int, str]]:
     """(first line, last line, text) of every line with a word and every paragraph of several lines."""
     opened, lines = 0, text.split("\n")
@@ -106,11 +138,13 @@ def license_matches(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             owners, found = [], []
             for i, body in enumerate(batch.column("body")):
-                for first, last, passage in passages(body.as_py()):
+                content = body.as_py()
+                for first, last, passage in passages(content):
                     match = index.best(passage)
                     if match:
+                        name, dice = match
                         owners.append(i)
-                        found.append((*match, first, last, passage))
+                        found.append((exact_name(name, "\n".join(content.split("\n")[first:])), dice, first, last, passage))
             columns = list(zip(*found)) or [[]] * 5
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(

@@ -22,3 +22,18 @@ def test_matches(spark):
     lines = wrapped.split("\n")
     assert got == [(1, "MIT", 1, 1), (2, "MIT", 2, len(lines) - 3), (6, "CC-BY-NC-4.0", 0, 0), (6, "CC-BY-NC-4.0", 0, 0)]
     assert license_matches(docs.limit(0)).count() == 0
+
+
+def test_sibling_licences_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+           "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+           "the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n")
+    more = "3. The names of its contributors may not be used to endorse or promote products derived from this software.\n"
+    texts = {"GPL-2.0-or-later": gnu.format("General Public License", 2), "GPL-3.0-or-later": gnu.format("General Public License", 3),
+             "LGPL-2.1-or-later": gnu.format("Lesser General Public License", 2.1),
+             "LGPL-3.0-or-later": gnu.format("Lesser General Public License", 3),
+             "AGPL-3.0-or-later": gnu.format("Affero General Public License", 3),
+             "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + more}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert {(r.doc_id, r.license) for r in license_matches(docs).collect()} == {(name, name) for name in texts}
