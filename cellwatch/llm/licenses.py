@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -80,6 +81,8 @@ class LicenseIndex:
         self.templates = sorted(((bigrams(text), name) for name, text in templates), key=lambda t: (len(t[0]), t[1]))
         self.sizes = [len(pairs) for pairs, _ in self.templates]
         self.pairs = set().union(*(pairs for pairs, _ in self.templates))
+        self.lengths = sorted({(len(_WORD.findall(text)), name, frozenset(bigrams(text))) for name, text in templates},
+                              key=lambda t: (t[0], t[1]))
 
     def best(self, text: str) -> tuple[str, float] | None:
         """The template with the highest Dice coefficient, if that reaches the least one.
@@ -97,6 +100,37 @@ class LicenseIndex:
         return (name, dice) if dice >= self.least else None
 
 
+    def runs(self, text: str) -> list[tuple[str, float, int, int]]:
+        """(name, Dice coefficient, start, end) of runs of words as long as a template that match it.
+
+        Runs start where one of the template's bigrams occurs.  Of runs that
+        overlap, the one with the highest coefficient stays, then the longest.
+        """
+        words = list(map(str.lower, _WORD.findall(text)))
+        hits = [(i, pair) for i, pair in enumerate(zip(words, words[1:])) if pair in self.pairs]
+        found = []
+        for length, name, pairs in self.lengths if hits else []:
+            at = [i for i, pair in hits if pair in pairs]
+            # The least coefficient needs so many of the template's bigrams in one run.
+            needed = max(1, ceil(len(pairs) * self.least / (2 - self.least) - 1e-9))
+            for k in range(len(at) - needed + 1):
+                if at[k + needed - 1] - at[k] < length - 1:
+                    own = set(zip(words[at[k]:at[k] + length], words[at[k] + 1:at[k] + length]))
+                    dice = 2 * len(own & pairs) / (len(own) + len(pairs))
+                    if dice >= self.least:
+                        found.append((dice, length, at[k], name))
+        if not found:
+            return []
+        places = [m.span() for m in _WORD.finditer(text)]
+        taken, best = bytearray(len(words)), []
+        for dice, length, start, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2])):
+            end = min(start + length, len(words))
+            if not any(taken[start:end]):
+                taken[start:end] = b"\1" * (end - start)
+                best.append((name, dice, places[start][0], places[end - 1][1]))
+        return sorted(best, key=lambda b: b[2])
+
+
 def exact_name(name: str, text: str) -> str:
     """The licence's name, where the BSD licences are told apart by the clauses in ``text``, from the match on.
 
@@ -112,10 +146,13 @@ def exact_name(name: str, text: str) -> str:
 
 
 def passages(text: str) -> Iterator[tuple[int, int, str]]:
-    """(first line, last line, text) of every line with a word and every paragraph of several lines."""
+    """(first line, last line, text) of every line with a word and every paragraph of several lines.
+
+    Lines without a word, such as those of comment marks only, part paragraphs.
+    """
     opened, lines = 0, text.split("\n")
     for i, line in enumerate([*lines, ""]):
-        if line.strip():
+        if _WORD.search(line):
             yield i, i, line
             continue
         if i - opened > 1:
@@ -128,7 +165,8 @@ def license_matches(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """One row per passage that matches a licence template: key, license, dice, first_line, last_line, passage.
 
     Each line, and each paragraph that runs over several lines, is compared
-    whole.  Texts without a match, null and empty ones among them, give no
+    whole; notices with other words around them are found by runs of words as
+    long as each template.  Texts without a match, null and empty ones among them, give no
     row; repeated rows give their matches each.
     """
     rows = docs.select(docs[key].alias("key"), text_of(docs[text]).alias("body"))
@@ -139,12 +177,18 @@ def license_matches(docs: DataFrame, key: str = "doc_id", text: str = "text",
             owners, found = [], []
             for i, body in enumerate(batch.column("body")):
                 content = body.as_py()
-                for first, last, passage in passages(content):
-                    match = index.best(passage)
-                    if match:
-                        name, dice = match
-                        owners.append(i)
-                        found.append((exact_name(name, "\n".join(content.split("\n")[first:])), dice, first, last, passage))
+                lines = content.split("\n")
+                matches = [(*match, first, last, passage) for first, last, passage in passages(content)
+                           if (match := index.best(passage))]
+                whole = {line for _, _, first, last, _ in matches for line in range(first, last + 1)}
+                for name, dice, start, end in index.runs(content):
+                    first = content.count("\n", 0, start)
+                    last = first + content.count("\n", start, end)
+                    if not whole.issuperset(range(first, last + 1)):
+                        matches.append((name, dice, first, last, content[start:end]))
+                for name, dice, first, last, passage in matches:
+                    owners.append(i)
+                    found.append((exact_name(name, "\n".join(lines[first:first + 100])), dice, first, last, passage))
             columns = list(zip(*found)) or [[]] * 5
             kinds = (pa.string(), pa.float64(), pa.int64(), pa.int64(), pa.string())
             yield pa.RecordBatch.from_arrays(

@@ -37,3 +37,16 @@ def test_sibling_licences_are_told_apart(spark):
              "BSD-2-Clause": bsd, "BSD-3-Clause": bsd + more}
     docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
     assert {(r.doc_id, r.license) for r in license_matches(docs).collect()} == {(name, name) for name in texts}
+
+
+def test_notices_among_other_words(spark):
+    body = next(text for name, text in TEMPLATES if name == "MIT" and len(text) > 200)
+    comment = "/*\n * Copyright (c) 2019 A. Author\n *\n * " + body.replace(", ", ",\n * ") + "\n *\n * More text.\n */\nint x;"
+    # Made-up notices.
+    docs = spark.createDataFrame([
+        (1, "Copyright (c) 2019 Jane Doe, İİ. Licensed under the MIT License."), (2, comment),
+        (3, "Some words first, then this: " + body + " And many other words follow in the same line, " * 9),
+        (4, "The code is licensed under the MIT License. The text is licensed under CC BY 4.0. Both are free.")],
+        "doc_id long, text string")
+    got = sorted((r.doc_id, r.license, r.first_line) for r in license_matches(docs).collect())
+    assert got == [(1, "MIT", 0), (2, "MIT", 3), (3, "MIT", 0), (4, "CC-BY-4.0", 0), (4, "MIT", 0)]
