@@ -50,3 +50,8 @@ def test_notices_among_other_words(spark):
         "doc_id long, text string")
     got = sorted((r.doc_id, r.license, r.first_line) for r in license_matches(docs).collect())
     assert got == [(1, "MIT", 0), (2, "MIT", 3), (3, "MIT", 0), (4, "CC-BY-4.0", 0), (4, "MIT", 0)]
+
+
+def test_reserved_rights_are_found(spark):
+    docs = spark.createDataFrame([(1, "A text.\nAll rights reserved.\n"), (2, "All rights are equal.")], "doc_id long, text string")
+    assert [tuple(r)[:2] for r in license_matches(docs).collect()] == [(1, "LicenseRef-All-Rights-Reserved")]
