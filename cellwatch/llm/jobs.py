@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwatch.llm import (curve_packing, exact_copies, graded_quality, licenses, piece_tokens, quality_rules,
-                           repeated_text, sentence_spans, simhash)
+from cellwatch.llm import (curve_packing, decontamination, exact_copies, graded_quality, licenses, piece_tokens,
+                           quality_rules, repeated_text, sentence_spans, simhash, target_resampling, whitening)
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,3 +66,18 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
     model = graded_quality.fit_grades(docs, graded_quality.grades_of(labels))
     return graded_quality.graded(docs, model)
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in benchmark texts, and in which."""
+    return decontamination.contamination_report(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def target_resampling_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark texts, and its rank if it is drawn."""
+    return target_resampling.resampling_report(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight directions that vary most, scaled to unit variance."""
+    return whitening.whitening_report(spark.read.parquet(f"{folder}/embeddings.parquet"))
