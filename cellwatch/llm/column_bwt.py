@@ -25,10 +25,11 @@ def _columns(strings: list[bytes], places: list[int]) -> tuple[np.ndarray, np.nd
     return table, first, ends
 
 
-def repeated_starts(strings: list[bytes], places: list[int], width: int) -> list[np.ndarray]:
+def repeated_starts(strings: list[bytes], places: list[int], width: int, keep_first: bool = False) -> list[np.ndarray]:
     """For each string the offsets where ``width`` bytes start that another string has in the same columns.
 
-    ``places`` are the offsets at which the strings are lined up.
+    ``places`` are the offsets at which the strings are lined up.  With
+    ``keep_first`` only those that an earlier string has.
     """
     if not strings:
         return []
@@ -60,7 +61,11 @@ def repeated_starts(strings: list[bytes], places: list[int], width: int) -> list
         order, shared = order[ranks], longest
         repeated = shared >= width
         if repeated.any():
+            opens = np.flatnonzero(~repeated)  # where the suffixes begin to differ within the width
             repeated[:-1] |= repeated[1:].copy()
+            if keep_first:
+                earliest = np.minimum.reduceat(order, opens)
+                repeated &= order != np.repeat(earliest, np.diff(np.append(opens, len(order))))
             owners = order[repeated]
             owners = owners[(first[owners] <= column) & (ends[owners] >= column + width)]
             found.append(np.stack([owners, column - first[owners]]))

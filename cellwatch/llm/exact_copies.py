@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.storage import stored, text_of
+from cellwatch.llm.storage import KEY, kept_rows, row_key, stored, text_of
 
 PREFIX_CHARS = 64
 
@@ -19,6 +19,36 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(text_of(text), r"[\x20\x09-\x0D]+", "")
 
 
+def _grouped(docs: DataFrame, key: str, text: str, hash_all: bool) -> DataFrame:
+    """Per row: ``key``, KEY, ``best`` (the same of the row that stays), ``group_size`` and ``text_sha256``."""
+    original = text_of(docs[text])
+    body = normalised(docs[text])
+    rows = docs.select(docs[key].alias("key"), *row_key(docs[key], docs[text]), F.length(original).alias("n_chars"),
+                       body.alias("body"))
+    rows = rows.withColumns({"size": F.length("body"), "prefix": F.xxhash64(F.left("body", F.lit(PREFIX_CHARS)))})
+    digest = F.sha2(F.col("body").cast("binary"), 256)
+    if hash_all:
+        # Every hash is asked for, so one pass takes them and no text travels.
+        rows = stored(rows.withColumn("text_sha256", digest).drop("body"), "text-hashes")
+        outline = rows
+    else:
+        outline = stored(rows.select("size", "prefix"), "text-outlines")
+    shared_sizes = outline.groupBy("size").count().where("count > 1").select("size")
+    # Written, so that Spark knows its size and broadcasts it if it is small.
+    shared = stored(outline.groupBy("size", "prefix").count().join(shared_sizes, "size", "left_semi")
+                    .where("count > 1").select("size", "prefix", F.lit(True).alias("shared")), "shared-outlines")
+    hashed = rows.join(shared, ["size", "prefix"], "left").withColumn("shared", F.col("shared").isNotNull())
+    if not hash_all:
+        hashed = stored(hashed.withColumn("text_sha256", F.when(F.col("shared"), digest)).drop("body"), "text-hashes")
+    own = F.struct("key", *KEY)
+    groups = hashed.where("shared").groupBy("text_sha256").agg(
+        F.min(F.struct((-F.col("n_chars")).alias("order"), own.alias("row"))).alias("first"), F.count("*").alias("group_size"))
+    columns = ["key", *KEY, "best", "group_size", "text_sha256"]
+    copies = hashed.where("shared").join(groups, "text_sha256").withColumn("best", F.col("first.row"))
+    alone = hashed.where("not shared").withColumns({"best": own, "group_size": F.lit(1).cast("long")})
+    return copies.select(columns).unionByName(alone.select(columns))
+
+
 def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", hash_all: bool = False) -> DataFrame:
     """One row per document with the row that stands for its group of equal texts.
 
@@ -27,42 +57,26 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", hash_
     ``keep_key``, ``group_size``, ``kept`` and ``text_sha256``.  The hash is
     null for texts that length and prefix already told apart, unless
     ``hash_all`` asks for it.  Null and empty texts form one group.  Repeated
-    rows of one key and text count each, and are kept or dropped together.
+    rows count each, and ``kept`` is the same for all of them.
 
     A first pass over the texts leaves a narrow table of lengths and prefix
-    hashes; the second pass joins against the groups that are still shared, so
-    only their texts are hashed.  Groups are counted with partial aggregation
-    and joined back one row per group, so a group holding most rows is split.
+    hashes; the second hashes only the texts whose length and prefix others
+    share.  Groups are counted with partial aggregation and joined back one row
+    per group, so a group holding most rows is split.
     """
-    body = normalised(docs[text])
-    rows = docs.select(docs[key].alias("key"), F.length(text_of(docs[text])).alias("n_chars"), body.alias("body"))
-    rows = rows.withColumns({"size": F.length("body"), "prefix": F.xxhash64(F.left("body", F.lit(PREFIX_CHARS)))})
-    outline = stored(rows.select("size", "prefix"), "text-outlines")
-    shared_sizes = outline.groupBy("size").count().where("count > 1").select("size")
-    shared = (outline.groupBy("size", "prefix").count().join(shared_sizes, "size", "left_semi")
-              .where("count > 1").select("size", "prefix", F.lit(True).alias("shared")))
-    digest = F.sha2(F.col("body").cast("binary"), 256)
-    hashed = stored(rows.join(shared, ["size", "prefix"], "left").select(
-        "key", "n_chars", F.col("shared").isNotNull().alias("shared"),
-        (digest if hash_all else F.when(F.col("shared"), digest)).alias("text_sha256")), "text-hashes")
-    groups = hashed.where("shared").groupBy("text_sha256").agg(
-        F.min(F.struct((-F.col("n_chars")).alias("order"), F.col("key"))).alias("best"), F.count("*").alias("group_size"))
-    copies = hashed.where("shared").join(groups, "text_sha256").select(
-        "key", F.col("best.key").alias("keep_key"), "group_size", "text_sha256")
-    alone = hashed.where("not shared").select("key", F.col("key").alias("keep_key"),
-                                              F.lit(1).cast("long").alias("group_size"), "text_sha256")
-    result = copies.unionByName(alone)
-    return result.select(F.col("key").alias(key), "keep_key", "group_size",
-                         F.col("key").eqNullSafe(F.col("keep_key")).alias("kept"), "text_sha256")
+    return _grouped(docs, key, text, hash_all).select(
+        F.col("key").alias(key), F.col("best.key").alias("keep_key"), "group_size",
+        F.col("key").eqNullSafe(F.col("best.key")).alias("kept"), "text_sha256")
 
 
 def without_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text no other row stands for, columns unchanged.
+    """One row of ``docs`` for each text, columns unchanged.
 
-    Expects unique keys; rows with a null key always stay.
+    Of rows that repeat one key and text, one stays.  Different texts may share
+    a key, or have none; each is judged by itself.
     """
-    dropped = exact_copies(docs, key, text).where("not kept").select(F.col(key).alias("dropped_key"))
-    return docs.join(dropped, docs[key] == dropped["dropped_key"], "left_anti")
+    stays = (F.col("key_a") == F.col("best.key_a")) & (F.col("key_b") == F.col("best.key_b"))
+    return kept_rows(docs, key, text, _grouped(docs, key, text, False).withColumn("stays", stays))
 
 
 def exact_copy_report(docs: DataFrame) -> DataFrame:

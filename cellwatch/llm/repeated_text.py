@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,12 @@ from cellwatch.llm.column_bwt import repeated_starts
 from cellwatch.llm.storage import KEY, row_key, stored
 
 WIDTH = 400
+PASSAGE_WORDS = 51
+PASSAGE_WIDTH = 200  # bytes; so many words have more unless they are very short
 HEAVY_ANCHOR = 20_000
 STRINGS_AT_ONCE = 20_000
 RUN = ["anchor", "digest"]
+PLACE = [*KEY, "start"]
 REMOVED = "n_bytes long, kept binary, spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -71,11 +74,13 @@ def _strings(rows: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 owners = np.repeat(np.arange(len(some)), lengths)
                 bodies = [memoryview(body.as_buffer()) for body in some.column("body")]
                 strings = [bytes(bodies[i][a:b]) for i, a, b in zip(owners.tolist(), starts.tolist(), ends.tolist())]
-                yield pa.RecordBatch.from_arrays([runs.field("anchor"), runs.field("digest"), runs.field("lead"),
-                                                  pa.array(strings, pa.binary())], names=[*RUN, "lead", "string"])
+                yield pa.RecordBatch.from_arrays(
+                    [runs.field("anchor"), *(some.column(k).take(pa.array(owners)) for k in KEY), runs.field("start"),
+                     runs.field("digest"), runs.field("lead"), pa.array(strings, pa.binary())],
+                    names=["anchor", *PLACE, "digest", "lead", "string"])
 
-    return rows.join(lists, KEY).select("row", "body", "runs").mapInArrow(
-        taken, "anchor long, digest long, lead int, string binary")
+    return rows.join(lists, KEY).select("row", *KEY, "body", "runs").mapInArrow(
+        taken, "anchor long, key_a long, key_b long, start long, digest long, lead int, string binary")
 
 
 def _ranges(anchor: np.ndarray, digest: np.ndarray, starts: list[np.ndarray]) -> pa.RecordBatch:
@@ -89,8 +94,11 @@ def _ranges(anchor: np.ndarray, digest: np.ndarray, starts: list[np.ndarray]) ->
                                        pa.array(start[low]), pa.array(start[high])], names=[*RUN, "low", "high"])
 
 
-def _compared(strings: DataFrame, width: int) -> DataFrame:
-    """Stretches of windows that another string with the same anchor also holds, by column-wise transform."""
+def _compared(strings: DataFrame, width: int, keep_first: bool) -> DataFrame:
+    """Stretches of windows that another string with the same anchor also holds, by column-wise transform.
+
+    With ``keep_first`` those that a string from an earlier place holds.
+    """
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[int, int, int, bytes]] = []
@@ -98,10 +106,10 @@ def _compared(strings: DataFrame, width: int) -> DataFrame:
         def ranges(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
             anchor, digest, lead, string = zip(*rows)
             return _ranges(np.array(anchor, np.int64), np.array(digest, np.int64),
-                           repeated_starts(list(string), list(lead), width))
+                           repeated_starts(list(string), list(lead), width, keep_first))
 
         for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in zip(*(batch.column(name).to_pylist() for name in (*RUN, "lead", "string"))):
                 if len(held) >= STRINGS_AT_ONCE and held[-1][0] != row[0]:
                     yield ranges(held)
                     held = []
@@ -110,11 +118,11 @@ def _compared(strings: DataFrame, width: int) -> DataFrame:
         if held:
             yield ranges(held)
 
-    return strings.repartition("anchor").sortWithinPartitions(*RUN).mapInArrow(
+    return strings.repartition("anchor").sortWithinPartitions("anchor", *PLACE, "digest").mapInArrow(
         transformed, "anchor long, digest long, low long, high long")
 
 
-def _counted(strings: DataFrame, width: int) -> DataFrame:
+def _counted(strings: DataFrame, width: int, keep_first: bool) -> DataFrame:
     """The same stretches for anchors with very many different strings: each window is counted by its hash."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,16 +132,38 @@ def _counted(strings: DataFrame, width: int) -> DataFrame:
                 starts = range(len(string) - width + 1)
                 digests = [xxhash.xxh3_128_digest(string[a:a + width]) for a in starts]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("anchor").take(pa.array([i] * len(starts))),
-                     batch.column("digest").take(pa.array([i] * len(starts))),
-                     pa.array(starts, pa.int64()), pa.array(digests, pa.binary())], names=[*RUN, "low", "window"])
-
-    each = strings.dropDuplicates(RUN).mapInArrow(windows, "anchor long, digest long, low long, window binary")
-    repeated = each.groupBy("window").count().where("count > 1").select("window")
-    return each.join(repeated, "window").select(*RUN, "low", F.col("low").alias("high"))
-
-
-def _removed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+                    [*(batch.column(name).take(pa.array([i] * len(starts))) for name in (*RUN, *PLACE)),
+                     pa.array(starts, pa.int64()), pa.array(digests, pa.binary())], names=[*RUN, *PLACE, "low", "window"])
+
+    each = strings.dropDuplicates(RUN).mapInArrow(
+        windows, "anchor long, digest long, key_a long, key_b long, start long, low long, window binary")
+    repeated = each.groupBy("window").agg(F.count("*").alias("count"), F.min(F.struct(*PLACE)).alias("first")).where("count > 1")
+    found = each.join(repeated, "window")
+    if keep_first:
+        found = found.where(F.struct(*PLACE) != F.col("first"))
+    return found.select(*RUN, "low", F.col("low").alias("high"))
+
+
+def _long_enough(data: memoryview, spans: list[tuple[int, int]], least_words: int) -> list[tuple[int, int]]:
+    """The spans that touch so many words, without the words that they cut at their ends."""
+    found = []
+    for a, b in spans:
+        part = bytes(data[a:b])
+        if len(part.split()) < least_words:
+            continue
+        cut_before = a > 0 and not bytes(data[a - 1:a]).isspace()
+        cut_after = b < len(data) and not bytes(data[b:b + 1]).isspace() and not part[-1:].isspace()
+        if cut_before:
+            rest = part if part[:1].isspace() else part[len(part.split(None, 1)[0]):]
+            a = b - len(rest.lstrip())  # white space stays between the words on either side
+        if cut_after:
+            b -= len(part.rsplit(None, 1)[-1])
+        if a < b:
+            found.append((a, b))
+    return found
+
+
+def _removed(batches: Iterator[pa.RecordBatch], width: int, least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in range(0, len(batch), 256):
             some = batch.slice(part, 256)
@@ -146,6 +176,8 @@ def _removed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
                     low, end = low[order], np.maximum.accumulate(high[order] + width)
                     opens = np.concatenate([[True], low[1:] > end[:-1]])
                     own = list(zip(low[opens].tolist(), end[np.append(opens[1:], True)].tolist()))
+                if least_words:
+                    own = _long_enough(data, own, least_words)
                 edges = [0, *(edge for span in own for edge in span), len(data)]
                 kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])) if body.is_valid else None)
                 sizes.append(len(data))
@@ -156,11 +188,16 @@ def _removed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
                 names=["row", "n_bytes", "kept", "spans"])
 
 
-def repeated_text(docs: DataFrame, text: str = "text", width: int = WIDTH, heavy: int = HEAVY_ANCHOR) -> DataFrame:
+def repeated_text(docs: DataFrame, text: str = "text", width: int = WIDTH, heavy: int = HEAVY_ANCHOR,
+                  keep_first: bool = False, least_words: int = 0) -> DataFrame:
     """Every row with the bytes that are left once repeated text is gone.
 
     A byte goes if it lies in a string of ``width`` bytes that also starts
     anywhere else in the collection, the same text included; all copies go.
+    With ``keep_first`` the copy in one document stays, the same one for all of
+    a passage, and repeated rows are no copies of each other.  With
+    ``least_words`` only stretches of so many words go, and words that a
+    stretch cuts stay whole.
     Returns ``row`` (the row's other columns), ``n_bytes``, ``kept`` (bytes
     left) and ``spans`` (start and end of each stretch removed).  Texts are
     UTF-8.  A null text has no bytes and stays null; repeated rows are copies
@@ -182,34 +219,51 @@ def repeated_text(docs: DataFrame, text: str = "text", width: int = WIDTH, heavy
         F.struct(*KEY, "start", "count", "lead")).alias("one")), "distinct-runs")
     shared = kinds.groupBy("anchor").agg(F.count("*").alias("n_kinds")).where("n_kinds > 1")
     wanted = kinds.join(shared, "anchor").select("one.*", *RUN, (F.col("n_kinds") > heavy).alias("crowded"))
-    found = _compared(_strings(rows, wanted.where("not crowded"), width), width)
+    found = _compared(_strings(rows, wanted.where("not crowded"), width), width, keep_first)
     if not wanted.where("crowded").isEmpty():
-        found = found.unionByName(_counted(_strings(rows, wanted.where("crowded"), width), width))
+        found = found.unionByName(_counted(_strings(rows, wanted.where("crowded"), width), width, keep_first))
+    first = F.struct(*[F.col(f"one.{name}").alias(name) for name in PLACE])
     whole = kinds.where("copies > 1").select(*RUN, F.lit(0).cast("long").alias("low"),
-                                             (F.col("one.count") - 1).cast("long").alias("high"))
-    marks = (runs.select(*KEY, "start", *RUN).join(whole.unionByName(found), RUN)
-             .groupBy(*KEY).agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"),
+                                             (F.col("one.count") - 1).cast("long").alias("high"), first.alias("first"))
+    marked = runs.select(*PLACE, *RUN).join(whole.unionByName(found, allowMissingColumns=True), RUN)
+    if keep_first:
+        marked = marked.where(F.col("first").isNull() | (F.col("first") != F.struct(*PLACE)))
+    marks = (marked.groupBy(*KEY).agg(F.collect_set(F.struct((F.col("start") + F.col("low")).alias("low"),
                                                        (F.col("start") + F.col("high")).alias("high"))).alias("marks")))
     joined = rows.join(marks, KEY, "left").select("row", "body", "marks")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(REMOVED)])
-    return joined.mapInArrow(lambda batches: _removed(batches, width), schema)
+    return joined.mapInArrow(lambda batches: _removed(batches, width, least_words), schema)
 
 
-def without_repeated_text(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with repeated text cut out of the text column; texts of which nothing is left go.
+def _text(kept: Column) -> Column:
+    """Kept bytes as text; a character that a cut has split is dropped."""
+    body = kept.cast("string")
+    return F.when(F.is_valid_utf8(body), body).otherwise(F.regexp_replace(F.make_valid_utf8(body), "\ufffd", ""))
+
+
+def without_repeated_text(docs: DataFrame, text: str = "text", width: int = WIDTH, keep_first: bool = False,
+                          least_words: int = 0) -> DataFrame:
+    """``docs`` with repeated text cut out of the text column; texts of which only white space is left go.
 
     A cut may fall within a character, whose bytes are then dropped.  Null and
     empty texts stay as they are.
     """
-    left = repeated_text(docs, text).where((F.size("spans") == 0) | (F.length("kept") > 0))
-    body = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(body), body).otherwise(F.regexp_replace(F.make_valid_utf8(body), "\ufffd", ""))
-    return left.select(*[(whole if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
+    left = repeated_text(docs, text, width, keep_first=keep_first, least_words=least_words).where(
+        (F.size("spans") == 0) | _text(F.col("kept")).rlike(r"\S"))
+    return left.select(*[(_text(F.col("kept")) if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
+
+
+def without_repeated_passages(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` in which every passage of over 50 words stays in one document only.
+
+    Passages of fewer than PASSAGE_WIDTH bytes stay, however many words they have.
+    """
+    return without_repeated_text(docs, text, PASSAGE_WIDTH, keep_first=True, least_words=PASSAGE_WORDS)
 
 
 def repeated_text_report(docs: DataFrame) -> DataFrame:
-    """Per document: bytes, bytes and stretches removed as repeated, and a hash of what is left."""
+    """Per document: bytes, bytes and stretches removed as repeated, a hash of what is left, and that as text."""
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return repeated_text(docs.select("doc_id", "text")).select(
         "row.doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))
+        F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"), _text(F.col("kept")).alias("text"))

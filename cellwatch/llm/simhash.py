@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.llm.bit_planes import group_near
 from cellwatch.llm.components import connected_components
-from cellwatch.llm.storage import KEY, row_key, stored, text_of
+from cellwatch.llm.storage import KEY, kept_rows, row_key, stored, text_of
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -134,6 +134,18 @@ def _near_links(prints: DataFrame, max_bits: int, heavy: int) -> DataFrame:
             .sortWithinPartitions(*where, "print").mapInArrow(linked, "a long, b long"))
 
 
+def _grouped(docs: DataFrame, key: str, text: str, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+             heavy: int = HEAVY_BUCKET) -> DataFrame:
+    """Per row: ``key``, KEY, ``print`` and ``first``, the same of the smallest row reachable."""
+    hashed = stored(_fingerprints(docs, key, text, shingle_words), "fingerprints")
+    prints = stored(hashed.groupBy("print").agg(F.min(F.struct("key", *KEY)).alias("first")), "distinct-fingerprints")
+    found = connected_components(_near_links(prints.select("print"), max_bits, heavy))
+    placed = prints.join(found, prints["print"] == found["node"], "left").select(
+        "print", "first", F.coalesce("component", "print").alias("group"))
+    smallest = placed.groupBy("group").agg(F.min("first").alias("first"))
+    return hashed.join(placed.select("print", "group").join(smallest, "group").select("print", "first"), "print")
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
                 max_bits: int = MAX_BITS, heavy: int = HEAVY_BUCKET) -> DataFrame:
     """One row per document: key, ``fingerprint`` and ``component`` (the smallest key reachable).
@@ -146,23 +158,19 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", shingl
     cost one row.  Only links between distinct fingerprints leave a task, one
     at most for each fingerprint and bucket.
     """
-    hashed = stored(_fingerprints(docs, key, text, shingle_words), "fingerprints")
-    prints = stored(hashed.groupBy("print").agg(F.min(F.struct("key")).alias("first")), "distinct-fingerprints")
-    found = connected_components(_near_links(prints.select("print"), max_bits, heavy))
-    placed = prints.join(found, prints["print"] == found["node"], "left").select(
-        "print", "first", F.coalesce("component", "print").alias("group"))
-    smallest = placed.groupBy("group").agg(F.min("first").alias("component"))
-    groups = placed.join(smallest, "group").select("print", "component")
-    return hashed.join(groups, "print").select(
+    return _grouped(docs, key, text, shingle_words, max_bits, heavy).select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
-        F.col("component.key").alias("component"), *KEY)
+        F.col("first.key").alias("component"))
 
 
 def without_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest key of their near-duplicate group, columns unchanged."""
-    dropped = (near_copies(docs, key, text).where(~F.col(key).eqNullSafe(F.col("component")))
-               .select(F.col(key).alias("dropped_key")))
-    return docs.join(dropped, docs[key] == dropped["dropped_key"], "left_anti")
+    """One row of ``docs`` for each near-duplicate group, that with the smallest key; columns unchanged.
+
+    Of rows that repeat one key and text, one stays.  Different texts may share
+    a key, or have none; each is judged by itself.
+    """
+    stays = (F.col("key_a") == F.col("first.key_a")) & (F.col("key_b") == F.col("first.key_b"))
+    return kept_rows(docs, key, text, _grouped(docs, key, text).withColumn("stays", stays))
 
 
 def near_copy_report(docs: DataFrame) -> DataFrame:

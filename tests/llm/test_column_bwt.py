@@ -20,6 +20,13 @@ def test_repeated_starts_match_brute_force():
         want = [[i for i in range(len(s) - width + 1) if seen[i - place, s[i:i + width]] > 1]
                 for s, place in zip(strings, places)]
         assert [list(x) for x in repeated_starts(strings, places, width)] == want
+        first = {}
+        for k, (s, place) in enumerate(zip(strings, places)):
+            for i in range(len(s) - width + 1):
+                first.setdefault((i - place, s[i:i + width]), k)
+        later = [[i for i in range(len(s) - width + 1) if first[i - place, s[i:i + width]] < k]
+                 for k, (s, place) in enumerate(zip(strings, places))]
+        assert [list(x) for x in repeated_starts(strings, places, width, keep_first=True)] == later
 
 
 def test_runs_cover_each_window_once_and_equal_windows_share_anchors():

@@ -38,6 +38,16 @@ def test_filter_keeps_one_row_per_text(spark):
     assert without_exact_copies(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_shared_keys_lose_no_text(spark):
+    rows = [(1, "a long text", "x"), (1, "a long text", "x"), (2, "one", "y"), (2, "two", "y"), (3, "o n e", "z"), (None, "p", "n"),
+            (None, "p", "n"), (None, "q", "n"), (4, None, "e"), (5, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key_a string")
+    left = without_exact_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [
+        (0, "p"), (0, "q"), (1, "a long text"), (2, "two"), (3, "o n e"), (4, "")]
+
+
 def test_null_and_repeated_keys(spark):
     docs = spark.createDataFrame([(None, "p"), (1, "p"), (2, "q"), (2, "q"), (3, "r")], "doc_id long, text string")
     got = sorted((tuple(r)[:4] for r in exact_copies(docs).collect()), key=str)

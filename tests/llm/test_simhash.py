@@ -107,3 +107,11 @@ def test_filter_keeps_columns_and_odd_rows(spark):
     assert left.columns == docs.columns
     assert sorted(r.component for r in left.collect()) == [1, 3, 5]
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_and_shared_keys_lose_no_text(spark):
+    rows = [(1, "a b c", 1), (1, "a b c", 1), (2, "A b c", 2), (2, "x y z", 3), (None, "p q", 4), (None, "p q", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first int")
+    left = without_near_copies(docs)
+    assert left.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "p q"), (1, "a b c"), (2, "x y z")]
