@@ -14,7 +14,7 @@ from cellwatch.llm.curve_packing import packed
 from cellwatch.llm.exact_copies import without_exact_copies
 from cellwatch.llm.jobs import documents, word_tokenizer
 from cellwatch.llm.quality_rules import with_good_quality
-from cellwatch.llm.repeated_text import without_repeated_text
+from cellwatch.llm.repeated_text import without_repeated_passages
 from cellwatch.llm.simhash import without_near_copies
 from cellwatch.llm.storage import stored
 
@@ -35,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long passages that occur more than once."""
-    return without_repeated_text(docs)
+    """Documents in which no passage of over 50 words repeats an earlier one."""
+    return without_repeated_passages(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
