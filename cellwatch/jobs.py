@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwatch.plans import assurance as A
 from cellwatch.plans import domains as D
 from cellwatch.plans import models as MD
+from cellwatch.plans import outages as O
 from cellwatch.plans import quality as Q
+from cellwatch.plans import relief as RL
 from cellwatch.plans import reports as R
 from cellwatch.plans import semantic as SM
+from cellwatch.plans import service as SV
 from cellwatch.plans import transport as X
 from cellwatch.plans import trends as T
 from cellwatch.schemas import NETWORK_TABLES
@@ -203,6 +206,11 @@ def conform_ran_facts(spark: SparkSession, root: str) -> DataFrame:
     return D.conform_ran(t["enodeb_perf"], t["gnodeb_perf"])
 
 
+def curated_ran_facts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return D.curated_ran_facts(t.ran, t["enodeb_perf"], t["gnodeb_perf"])
+
+
 def conform_core_facts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return D.conform_core(t["mme_perf"], t["sgw_perf"], t["amf_perf"], t["upf_perf"])
@@ -309,6 +317,31 @@ def root_cause_links(spark: SparkSession, root: str) -> DataFrame:
     return A.root_cause_links(A.availability_incidents(t.ran), t.sites, t.transport)
 
 
+def network_outage_events(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return O.network_outage_events(t.ran, t.sites, t.transport)
+
+
+def outage_traffic_loss(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return O.outage_traffic_loss(t.ran, t.sites)
+
+
+def end_to_end_service_health(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return SV.end_to_end_service_health(t.ran, t.sites, t.transport, t.core)
+
+
+def missed_target_patterns(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return SV.missed_target_patterns(t.ran, t.sites, t.transport)
+
+
+def load_relief_candidates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return RL.load_relief_candidates(t.ran, t.sites)
+
+
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
     return A.team_performance(Tables(spark, root).tickets)
 
@@ -327,6 +360,10 @@ def quarterly_growth(spark: SparkSession, root: str) -> DataFrame:
     return T.quarterly_growth(t.ran, t.sites)
 
 
+def kpi_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return T.kpi_level_shifts(Tables(spark, root).ran)
+
+
 def throughput_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return T.throughput_anomalies(Tables(spark, root).ran)
 
@@ -363,6 +400,7 @@ def reload_ran_by_date(spark: SparkSession, root: str, out: str | None = None) -
 
 
 stream_availability_incidents = S.stream_availability_incidents
+stream_backhaul_fault_alerts = S.stream_backhaul_fault_alerts
 stream_cell_kpis = S.stream_cell_kpis
 stream_device_load = S.stream_device_load
 stream_ingest_ran = S.stream_ingest_ran

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.functions import day_of, finite, mean, nonneg, percent, rate
+from cellwatch.functions import clean_text, day_of, finite, mean, nonneg, percent, rate
 
 def _day() -> Column:
     return day_of("timestamp").alias("day")
@@ -254,6 +254,31 @@ def conform_ran(enodeb: DataFrame, gnodeb: DataFrame) -> DataFrame:
     return lte.unionByName(nr)
 
 
+def curated_ran_facts(ran: DataFrame, enodeb: DataFrame, gnodeb: DataFrame) -> DataFrame:
+    """One radio fact row per cell and time, from the best source that has it.
+
+    Loaded facts come first, then the raw 4G and the raw 5G counters; ``source``
+    tells ``fact`` from ``raw``.  Repeated and re-sent rows of one source are
+    settled column by column: the largest value stays, nulls and NaN skipped.
+    A column that the best source leaves open stays null.
+
+    All sources meet in one aggregation.
+    """
+    keys, values = ["timestamp", "cell_id"], [c for c in RAN_FACT_COLUMNS if c not in ("timestamp", "cell_id")]
+    raw = conform_ran(enodeb, gnodeb).withColumn("place", F.when(F.col("technology") == "4G", 1).otherwise(2))
+    loaded = ran.select(*RAN_FACT_COLUMNS, F.lit(0).alias("place")).withColumn("technology", clean_text("technology"))
+    rows = loaded.unionByName(raw)
+    doubles = {f.name for f in rows.schema if f.dataType.simpleString() == "double"}
+
+    def settled(name: str) -> Column:
+        # The best source has the largest first field, and nulls are smallest in the second.
+        value = finite(name) if name in doubles else F.col(name)
+        return F.max(F.struct((-F.col("place")).alias("best"), value.alias("value")))["value"].alias(name)
+
+    return rows.groupBy(*keys).agg(*map(settled, values), F.min("place").alias("place")).select(
+        *RAN_FACT_COLUMNS, F.when(F.col("place") == 0, "fact").otherwise("raw").alias("source"))
+
+
 def conform_core(mme: DataFrame, sgw: DataFrame, amf: DataFrame, upf: DataFrame,
                  pgw: DataFrame | None = None, smf: DataFrame | None = None) -> DataFrame:
     """Core fact rows in the common shape from the raw per-node-type counters.

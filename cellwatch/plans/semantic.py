@@ -129,6 +129,9 @@ def query_metrics(ran: DataFrame, sites: DataFrame, metrics: Sequence[str | Colu
     aggregate need not split into per-cell parts, so it is computed in one
     pass over the same filtered fact rows and attached to its group.
     """
+    strange = [m for m in metrics if isinstance(m, str) and m not in METRICS]
+    if strange:
+        raise ValueError(f"unknown metrics {strange}; choose from {METRICS}")
     sites = sites.withColumn("city", clean_text("city"))
     custom = [m for m in metrics if isinstance(m, Column)]
     metrics = [m for m in metrics if not isinstance(m, Column)]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions import day_of, epoch_micros, hour_start, percent, quarter_start
 from cellwatch.operators.anomaly import trailing_outliers
 from cellwatch.operators.joins import with_site_inner, with_sites
-from cellwatch.operators.partial import Mean, combine, finish
+from cellwatch.operators.partial import Mean, combine, finish, single_level
 from cellwatch.plans.semantic import FACT_METRICS
 
 _US_PER_HOUR = 3_600_000_000
@@ -38,6 +38,53 @@ def growth_pct(current: Column, earlier: Column) -> Column:
     return F.try_divide(F.lit(100.0) * (current - earlier), earlier.cast("double"))
 
 
+SHIFT_KPIS = ("rrc_success_rate", "avg_dl_prb", "avg_dl_throughput", "avg_availability")
+
+
+def level_shifts(daily: DataFrame, keys: Sequence[str], least_days: int = 7, threshold: float = 3.0) -> DataFrame:
+    """The best split of each daily series into two levels, and whether it is a lasting shift.
+
+    ``daily`` holds ``keys``, ``day`` and a non-null ``value``.  The best split
+    leaves the least squared deviation from the means of the two parts, each of
+    ``least_days`` days or more; the earliest one wins a tie.  It is a shift if
+    the means differ by more than ``threshold`` times the ``spread`` around
+    them.  Series with fewer than two parts' days have no row.
+
+    Deviations from the series' mean sum to zero, so their running sum alone
+    tells what any split leaves: one ordered pass per series.
+    """
+    series = Window.partitionBy(*keys)
+    so_far = series.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    n, k = F.col("_n"), F.col("_k")
+    rows = (daily.withColumns({"_n": F.count("*").over(series), "_k": F.count("*").over(so_far),
+                               "_away": F.col("value") - F.avg("value").over(series)})
+            .where(n >= 2 * least_days).withColumn("_sum", F.sum("_away").over(so_far)))
+    # The share of all squared deviations that a split after day k explains; rounded, so that ties are ties.
+    explained = F.try_divide(F.col("_sum") * F.col("_sum") * n, k * (n - k) * F.sum(F.col("_away") * F.col("_away")).over(series))
+    score = F.when((k >= least_days) & (n - k >= least_days), F.struct(F.round(F.coalesce(explained, F.lit(0.0)), 10), -k))
+    rows = rows.withColumn("_later", k > -F.max(score).over(series)["col2"])
+    away = F.col("value") - F.avg("value").over(Window.partitionBy(*keys, "_later"))
+    found = rows.withColumn("_left", away * away).groupBy(*keys).agg(
+        F.min(F.when(F.col("_later"), F.col("day"))).alias("first"), (F.min("value") < F.max("value")).alias("changes"),
+        F.avg(F.when(~F.col("_later"), F.col("value"))).alias("before_mean"),
+        F.avg(F.when(F.col("_later"), F.col("value"))).alias("after_mean"),
+        F.sqrt(F.sum("_left") / (F.count("*") - 2)).alias("spread"))
+    return found.select(*keys, F.when(F.col("changes"), F.col("first")).alias("shift_date"), "before_mean", "after_mean", "spread",
+                        (F.col("changes") & (F.abs(F.col("after_mean") - F.col("before_mean")) > threshold * F.col("spread"))).alias("is_shift"))
+
+
+def kpi_level_shifts(ran: DataFrame, least_days: int = 7) -> DataFrame:
+    """Lasting level shifts in the daily KPIs of each cell, with date and size.
+
+    A trailing baseline adapts to a shift within its own length and then hides
+    it; the split is searched over the whole history instead.
+    """
+    metrics = [FACT_METRICS[name] for name in SHIFT_KPIS]
+    daily = single_level(ran, ["cell_id", day_of("timestamp").alias("day")], metrics)
+    series = daily.unpivot(["cell_id", "day"], list(SHIFT_KPIS), "kpi", "value").where("value is not null")
+    return level_shifts(series, ["cell_id", "kpi"], least_days)
+
+
 def kpi_trend(ran: DataFrame, sites: DataFrame, metric: str = "avg_dl_prb",
               by: Sequence[str] = ("region",), grain: str = "day", span: int = 7) -> DataFrame:
     """A model metric per group and wall-clock bucket, with its moving mean and change.

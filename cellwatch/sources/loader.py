@@ -87,6 +87,25 @@ def load_tables(spark: SparkSession, src_root: str, out_root: str,
     return spark.createDataFrame(rows, LOAD_REPORT_SCHEMA)
 
 
+def load_delivery(spark: SparkSession, folder: str, out_root: str, files: Sequence[str], parallel: int = 4) -> DataFrame:
+    """Load a delivery of ``TABLE.csv.gz`` files, each into the stored table of its name, and report on each.
+
+    A file may be a folder of files.  Lines that do not fit the table are kept
+    with their reason (:func:`read_quarantine`).  A file that is missing or
+    unreadable is reported as ``failed`` with null counts; its stored table
+    stays as it was, and the others still load.  A repeated delivery replaces
+    what the last one stored.
+    """
+    from cellwatch.sources.csv_ingest import ingest_csv
+
+    end = ".csv.gz"
+    report = load_tables(spark, folder, out_root, [file.removesuffix(end) for file in files],
+                         lambda session, root, name: ingest_csv(session, f"{root.rstrip('/')}/{name}{end}", name), parallel)
+    return report.select(F.concat("table_name", F.lit(end)).alias("file_name"), "table_name",
+                         F.when(F.col("error").isNull(), "loaded").otherwise("failed").alias("status"),
+                         F.col("rows_read").alias("lines_read"), "rows_loaded", "rows_rejected")
+
+
 def reload_by_date(df: DataFrame, path: str, ts: str = "timestamp") -> DataFrame:
     """Replace table ``path`` with ``df`` plus ``event_date``, partitioned by it.
 

@@ -54,6 +54,16 @@ def stream_transport_loss_alerts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def stream_backhaul_fault_alerts(spark: SparkSession, root: str) -> DataFrame:
+    run = new_run_dir(spark, "stream_backhaul_fault_alerts")
+    t = Tables(spark, root)
+    times = t.ran.select("timestamp").unionByName(t.transport.select("timestamp"))
+    run_to_end(L.start_backhaul_fault_alerts(
+        stream_table(spark, root, "ran_performance"), stream_table(spark, root, "transport_perf"), t.sites,
+        f"{run}/out", f"{run}/checkpoint", lateness_covering(times)))
+    return L.read_backhaul_fault_alerts(spark, f"{run}/out")
+
+
 def stream_ingest_ran(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ingest_ran")
     run_to_end(L.start_ran_ingest(stream_table(spark, root, "ran_performance"), f"{run}/table",

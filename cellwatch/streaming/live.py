@@ -20,13 +20,14 @@ from cellwatch.functions import (
     PRB_TARGET,
     RRC_TARGET,
     THROUGHPUT_TARGET,
+    clean_key,
     clean_text,
     finite,
     mean,
     percent,
     prb_severity,
 )
-from cellwatch.operators.joins import with_sites
+from cellwatch.operators.joins import cell_links, with_sites
 from cellwatch.operators.partial import Largest, Mean, Rows, combine
 from cellwatch.sources.validate import with_reject_reason
 from cellwatch.streaming.common import event_time, latest_per_key, to_wall_clock, versioned_batches
@@ -172,6 +173,43 @@ def start_transport_loss_alerts(stream: DataFrame, out: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def backhaul_fault_alerts(radio: DataFrame, transport: DataFrame, sites: DataFrame, lateness: str = "2 hours",
+                          loss_above: float = 1.0) -> DataFrame:
+    """Radio samples under the availability target, each with the lossy polls of its cell's link in the hour from then on.
+
+    Both inputs are streams, and either may arrive first.  Only samples and
+    polls that could make an alert are kept as state, repeated ones once, and
+    they are dropped when the watermarks (``lateness`` behind the newest time
+    of each stream) show that no match can come any more.
+    """
+    low = (radio.where(finite("cell_availability") < AVAILABILITY_TARGET)
+           .select("cell_id", F.col("timestamp").alias("sample_time"), "cell_availability", event_time("timestamp").alias("_sampled"))
+           .withWatermark("_sampled", lateness).dropDuplicates(["cell_id", "_sampled", "cell_availability"])
+           .join(cell_links(sites), "cell_id"))
+    lossy = (transport.where(finite("packet_loss_percent") > loss_above)
+             .select(clean_key("device_id").alias("_device"), clean_key("interface_id").alias("_interface"),
+                     F.col("timestamp").alias("poll_time"), "packet_loss_percent", event_time("timestamp").alias("_polled"))
+             .withWatermark("_polled", lateness).dropDuplicates(["_device", "_interface", "_polled", "packet_loss_percent"]))
+    same_link = (F.col("device_id") == F.col("_device")) & (F.col("interface_id") == F.col("_interface"))
+    in_time = (F.col("_polled") >= F.col("_sampled")) & (F.col("_polled") < F.col("_sampled") + F.expr("INTERVAL 1 HOUR"))
+    return low.join(lossy, same_link & in_time).select(
+        "cell_id", "sample_time", "cell_availability", "device_id", "interface_id", "poll_time", "packet_loss_percent")
+
+
+def start_backhaul_fault_alerts(radio: DataFrame, transport: DataFrame, sites: DataFrame, out: str, checkpoint: str,
+                                lateness: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
+    alerts = backhaul_fault_alerts(radio, transport, sites, lateness)
+    writer = (alerts.writeStream.outputMode("append").format("parquet")
+              .option("path", out).option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger).start()
+
+
+def read_backhaul_fault_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """The alerts written by :func:`start_backhaul_fault_alerts`, also if there are none."""
+    return spark.read.schema("cell_id string, sample_time timestamp_ntz, cell_availability double, device_id string, "
+                             "interface_id string, poll_time timestamp_ntz, packet_loss_percent double").parquet(out)
+
+
 def start_ran_ingest(stream: DataFrame, table: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append radio rows to ``table``, partitioned by load status and date.

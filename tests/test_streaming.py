@@ -6,12 +6,14 @@ import os
 from pyspark.sql import functions as F
 
 from cellwatch.functions import clean_text, finite, hour_start
+from cellwatch.plans import reference_sql
 from cellwatch.plans.assurance import availability_incidents
 from cellwatch.schemas import schema_of
 from cellwatch.streaming import incidents as I
 from cellwatch.streaming import live as L
 from cellwatch.streaming.common import compact_batches, run_to_end
 
+from tests.compare import duckdb_rows
 from tests.conftest import data_dir
 
 
@@ -187,3 +189,29 @@ def test_sliding_region_kpis_match_batch(spark, scratch):
     for k, (n, rate) in want.items():
         assert got[k][0] == n
         assert (rate is None and got[k][1] is None) or abs(got[k][1] - rate) < 1e-9
+
+
+def test_fault_alerts_restart_loses_and_doubles_none(spark, scratch):
+    root = data_dir("odd")
+    radio, transport, sites = (spark.read.parquet(f"{root}/{name}.parquet")
+                               for name in ("ran_performance", "transport_perf", "cell_site"))
+    folders = {name: os.path.join(scratch, name) for name in ("ran_performance", "transport_perf")}
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    early = F.dayofmonth("timestamp") <= 14
+
+    def run():
+        streams = [spark.readStream.schema(schema_of(name)).parquet(folder) for name, folder in folders.items()]
+        run_to_end(L.start_backhaul_fault_alerts(*streams, sites, out, ckpt, lateness="800 hours"))
+        return _sorted(spark.read.parquet(out).collect())
+
+    # The radio rows arrive before, and then after, the polls that they match.
+    radio.where(early).coalesce(2).write.parquet(folders["ran_performance"])
+    transport.where(~early).coalesce(2).write.parquet(folders["transport_perf"])
+    first = run()
+    transport.where(early).coalesce(2).write.mode("append").parquet(folders["transport_perf"])
+    radio.where(~early).coalesce(2).write.mode("append").parquet(folders["ran_performance"])
+    radio.limit(200).coalesce(1).write.mode("append").parquet(folders["ran_performance"])
+    both = run()
+    assert run() == both
+    _, expected = duckdb_rows(root, reference_sql("stream_backhaul_fault_alerts"))
+    assert len(first) < len(both) and both == sorted(expected, key=repr)
