@@ -25,6 +25,8 @@ STOP_WORDS = sorted(set((
     "al con del el las los lo para por que se su una y "
     "auf das dem den der des die ein eine es für im ist mit nicht sich und von zu").split()))
 
+STOP_WORD_LANGUAGES = ["en", "fr", "es", "de"]
+
 # measure: (lowest, highest) value of a document that is kept; None: no bound.
 RULES: dict[str, tuple[float | None, float | None]] = {
     "n_words": (20, None),
@@ -107,16 +109,27 @@ def failed_rules(measured: Column, rules: dict[str, tuple[float | None, float |
     return F.filter(F.array(*broken), lambda name: name.isNotNull())
 
 
-def with_good_quality(docs: DataFrame, text: str = "text",
-                      rules: dict[str, tuple[float | None, float | None]] = RULES) -> DataFrame:
+def _judged(docs: DataFrame, measured: Column, rules: dict[str, tuple[float | None, float | None]], lang: str) -> Column:
+    """Names of the broken rules that apply: texts in other languages than the stop words' need none of these."""
+    failed = failed_rules(measured, rules)
+    if lang not in docs.columns:
+        return failed
+    known = F.coalesce(F.lower(F.substring(docs[lang], 1, 2)).isin(STOP_WORD_LANGUAGES), F.lit(True))
+    return F.filter(failed, lambda name: known | (name != "stop_word_ratio"))
+
+
+def with_good_quality(docs: DataFrame, text: str = "text", rules: dict[str, tuple[float | None, float | None]] = RULES,
+                      lang: str = "lang") -> DataFrame:
     """The rows of ``docs`` that break no rule, with their own columns only.
 
     Null and empty texts have no words and go.  Repeated rows are judged alike.
+    If there is a column ``lang``, texts that it says are in a language without
+    stop words here are not judged by these.
     """
-    return docs.where(_let(measures(docs[text]), lambda m: F.size(failed_rules(m, rules)) == 0))
+    return docs.where(_let(measures(docs[text]), lambda m: F.size(_judged(docs, m, rules, lang)) == 0))
 
 
-def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document: its counts, and whether the rules keep it.
 
     ``base_failed`` marks texts under 20 words or with over 30 percent of the
@@ -124,10 +137,10 @@ def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     of exactly 30 percent passes); ``kept`` is false for those and for texts
     that break any rule of the table, which ``failed_rules`` names.
     """
-    measured = docs.select(docs[key], measures(docs[text]).alias("m"))
+    measured = docs.select(docs[key], *[docs[c] for c in (lang,) if c in docs.columns], measures(docs[text]).alias("m"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = (F.col("m.n_words") < 20) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))
     ratios = {name: bounds for name, bounds in RULES.items() if name not in ("n_words", "repeated_word_ratio")}
-    failed = failed_rules(F.col("m"), ratios)
+    failed = _judged(measured, F.col("m"), ratios, lang)
     return measured.select(key, *[f"m.{name}" for name in counts], base_failed.alias("base_failed"),
                            (~base_failed & (F.size(failed) == 0)).alias("kept"), failed.alias("failed_rules"))

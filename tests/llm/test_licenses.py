@@ -1,4 +1,6 @@
-from cellwatch.llm.licenses import TEMPLATES, LicenseIndex, bigrams, license_matches
+import random
+
+from cellwatch.llm.licenses import TEMPLATES, LicenseIndex, bigrams, license_matches, plain_words
 
 
 def test_size_bounds_lose_no_match():
@@ -55,3 +57,55 @@ def test_notices_among_other_words(spark):
 def test_reserved_rights_are_found(spark):
     docs = spark.createDataFrame([(1, "A text.\nAll rights reserved.\n"), (2, "All rights are equal.")], "doc_id long, text string")
     assert [tuple(r)[:2] for r in license_matches(docs).collect()] == [(1, "LicenseRef-All-Rights-Reserved")]
+
+
+def test_versions_restrictions_and_denials_name_the_licence(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    late = bsd + "\n1. Source code must retain the above copyright notice.\n" + "Some remark.\n" * 600 + (
+        "3. The names of its contributors may not be used to endorse or promote products.")
+    cases = {
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": ["CC-BY-NC-4.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 3.0 licence": ["CC-BY-NC-ND-3.0"],
+        "This work is licensed under the GNU General Public License, version 3 only.": ["GPL-3.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 2.1 only.": ["LGPL-2.1"],
+        "This work is licensed under the GNU General Public License, version 2 or any later version.": ["GPL-2.0-or-later"],
+        "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
+        "Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
+        "Subject to the terms of the Mozilla Public License, v. 1.1": ["MPL-1.1"],
+        "This code is not licensed under the MIT License": [],
+        "It isn't released under the MIT License.": [],
+        "Licensed under the BSD License": ["BSD"],
+        "Licensed under the BSD 2-Clause License": ["BSD-2-Clause"],
+        "Licensed under the Eclipse Public License v2.0": ["EPL-2.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        late: ["BSD-3-Clause"]}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {i: [] for i in range(len(cases))}
+    for row in license_matches(docs).collect():
+        got[row.doc_id].append(row.license)
+    assert {text[:99]: got[i] for i, text in enumerate(cases)} == {text[:99]: names for text, names in cases.items()}
+
+
+def test_runs_match_brute_force():
+    """Every run that starts with a template's bigram and reaches the coefficient is found, or overlaps a better one."""
+    index = LicenseIndex(TEMPLATES, 0.8)
+    rng = random.Random(1)
+    texts = [text for _, text in TEMPLATES]
+    for _ in range(60):
+        words = []
+        for _ in range(4):
+            words += [rng.choice("some other words of the license under".split()) for _ in range(rng.randrange(12))]
+            part = rng.choice(texts).split()
+            part[rng.randrange(len(part))] = "changed"
+            words += part
+        text = " ".join(words)
+        plain = plain_words(text)
+        found = [(start, end) for _, _, start, end in index.runs(text)]
+        for _, template in TEMPLATES:
+            length, pairs = len(plain_words(template)), bigrams(template)
+            for a in range(len(plain) - length + 1):
+                own = {(x[0], y[0]) for x, y in zip(plain[a:a + length], plain[a + 1:a + length])}
+                opens = (plain[a][0], plain[a + 1][0]) in pairs
+                if opens and 2 * len(own & pairs) / (len(own) + len(pairs)) >= 0.8:
+                    assert any(start < plain[a + length - 1][2] and end > plain[a][1] for start, end in found)

@@ -57,3 +57,11 @@ def test_one_projection_without_user_functions(spark):
 def test_own_rule_table(spark, rules):
     docs = spark.createDataFrame([(n, "w " * n) for n in range(1, 5)], "doc_id long, text string")
     assert sorted(r.doc_id for r in Q.with_good_quality(docs, rules=rules).collect()) == [2, 3]
+
+
+def test_stop_words_are_asked_only_of_languages_that_have_them(spark):
+    polish = "Rano pociąg przyjechał punktualnie, więc wszyscy podróżni zdążyli jeszcze wypić gorącą herbatę przed " \
+             "ważnym spotkaniem, które zaczynało się dopiero o dziewiątej godzinie obok ratusza."
+    docs = spark.createDataFrame([(1, polish, "pl"), (2, polish, "en"), (3, polish, None), (4, "short", "pl")], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in Q.with_good_quality(docs).collect()] == [1]
+    assert {r.doc_id: r.kept for r in Q.quality_report(docs).collect()} == {1: True, 2: False, 3: False, 4: False}
