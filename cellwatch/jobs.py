@@ -22,6 +22,7 @@ from cellwatch.plans import service as SV
 from cellwatch.plans import transport as X
 from cellwatch.plans import trends as T
 from cellwatch.schemas import NETWORK_TABLES
+from cellwatch.session import stored
 from cellwatch.sources.loader import load_tables, reload_by_date
 from cellwatch.sources.store import default_location, replace_partitions
 from cellwatch.sources.tables import Tables
@@ -109,6 +110,12 @@ def approx_reporting_cells(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_reporting_cells(t.ran, t.sites)
 
 
+def approx_reporting_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cells that stopped or began reporting, from stored summaries per region and hour."""
+    t = Tables(spark, root)
+    return R.reporting_changes(stored(R.reporting_sketches(t.ran, t.sites), "reporting-sketches"))
+
+
 def approx_throughput_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_throughput_quantiles(Tables(spark, root).ran)
 

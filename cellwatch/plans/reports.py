@@ -229,6 +229,37 @@ def approx_reporting_cells(ran: DataFrame, sites: DataFrame, lg_k: int = 14) ->
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("cell_id", lg_k)).alias("reporting_cells")))
 
 
+def reporting_sketches(ran: DataFrame, sites: DataFrame, lg_k: int = 14) -> DataFrame:
+    """A small summary of the cells that reported, per region and whole hour.
+
+    Theta sketches can be united, intersected and subtracted, so any two
+    periods can be compared from their summaries alone.  Up to ``2**lg_k``
+    cells are counted exactly.
+    """
+    reporting = ran.select("cell_id", hour_start("timestamp").alias("hour")).distinct()
+    return (with_sites(reporting, sites, ["region"]).groupBy("region", "hour")
+            .agg(F.theta_sketch_agg("cell_id", lg_k).alias("cells")))
+
+
+def reporting_changes(sketches: DataFrame) -> DataFrame:
+    """Cells per region that reported in each hour, and that stopped or began since the hour before."""
+    newest = sketches.agg(F.max("hour")).scalar()
+    none = F.lit(None).cast("binary")
+    now = sketches.select("region", "hour", F.col("cells").alias("now"), none.alias("before"))
+    before = sketches.select("region", F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("hour"), none.alias("now"),
+                             F.col("cells").alias("before"))
+    both = now.unionByName(before.where(F.col("hour") <= newest)).groupBy("region", "hour").agg(
+        F.first("now", ignorenulls=True).alias("now"), F.first("before", ignorenulls=True).alias("before"))
+
+    def only(a: str, b: str) -> Column:
+        """Cells in the first summary that are not in the second."""
+        known = F.when(F.col(b).isNull(), F.theta_sketch_estimate(a)).otherwise(F.theta_sketch_estimate(F.theta_difference(a, b)))
+        return F.coalesce(known, F.lit(0)).cast("long")
+
+    return both.select("region", "hour", F.coalesce(F.theta_sketch_estimate("now"), F.lit(0)).cast("long").alias("reporting"),
+                       only("before", "now").alias("stopped"), only("now", "before").alias("began"))
+
+
 def approx_throughput_quantiles(ran: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of downlink throughput per technology.
 
