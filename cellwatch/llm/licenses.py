@@ -100,7 +100,7 @@ def license_name(name: str, text: str, start: int, end: int) -> str | None:
         return "BSD-2-Clause" if "retain the above copyright notice" in clauses else "BSD"
     words = list(map(str.lower, _WORD.findall(text[start:end])))
     # A version or a condition may stand right behind the words that match.
-    behind = re.split(r"[.!?;]\s|\n\s*\n", text[end:end + 120], maxsplit=1)[0].lower()
+    behind = "" if text[end - 1] in ".!?;" else re.split(r"[.!?;]\s|\n\s*\n", text[end:end + 120], maxsplit=1)[0].lower()
     versions = [v[1] for word in [*words, *_WORD.findall(behind)[:2]] if (v := _VERSION.fullmatch(word))]
     version = versions[0] if versions else ""
     terms = {TERMS.get(word, "") for word in [*words, *_WORD.findall(behind)[:2]]}

@@ -73,6 +73,7 @@ def test_versions_restrictions_and_denials_name_the_licence(spark):
         "Licensed under the Apache License, Version 1.1": ["Apache-1.1"],
         "Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
         "Subject to the terms of the Mozilla Public License, v. 1.1": ["MPL-1.1"],
+        "Licensed under CC BY-NC 4.0.\nNd then other words": ["CC-BY-NC-4.0"],
         "This code is not licensed under the MIT License": [],
         "It isn't released under the MIT License.": [],
         "Licensed under the BSD License": ["BSD"],
