@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +16,42 @@ from pyspark.sql import functions as F
 from cellwatch.llm.storage import KEY, row_key, stored, text_of
 
 SPAN_SENTENCES = 2
-LEAST_WORDS = 10
+LEAST_WORDS = 20
 PASSAGE_WORDS = 51
 ANCHOR_GAP = 16
 # Steps that widen a window of one place to ANCHOR_GAP places.
 _STEPS = (1, 2, 4, 8)
+# Odd factors of the two polynomial hashes of a run.
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
-# A sentence ends at a full stop, question or exclamation mark before white space, or with its line.
-_END = re.compile(r"[.!?]\s+|\n\s*")
 _WORD = re.compile(r"\S+")
 
 
-def sentences(text: str) -> list[str]:
-    """The text cut into sentences, each with the white space behind it; joined, they are the text."""
-    ends = [0, *(found.end() for found in _END.finditer(text)), len(text)]
-    return [text[a:b] for a, b in pairwise(ends) if a < b]
+@lru_cache(1 << 18)
+def _hashed(word: str) -> int:
+    """The word's hash, odd if the word ends a sentence."""
+    return xxhash.xxh3_64_intdigest(word) & ~1 | word.endswith((".", "!", "?"))
 
 
-def _anchors(words: list[str]) -> list[int]:
+def split(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's words without case, and the word that each sentence starts with, then the number of words.
+
+    A sentence ends with a word that ends in a full stop, question or
+    exclamation mark, or with its line.
+    """
+    lines = [line.split() for line in text.lower().split("\n")]
+    sizes = np.cumsum([0, *map(len, lines)])
+    words = np.fromiter(map(_hashed, chain.from_iterable(lines)), np.uint64, sizes[-1])
+    return words, np.union1d(np.flatnonzero(words & np.uint64(1)) + 1, sizes)
+
+
+def _anchors(words: np.ndarray) -> np.ndarray:
     """Places chosen by the words around them, one at least in any ANCHOR_GAP neighbouring ones.
 
     Each is where the hash of two neighbouring words is the lowest of a window,
     so texts that share a passage choose the same places in it.
     """
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
-    pairs = hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]
+    pairs = words[:-1] * np.uint64(_BASES[0]) + words[1:]
     lowest = pairs
     for step in _STEPS:
         lowest = np.minimum(lowest[:-step], lowest[step:])
@@ -48,61 +60,70 @@ def _anchors(words: list[str]) -> list[int]:
     highest[ANCHOR_GAP - 1:1 - ANCHOR_GAP] = lowest
     for step in _STEPS:
         highest = np.maximum(highest[:-step], highest[step:])
-    return np.flatnonzero(pairs == highest).tolist()
-
-
-def _shortest(ends: list[int], length: int, least_words: int) -> list[tuple[int, int]]:
-    """The shortest long enough run of sentences from each sentence on, and up to each."""
-    found, a = [], -1
-    for b in range(length, len(ends)):
-        known = a
-        while a + 1 + length <= b and ends[b] - ends[a + 1] >= least_words:
-            a += 1
-            found.append((a, b))
-        if a == known and a >= 0:
-            found.append((a, b))
-    return found
-
-
-def runs(text: str, length: int, least_words: int, passage_words: int) -> Iterator[tuple[int, int, str]]:
-    """(first word, word behind the last, words) of every run that is compared, without case and spacing."""
-    lines = [words for words in map(str.split, map(str.lower, sentences(text))) if words]
-    ends = [0, *accumulate(map(len, lines))]
-    if lines and (len(lines) < length or ends[-1] < least_words):
-        yield 0, ends[-1], "\n".join(map(" ".join, lines))
+    return np.flatnonzero(pairs == highest)
+
+
+def runs(words: np.ndarray, ends: np.ndarray, length: int, least_words: int, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word, and word behind the last, of every run that is compared."""
+    last = len(ends) - 1
+    # The shortest long enough run of sentences from each sentence on, and up to each.
+    sentence = np.arange(last + 1)
+    to = np.maximum(sentence + length, np.searchsorted(ends, ends + least_words))
+    since = np.minimum(sentence - length, np.searchsorted(ends, ends - least_words, "right") - 1)
+    firsts = np.concatenate([sentence[to <= last], since[since >= 0]])
+    if not len(firsts):
+        firsts, lasts = np.array([0] if last else [], np.int64), np.array([last] if last else [], np.int64)
     else:
-        joined = [" ".join(words) for words in lines]
-        for a, b in _shortest(ends, length, least_words):
-            yield ends[a], ends[b], "\n".join(joined[a:b])
-    if ends[-1] >= passage_words:
-        words = list(chain.from_iterable(lines))
+        lasts = np.concatenate([to[to <= last], sentence[since >= 0]])
+    starts, stops = ends[firsts], ends[lasts]
+    if len(words) >= passage_words:
         # Wherever a shared passage starts, a run from the first anchor in it ends in it.
         size = passage_words - ANCHOR_GAP + 1
-        for k in _anchors(words):
-            if k + size <= len(words):
-                yield k, k + size, " ".join(words[k:k + size])
+        places = _anchors(words)
+        places = places[places + size <= len(words)]
+        starts, stops = np.concatenate([starts, places]), np.concatenate([stops, places + size])
+    both = np.unique(starts * (len(words) + 1) + stops)
+    return both // (len(words) + 1), both % (len(words) + 1)
+
+
+@lru_cache(64)
+def _powers(base: int, bits: int) -> np.ndarray:
+    """The first 2 ** bits powers of ``base``, modulo 2 ** 64."""
+    factors = np.full(1 << bits, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+    """Two hashes of the words of every run, each from one running sum over the whole text."""
+    bits, found = len(words).bit_length(), []
+    for base in _BASES:
+        sums = np.zeros(len(words) + 1, np.uint64)
+        np.cumsum(words * _powers(base, bits)[:len(words)], out=sums[1:])
+        # Shifts the run to the start of the text, so that its place does not matter.
+        found.append(((sums[stops] - sums[starts]) * _powers(pow(base, -1, 1 << 64), bits)[starts]).view(np.int64))
+        words = words ^ (words >> np.uint64(29))
+    return found
 
 
 def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -> DataFrame:
-    """Place and two hash halves of every run."""
+    """Place and two hashes of every run."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, len(batch), 1024):
                 some = batch.slice(part, 1024)
-                owners, starts, ends, digests = [], [], [], []
-                for i, body in enumerate(some.column("body").to_pylist()):
-                    for start, end, run in runs(body, length, least_words, passage_words):
-                        owners.append(i)
-                        starts.append(start)
-                        ends.append(end)
-                        digests.append(xxhash.xxh3_128_digest(run.encode()))
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                owner = pa.array(owners, pa.int64())
+                found = []
+                for body in some.column("body").to_pylist():
+                    words, ends = split(body)
+                    starts, stops = runs(words, ends, length, least_words, passage_words)
+                    found.append((starts, stops, *run_hashes(words, starts, stops)))
+                owner = np.repeat(np.arange(len(found)), [len(starts) for starts, *_ in found])
+                at, to, one, two = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [some.column("id").take(owner), *(some.column(k).take(owner) for k in KEY),
-                     pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(halves[:, 0]),
-                     pa.array(halves[:, 1])], names=["id", *KEY, "at", "to", "hash", "more"])
+                    [*(some.column(k).take(pa.array(owner)) for k in ["id", *KEY]), pa.array(at.astype(np.int32)),
+                     pa.array(to.astype(np.int32)), pa.array(one), pa.array(two)],
+                    names=["id", *KEY, "at", "to", "hash", "more"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(hashed, f"id {kind}, key_a long, key_b long, at int, to int, hash long, more long")
@@ -147,19 +168,18 @@ def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str =
                 some = batch.slice(part, 1024)
                 texts, counts, removed = [], [], []
                 for body, later in zip(some.column("body").to_pylist(), some.column("later").to_pylist()):
-                    parts = [s for s in sentences(body or "") if not s.isspace()]
-                    counts.append(len(parts))
+                    words, ends = split(body or "")
+                    counts.append(len(ends) - 1)
                     if not later:
                         texts.append(body)
                         removed.append(0)
                         continue
-                    sizes = [len(s.split()) for s in parts]
-                    gone = np.zeros(sum(sizes), bool)
+                    gone = np.zeros(len(words), bool)
                     for run in later:
                         gone[run["at"]:run["to"]] = True
                     places = [m.start() for m in _WORD.finditer(body)] + [len(body)]
                     texts.append(body[:places[0]] + "".join(body[places[k]:places[k + 1]] for k in np.flatnonzero(~gone)))
-                    removed.append(int(np.logical_or.reduceat(gone, [0, *accumulate(sizes[:-1])]).sum()))
+                    removed.append(int(np.logical_or.reduceat(gone, ends[:-1]).sum()))
                 yield pa.RecordBatch.from_arrays(
                     [some.column("id"), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
                      pa.array(removed, pa.int64())], names=["id", "text", "n_sentences", "n_removed"])

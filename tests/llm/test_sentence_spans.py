@@ -2,54 +2,107 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, runs, sentences,
+from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, run_hashes, runs, split,
                                           without_repeated_sentences)
 
 
+def sentences(text):
+    """Lists of words, by the rule in plain words: up to a closing mark before white space, or to the end of the line."""
+    return [part.split() for line in text.split("\n") for part in re.split(r"(?<=[.!?])\s+", line) if part.split()]
+
+
+def runs_of(sizes, length, least):
+    """All runs of sentences that are long enough, but would not be without their first or last one."""
+    enough = lambda a, b: b - a >= length and sum(sizes[a:b]) >= least
+    pairs = [(a, b) for a in range(len(sizes)) for b in range(a + 1, len(sizes) + 1)
+             if enough(a, b) and not (enough(a + 1, b) and enough(a, b - 1))]
+    return [(sum(sizes[:a]), sum(sizes[:b])) for a, b in pairs or [(0, len(sizes))] if sizes]
+
+
 def brute_force(rows):
+    """What stays of texts that are too short to hold a long passage."""
     seen, gone = {}, defaultdict(set)
     for key, text in sorted(rows, key=lambda r: r[0]):
-        for start, end, run in runs(text or "", SPAN_SENTENCES, LEAST_WORDS, PASSAGE_WORDS):
-            first, _, stop = seen.setdefault(run, (key, start, end))
+        words = (text or "").lower().split()
+        for start, end in sorted(runs_of([len(s) for s in sentences(text or "")], SPAN_SENTENCES, LEAST_WORDS)):
+            first, _, stop = seen.setdefault(tuple(words[start:end]), (key, start, end))
             if first != key or start >= stop:
                 gone[key].update(range(start, end))
     found = {}
     for key, text in rows:
-        words = re.findall(r"\S+\s*", text or "")
-        owner = [k for k, s in enumerate(sentences(text or "")) for _ in s.split()]
-        found[key] = (text if text is None else "".join(w for k, w in enumerate(words) if k not in gone[key]),
-                      len({owner[k] for k in gone[key]}))
+        blank, *words = re.findall(r"^\s*|\S+\s*", text or "")
+        owner = [k for k, s in enumerate(sentences(text or "")) for _ in s]
+        found[key] = (text if text is None else blank + "".join(w for k, w in enumerate(words) if k not in gone[key]),
+                      len(set(owner)), len({owner[k] for k in gone[key]}))
     return found
 
 
-def test_runs_of_sentences_and_short_texts():
-    five, six = "The first has five words.", "And the second one has six."
-    assert [r[:2] for r in runs(f"{five} {six}\nNo. {five}", 2, 10, 51)] == [(0, 11), (0, 12), (5, 17)]
-    assert [r[:2] for r in runs(f"{five} {six} {six}", 3, 10, 51)] == [(0, 17)]
-    assert list(runs("Yes.  No.\nYES.", 2, 10, 51)) == [(0, 3, "yes.\nno.\nyes.")]
-    assert list(runs(" \n", 2, 10, 51)) == []
+def test_sentences_end_with_marks_and_lines():
+    for text in ["", "One. Two!  Three?\n\nFour", "a.b c.", "...\n.\n", "v 2.0 is out. Yes", "\n\n x", "東京。 é. \t z", "a\r\nb"]:
+        words, ends = split(text)
+        assert len(words) == len(text.split())
+        assert [b - a for a, b in zip(ends, ends[1:])] == [len(s) for s in sentences(text)]
+
+
+def test_runs_equal_their_definition():
+    rng = random.Random(3)
+    for _ in range(300):
+        text = " ".join("x " * rng.randint(0, 6) + "x." for _ in range(rng.randint(0, 12)))
+        length, least = rng.randint(1, 4), rng.randint(1, 15)
+        got = list(zip(*(side.tolist() for side in runs(*split(text), length, least, 10 ** 6))))
+        assert got == sorted(set(runs_of([len(s) for s in sentences(text)], length, least)))
 
 
-def test_sentences_join_to_the_text():
-    for text in ["", "One. Two!  Three?\n\nFour", "a.b c.", "...\n.\n", "v 2.0 is out. Yes", "\n\n x", "東京。 é. \t z"]:
-        assert "".join(sentences(text)) == text
-    assert sentences("One. Two!  Three?\nFour") == ["One. ", "Two!  ", "Three?\n", "Four"]
+def test_equal_runs_alone_have_equal_hashes():
+    rng = random.Random(5)
+    text = [rng.choice("abc") for _ in range(300)]
+    places = [(a, b) for a in range(0, 290) for b in (a + 1, a + 4, a + 9)]
+    starts, stops = zip(*places)
+    one, two = run_hashes(split(" ".join(text))[0], *map(np.array, (starts, stops)))
+    for hashes in (one, two):
+        of = defaultdict(set)
+        for (a, b), value in zip(places, hashes.tolist()):
+            of["".join(text[a:b])].add(value)
+        assert all(len(values) == 1 for values in of.values())
+        assert len(set().union(*of.values())) == len(of)
 
 
-def test_matches_brute_force(spark):
+def test_short_texts_match_brute_force(spark):
     rng = random.Random(9)
 
     def prose(n):
-        return " ".join(" ".join(rng.choice("abcdefghij") * 2 for _ in range(rng.randint(1, 7))) + "." for _ in range(n))
+        return " ".join(" ".join(rng.choice("abcdefghij") * 2 for _ in range(rng.randint(1, 5))) + "." for _ in range(n))
 
-    shared = [prose(8), prose(5), "Yes. No. Yes."]
+    shared = [prose(8), prose(7), "Yes. No. Yes.", "aa bb. " * 10]
     rows = [(1, None), (2, ""), (3, "one line\nwithout stops")]
-    rows += [(i, " ".join([prose(4), rng.choice(shared), prose(3), rng.choice(shared).upper()])) for i in range(4, 60)]
+    rows += [(i, "\n".join([prose(rng.randint(0, 2)), rng.choice(shared), rng.choice(["", prose(2), shared[2].upper()])])) for i in range(4, 90)]
+    rows = [(i, text) for i, text in rows if len((text or "").split()) < PASSAGE_WORDS]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: (r.text, r.n_removed) for r in without_repeated_sentences(docs).collect()}
+    got = {r.doc_id: (r.text, r.n_sentences, r.n_removed) for r in without_repeated_sentences(docs).collect()}
     assert got == brute_force(rows)
+    assert sum(removed > 0 for *_, removed in got.values()) > 20
+
+
+def test_long_texts_lose_long_passages_and_nothing_else(spark):
+    rng = random.Random(11)
+    new = lambda n: [f"w{rng.randrange(10 ** 9)}" + "." * (rng.random() < 0.1) for _ in range(n)]
+    shared = [new(n) for n in (8, 15, 19, 25, 40, 51, 60, 300)]
+    texts = [new(rng.randint(0, 60)) + rng.choice(shared) + new(rng.randint(0, 60)) for _ in range(150)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: set(r.text.split()) for r in without_repeated_sentences(docs).collect()}
+    seen = {LEAST_WORDS: set(), PASSAGE_WORDS: set()}
+    for i, words in enumerate(texts):
+        covered = {}
+        for size, earlier in seen.items():
+            windows = [(k, tuple(words[k:k + size])) for k in range(len(words) - size + 1)]
+            covered[size] = {k + j for k, window in windows if window in earlier for j in range(size)}
+            earlier.update(window for _, window in windows)
+        gone = {k for k, word in enumerate(words) if word not in got[i]}
+        assert gone <= covered[LEAST_WORDS]
+        assert len(covered[PASSAGE_WORDS] - gone) <= 2 * (ANCHOR_GAP - 1)
 
 
 def test_odd_tables(spark):
