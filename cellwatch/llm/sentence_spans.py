@@ -27,22 +27,23 @@ _BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 _WORD = re.compile(r"\S+")
 
 
-@lru_cache(1 << 18)
-def _hashed(word: str) -> int:
-    """The word's hash, odd if the word ends a sentence."""
-    return xxhash.xxh3_64_intdigest(word) & ~1 | word.endswith((".", "!", "?"))
-
-
-def split(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the text's words without case, and the word that each sentence starts with, then the number of words.
+def sentence_ends(text: str) -> tuple[list[str], np.ndarray]:
+    """The text's words, and the number of words before each sentence and in all.
 
     A sentence ends with a word that ends in a full stop, question or
     exclamation mark, or with its line.
     """
-    lines = [line.split() for line in text.lower().split("\n")]
-    sizes = np.cumsum([0, *map(len, lines)])
-    words = np.fromiter(map(_hashed, chain.from_iterable(lines)), np.uint64, sizes[-1])
-    return words, np.union1d(np.flatnonzero(words & np.uint64(1)) + 1, sizes)
+    lines = [line.split() for line in text.split("\n")]
+    words = list(chain.from_iterable(lines))
+    last = np.frombuffer("".join([word[-1] for word in words]).encode("utf-32-le"), np.uint32)
+    ends = np.zeros(len(words) + 1, bool)
+    ends[1:] = (last == ord(".")) | (last == ord("?")) | (last == ord("!"))
+    ends[np.cumsum([0, *map(len, lines)])] = True
+    return words, np.flatnonzero(ends)
+
+
+def word_hashes(words: list[str]) -> np.ndarray:
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
 
 
 def _anchors(words: np.ndarray) -> np.ndarray:
@@ -115,7 +116,8 @@ def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -
                 some = batch.slice(part, 1024)
                 found = []
                 for body in some.column("body").to_pylist():
-                    words, ends = split(body)
+                    words, ends = sentence_ends(body.lower())
+                    words = word_hashes(words)
                     starts, stops = runs(words, ends, length, least_words, passage_words)
                     found.append((starts, stops, *run_hashes(words, starts, stops)))
                 owner = np.repeat(np.arange(len(found)), [len(starts) for starts, *_ in found])
@@ -168,7 +170,7 @@ def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str =
                 some = batch.slice(part, 1024)
                 texts, counts, removed = [], [], []
                 for body, later in zip(some.column("body").to_pylist(), some.column("later").to_pylist()):
-                    words, ends = split(body or "")
+                    words, ends = sentence_ends(body or "")
                     counts.append(len(ends) - 1)
                     if not later:
                         texts.append(body)

@@ -5,8 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, run_hashes, runs, split,
-                                          without_repeated_sentences)
+from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, run_hashes, runs, sentence_ends,
+                                          without_repeated_sentences, word_hashes)
 
 
 def sentences(text):
@@ -42,8 +42,8 @@ def brute_force(rows):
 
 def test_sentences_end_with_marks_and_lines():
     for text in ["", "One. Two!  Three?\n\nFour", "a.b c.", "...\n.\n", "v 2.0 is out. Yes", "\n\n x", "東京。 é. \t z", "a\r\nb"]:
-        words, ends = split(text)
-        assert len(words) == len(text.split())
+        words, ends = sentence_ends(text)
+        assert words == text.split()
         assert [b - a for a, b in zip(ends, ends[1:])] == [len(s) for s in sentences(text)]
 
 
@@ -52,7 +52,8 @@ def test_runs_equal_their_definition():
     for _ in range(300):
         text = " ".join("x " * rng.randint(0, 6) + "x." for _ in range(rng.randint(0, 12)))
         length, least = rng.randint(1, 4), rng.randint(1, 15)
-        got = list(zip(*(side.tolist() for side in runs(*split(text), length, least, 10 ** 6))))
+        words, ends = sentence_ends(text)
+        got = list(zip(*(side.tolist() for side in runs(word_hashes(words), ends, length, least, 10 ** 6))))
         assert got == sorted(set(runs_of([len(s) for s in sentences(text)], length, least)))
 
 
@@ -61,7 +62,7 @@ def test_equal_runs_alone_have_equal_hashes():
     text = [rng.choice("abc") for _ in range(300)]
     places = [(a, b) for a in range(0, 290) for b in (a + 1, a + 4, a + 9)]
     starts, stops = zip(*places)
-    one, two = run_hashes(split(" ".join(text))[0], *map(np.array, (starts, stops)))
+    one, two = run_hashes(word_hashes(text), *map(np.array, (starts, stops)))
     for hashes in (one, two):
         of = defaultdict(set)
         for (a, b), value in zip(places, hashes.tolist()):
