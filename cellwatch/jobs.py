@@ -349,6 +349,11 @@ def load_relief_candidates(spark: SparkSession, root: str) -> DataFrame:
     return RL.load_relief_candidates(t.ran, t.sites)
 
 
+def backhaul_failure_simulation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return RL.backhaul_failure_simulation(t.ran, t.sites)
+
+
 def team_performance(spark: SparkSession, root: str) -> DataFrame:
     return A.team_performance(Tables(spark, root).tickets)
 

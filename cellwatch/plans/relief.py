@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.functions import PRB_TARGET, finite
+from cellwatch.functions import PRB_CRITICAL, PRB_TARGET, finite
+from cellwatch.operators.joins import cell_links
 from cellwatch.operators.partial import Mean, combine
+from cellwatch.operators.windowing import trailing_window
 
 EARTH_KM = 6371.0
 
@@ -38,6 +40,13 @@ def _cube(lat: Column, lon: Column, side: float) -> list[Column]:
     return [F.floor(axis * EARTH_KM / side) for axis in (x, y, z)]
 
 
+def _around(lat: Column, lon: Column, side: float) -> Column:
+    """The cube of a position and the 26 that touch it."""
+    x, y, z = _cube(lat, lon, side)
+    steps = (-1, 0, 1)
+    return F.array(*[F.struct(x + i, y + j, z + k) for i in steps for j in steps for k in steps])
+
+
 def nearest(points: DataFrame, others: DataFrame, within_km: float, k: int) -> DataFrame:
     """The ``k`` nearest of ``others`` within reach of each of ``points``: ``id``, ``rank``, ``other_id``, ``distance_km``.
 
@@ -50,9 +59,7 @@ def nearest(points: DataFrame, others: DataFrame, within_km: float, k: int) -> D
     few = others.withColumn("n", F.row_number().over(same_place)).where(F.col("n") <= k)
     few = few.select(F.col("id").alias("other_id"), F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"),
                      F.struct(*_cube(F.col("lat"), F.col("lon"), within_km)).alias("cube"))
-    own = _cube(F.col("lat"), F.col("lon"), within_km)
-    around = F.array(*[F.struct(own[0] + x, own[1] + y, own[2] + z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
-    pairs = points.withColumn("cube", F.explode(around)).join(few, "cube").withColumn(
+    pairs = points.withColumn("cube", F.explode(_around(F.col("lat"), F.col("lon"), within_km))).join(few, "cube").withColumn(
         "distance_km", distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon")))
     order = Window.partitionBy("id").orderBy("distance_km", "other_id")
     return (pairs.where(F.col("distance_km") <= within_km).withColumn("rank", F.row_number().over(order))
@@ -76,3 +83,45 @@ def load_relief_candidates(ran: DataFrame, sites: DataFrame, limit: float = PRB_
     return busy.where(F.col("busy_hour_prb") > limit).join(relief, "site_id", "left").select(
         "site_id", F.coalesce("rank", F.lit(1)).alias("rank"), "busy_hour_prb", F.col("other_id").alias("relief_site_id"),
         "relief_busy_hour_prb", "distance_km")
+
+
+def backhaul_failure_simulation(ran: DataFrame, sites: DataFrame, hours: int = 24, limit: float = PRB_CRITICAL,
+                                within_km: float = 5.0) -> DataFrame:
+    """What the network would lose if a backhaul device failed, one row per device.
+
+    All sites with a cell behind the device are down.  The mean PRB use that
+    each had in the last ``hours`` moves to the nearest site within reach that
+    stays up and has a known use; a site without such a neighbour, or without a
+    position, is stranded.  Receivers above ``limit`` count as overloaded.
+
+    Which neighbour is up depends on the device, so every pair of a failure and
+    a site is searched on its own.  Only the nearest is kept while pairs are
+    formed, and of sites at one place with the same devices one stands for all.
+    """
+    prb = Mean("prb", "dl_prb_utilization")
+    recent = trailing_window(ran, hours).groupBy("cell_id").agg(*prb.partial(), F.sum("rrc_connestabatt").alias("attempts"))
+    cells = sites.select("cell_id", "site_id").join(cell_links(sites).select("cell_id", "device_id"), "cell_id", "left").join(
+        recent, "cell_id", "left")
+    use = cells.groupBy("site_id").agg(prb.final(), F.sort_array(F.collect_set("device_id")).alias("devices")).join(
+        site_positions(sites), "site_id", "left")
+    down = cells.where("device_id is not null").groupBy("device_id", "site_id").agg(
+        F.count("*").alias("cells"), F.sum("attempts").alias("attempts"))
+
+    up = (use.where("prb is not null and lat is not null").groupBy("lat", "lon", "devices").agg(F.min("site_id").alias("other_id"))
+          .select("other_id", "devices", F.col("lat").alias("other_lat"), F.col("lon").alias("other_lon"),
+                  F.struct(*_cube(F.col("lat"), F.col("lon"), within_km)).alias("cube")))
+    placed = down.select("device_id", "site_id").join(use.select("site_id", "prb", "lat", "lon"), "site_id")
+    distance = distance_km(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
+    taken = (placed.withColumn("cube", F.explode(_around(F.col("lat"), F.col("lon"), within_km))).join(up, "cube")
+             .where(~F.array_contains("devices", F.col("device_id")) & (distance <= within_km))
+             .groupBy("device_id", "site_id").agg(F.min(F.struct(distance, "other_id"))["other_id"].alias("other_id"),
+                                                  F.first("prb").alias("moved")))
+    load = (taken.groupBy("device_id", "other_id").agg(F.sum(F.coalesce("moved", F.lit(0.0))).alias("moved"), F.count("*").alias("served"))
+            .join(use.select(F.col("site_id").alias("other_id"), "prb"), "other_id").withColumn("load", F.col("prb") + F.col("moved")))
+    effect = load.groupBy("device_id").agg(F.sum("served").alias("served"), F.count_if(F.col("load") > limit).alias("overloaded"),
+                                           F.max("load").alias("highest_prb"))
+    lost = down.groupBy("device_id").agg(F.sum("cells").alias("cells"), F.count("*").alias("sites"),
+                                         F.coalesce(F.sum("attempts"), F.lit(0)).alias("lost_attempts"))
+    return lost.join(effect, "device_id", "left").select(
+        "device_id", "cells", "sites", "lost_attempts", (F.col("sites") - F.coalesce("served", F.lit(0))).alias("stranded_sites"),
+        F.coalesce("overloaded", F.lit(0)).alias("overloaded_sites"), "highest_prb")

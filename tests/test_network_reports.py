@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.plans.domains import curated_ran_facts
 from cellwatch.plans.outages import network_outage_events, outage_traffic_loss
-from cellwatch.plans.relief import nearest
+from cellwatch.plans.relief import backhaul_failure_simulation, nearest
 from cellwatch.plans.semantic import query_metrics
 from cellwatch.plans.service import end_to_end_service_health
 from cellwatch.plans.trends import level_shifts
@@ -111,6 +111,20 @@ def test_nearest_equals_all_distances(spark):
         assert got.get(name, {}) == {rank: (i, d) for rank, (d, i) in enumerate(near, 1)}
 
 
+def test_load_of_a_failed_device_moves_to_the_nearest_site_that_stays_up(spark):
+    place = lambda cell, name, device, north: site(cell, name, device) | {"location_lat": north / 111.195, "location_lon": 0.0}
+    sites = table(spark, "cell_site", [
+        place("a", "s1", "D1", 0), place("b", "s2", " D1", 1), place("c", "s3", "D2", 2), place("d", "s4", None, 2),
+        place("e", "s5", "D3", 40), site("f", "s6", "D1"), place("g", "s7", None, 0.5),  # far away; no position; no samples
+        place("h", "s3", "D4", 2)])
+    use = {"a": 30.0, "b": 40.0, "c": 20.0, "d": 50.0, "e": 60.0, "f": 10.0}
+    ran = table(spark, "ran_performance", [radio(c, 30, 100, 7, dl_prb_utilization=v) for c, v in use.items()]
+                + [radio("a", 5, 100, 1000, dl_prb_utilization=99.0), radio("b", 29, 100, None, dl_prb_utilization=math.nan)])
+    got = {r.device_id: tuple(r)[1:] for r in backhaul_failure_simulation(ran, sites).collect()}
+    # With D1, s1 and s2 go to s3 (before s4, which is as near), and s6 is stranded.
+    assert got == {"D1": (3, 3, 21, 1, 1, 90.0), "D2": (1, 1, 7, 0, 0, 70.0), "D3": (1, 1, 7, 1, 0, None), "D4": (1, 1, 0, 0, 0, 70.0)}
+
+
 def test_lasting_shifts_are_found_and_spikes_are_not(spark):
     draw = random.Random(2)
     noise = [draw.uniform(-1, 1) for _ in range(30)]
