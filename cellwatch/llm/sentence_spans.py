@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellwatch.llm.storage import KEY, row_key, stored, text_of
+from cellwatch.llm.storage import row_key, stored, text_of
 
 SPAN_SENTENCES = 2
 LEAST_WORDS = 20
@@ -108,7 +108,7 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list
 
 
 def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -> DataFrame:
-    """Place and two hashes of every run."""
+    """Place and 96 bits of hash of every run, as narrow as can be: there is a row for every few words."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,12 +123,12 @@ def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -
                 owner = np.repeat(np.arange(len(found)), [len(starts) for starts, *_ in found])
                 at, to, one, two = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [*(some.column(k).take(pa.array(owner)) for k in ["id", *KEY]), pa.array(at.astype(np.int32)),
-                     pa.array(to.astype(np.int32)), pa.array(one), pa.array(two)],
-                    names=["id", *KEY, "at", "to", "hash", "more"])
+                    [*(some.column(k).take(pa.array(owner)) for k in ("id", "text_key")), pa.array(at.astype(np.int32)),
+                     pa.array(to.astype(np.int32)), pa.array(one),
+                     pa.array((two >> 32).astype(np.int32))], names=["id", "text_key", "at", "to", "hash", "more"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(hashed, f"id {kind}, key_a long, key_b long, at int, to int, hash long, more long")
+    return rows.mapInArrow(hashed, f"id {kind}, text_key long, at int, to int, hash long, more int")
 
 
 def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -152,17 +152,18 @@ def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str =
     once; the second finds where these stand.  Firsts are aggregated and joined
     back, so a passage that most documents share is split over many tasks.
     """
-    rows = docs.select(docs[key].alias("id"), *row_key(docs[key], docs[text]), docs[text].alias("body"))
+    rows = docs.select(docs[key].alias("id"), row_key(docs[key], docs[text])[0].alias("text_key"), docs[text].alias("body"))
     spans = _spans(rows.withColumn("body", text_of(F.col("body"))), length, least_words, passage_words)
     repeated = spans.select("hash").groupBy("hash").count().where("count > 1").select("hash")
     found = stored(spans.join(repeated, "hash"), "repeated-spans")
-    place = F.struct("id", *KEY, "at", "to")
+    place = F.struct("id", "text_key", "at", "to")
     firsts = found.groupBy("hash", "more").agg(F.min(place).alias("first"))
     # In the text that holds the first, a run that overlaps it is part of what stays.
-    overlaps = (F.col("key_a") == F.col("first.key_a")) & (F.col("key_b") == F.col("first.key_b")) & (
+    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")) & (
         F.col("at") < F.col("first.to"))
     later = (found.join(firsts, ["hash", "more"]).where(~overlaps)
-             .groupBy(*KEY).agg(F.collect_set(F.struct("at", "to")).alias("later")))
+             .groupBy(F.col("id").alias("later_id"), F.col("text_key").alias("later_key"))
+             .agg(F.collect_set(F.struct("at", "to")).alias("later")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,6 +188,7 @@ def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str =
                      pa.array(removed, pa.int64())], names=["id", "text", "n_sentences", "n_removed"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    left = rows.join(later, KEY, "left").select("id", "body", "later").mapInArrow(
+    same = (F.col("text_key") == F.col("later_key")) & F.col("id").eqNullSafe(F.col("later_id"))
+    left = rows.join(later, same, "left").select("id", "body", "later").mapInArrow(
         cut, f"id {kind}, text string, n_sentences long, n_removed long")
     return left.withColumnRenamed("id", key)
