@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwatch.functions import AVAILABILITY_TARGET, mean
 from cellwatch.plans.assurance import incidents_of_hours
-from cellwatch.streaming.common import event_time, latest_per_key, to_wall_clock, versioned_batches
+from cellwatch.streaming.common import event_time, latest_per_key, start_query, to_wall_clock, versioned_batches
 
 HOUR_KEY = ["cell_id", "timestamp"]
 
@@ -31,7 +31,7 @@ def start_incident_tracker(stream: DataFrame, out: str, checkpoint: str, latenes
     """Keep the hourly availability behind the live incidents at ``out`` up to date."""
     writer = (availability_hours(stream, lateness).writeStream.outputMode("update")
               .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_query(stream.sparkSession, writer, trigger)
 
 
 def read_incidents(spark: SparkSession, out: str, below: float = AVAILABILITY_TARGET) -> DataFrame:

@@ -30,18 +30,14 @@ from cellwatch.functions import (
 from cellwatch.operators.joins import cell_links, with_sites
 from cellwatch.operators.partial import Largest, Mean, Rows, combine
 from cellwatch.sources.validate import with_reject_reason
-from cellwatch.streaming.common import event_time, latest_per_key, to_wall_clock, versioned_batches
+from cellwatch.streaming.common import (all_batches, compact_batches, event_time, latest_per_key, start_query, to_wall_clock,
+                                        versioned_batches)
 
-AVAILABLE_NOW = {"availableNow": True}
 INTERFACE_KEY = ["device_id", "interface_id", "window_start"]
 DEVICE_LOAD = [Rows("polls"), Mean("avg_util_in", "bandwidth_utilization_in"),
                Largest("max_util_in", "bandwidth_utilization_in"), Mean("avg_loss_pct", "packet_loss_percent")]
 
 
-def _trigger(writer, trigger):
-    return writer.trigger(**(trigger or AVAILABLE_NOW))
-
-
 def cell_kpi_windows(stream: DataFrame, window: str = "1 hour", lateness: str = "2 hours",
                      *, slide: str | None = None, by: Sequence[str] = ("technology",),
                      sites: DataFrame | None = None) -> DataFrame:
@@ -93,7 +89,7 @@ def start_cell_kpis(stream: DataFrame, out: str, checkpoint: str, window: str =
     kpis = cell_kpi_windows(stream, window, lateness, slide=slide, by=by, sites=sites)
     writer = (kpis.writeStream.outputMode("append" if closed_only else "update")
               .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start_query(stream.sparkSession, writer, trigger)
 
 
 def read_cell_kpis(spark: SparkSession, out: str, by: Sequence[str] = ("technology",)) -> DataFrame:
@@ -101,33 +97,49 @@ def read_cell_kpis(spark: SparkSession, out: str, by: Sequence[str] = ("technolo
     return latest_per_key(spark, out, ["window_start", *by])
 
 
-def device_load_windows(stream: DataFrame, window: str = "15 minutes",
-                        lateness: str = "1 hour") -> DataFrame:
-    """Sums per device, interface and event-time window, identical polls counted once.
+def distinct_polls(stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
+    """Each transport poll once; identical ones are dropped while the watermark still covers them."""
+    return (stream.withColumn("_et", event_time("timestamp"))
+            .withWatermark("_et", lateness)
+            .dropDuplicates([*stream.columns, "_et"]))
+
+
+def interface_load(polls: DataFrame, window: str = "15 minutes") -> DataFrame:
+    """Sums per device, interface and event-time window.
 
     :func:`read_device_load` combines the interfaces, so that a hub with very
     many of them is spread over the cluster while it is counted.
     """
-    columns = stream.columns
-    rows = (stream.withColumn("_et", event_time("timestamp"))
-            .withWatermark("_et", lateness)
-            .dropDuplicates([*columns, "_et"]))
-    agg = combine(rows, ["device_id", "interface_id", F.window("_et", window).alias("w")], DEVICE_LOAD)
+    agg = combine(polls, ["device_id", "interface_id", F.window("_et", window).alias("w")], DEVICE_LOAD)
     return agg.select(to_wall_clock(F.col("w.start")).alias("window_start"), "*").drop("w")
 
 
 def start_device_load(stream: DataFrame, out: str, checkpoint: str, window: str = "15 minutes",
                       lateness: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    writer = (device_load_windows(stream, window, lateness).writeStream.outputMode("update")
-              .foreachBatch(versioned_batches(out)).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    """Add each batch's new polls to the windowed sums at ``out``.
+
+    The state holds the polls seen, to tell repeats; the sums need none.
+    """
+    write = versioned_batches(out)
+    writer = (distinct_polls(stream, lateness).writeStream.outputMode("append")
+              .foreachBatch(lambda polls, batch_id: write(interface_load(polls, window), batch_id))
+              .option("checkpointLocation", checkpoint))
+    return start_query(stream.sparkSession, writer, trigger)
 
 
 def read_device_load(spark: SparkSession, out: str) -> DataFrame:
-    """Load per transport device and window, from the newest sums of its interfaces."""
-    interfaces = latest_per_key(spark, out, INTERFACE_KEY)
-    return interfaces.groupBy("device_id", "window_start").agg(
-        DEVICE_LOAD[0].final(), F.count("interface_id").alias("interfaces"), *[m.final() for m in DEVICE_LOAD[1:]])
+    """Load per transport device and window, from the sums that the batches hold for its interfaces."""
+    return all_batches(spark, out).groupBy("device_id", "window_start").agg(
+        DEVICE_LOAD[0].final(), F.countDistinct("interface_id").alias("interfaces"), *[m.final() for m in DEVICE_LOAD[1:]])
+
+
+def compact_device_load(spark: SparkSession, out: str) -> None:
+    """Fold the finished batches of :func:`start_device_load` into one row per interface and window."""
+    def merge(rows: DataFrame) -> DataFrame:
+        sums = [c for c in rows.columns if c not in (*INTERFACE_KEY, "batch_id")]
+        return rows.groupBy(*INTERFACE_KEY).agg(
+            F.max("batch_id").alias("batch_id"), *[(F.max(c) if c.endswith("__m") else F.sum(c)).alias(c) for c in sums])
+    compact_batches(spark, out, INTERFACE_KEY, merge)
 
 
 def kpi_alerts(stream: DataFrame, sites: DataFrame) -> DataFrame:
@@ -157,7 +169,7 @@ def start_kpi_alerts(stream: DataFrame, sites: DataFrame, out: str, checkpoint:
                      trigger: dict | None = None) -> StreamingQuery:
     writer = (kpi_alerts(stream, sites).writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start_query(stream.sparkSession, writer, trigger)
 
 
 def transport_loss_alerts(stream: DataFrame, loss_above: float = 1.0) -> DataFrame:
@@ -170,7 +182,7 @@ def start_transport_loss_alerts(stream: DataFrame, out: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     writer = (transport_loss_alerts(stream).writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start_query(stream.sparkSession, writer, trigger)
 
 
 def backhaul_fault_alerts(radio: DataFrame, transport: DataFrame, sites: DataFrame, lateness: str = "2 hours",
@@ -201,7 +213,7 @@ def start_backhaul_fault_alerts(radio: DataFrame, transport: DataFrame, sites: D
     alerts = backhaul_fault_alerts(radio, transport, sites, lateness)
     writer = (alerts.writeStream.outputMode("append").format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start_query(radio.sparkSession, writer, trigger)
 
 
 def read_backhaul_fault_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -223,7 +235,7 @@ def start_ran_ingest(stream: DataFrame, table: str, checkpoint: str,
         "event_date": F.to_date("timestamp")})
     writer = (checked.writeStream.outputMode("append").format("parquet").partitionBy("load_status", "event_date")
               .option("path", table).option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start()
+    return start_query(stream.sparkSession, writer, trigger)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:

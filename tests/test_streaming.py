@@ -153,6 +153,27 @@ def test_transport_jobs_restart_without_loss(spark, scratch):
     assert _sorted(spark.read.parquet(alerts).collect()) == _sorted(L.transport_loss_alerts(src).collect())
 
 
+def test_device_load_keeps_only_seen_polls_and_on_disk(spark, scratch):
+    src = spark.read.parquet(os.path.join(data_dir("odd"), "transport_perf.parquet"))
+    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    store = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(store, None)
+    for minutes in ([0, 30], [15, 30], [0, 45]):  # some polls come twice
+        src.where(F.minute("timestamp").isin(minutes)).coalesce(1).write.mode("append").parquet(landing)
+        stream = spark.readStream.schema(schema_of("transport_perf")).parquet(landing)
+        query = L.start_device_load(stream, out, ckpt, window="1 hour", lateness="800 hours")
+        run_to_end(query)
+        state = query.lastProgress["stateOperators"]
+        assert len(state) == 1 and "rocksdbPutCount" in state[0]["customMetrics"]
+    assert spark.conf.get(store, None) == before
+    want = src.distinct().groupBy("device_id", hour_start("timestamp").alias("window_start")).agg(
+        F.count("*").alias("polls"), F.countDistinct("interface_id").alias("interfaces"),
+        F.max(finite("bandwidth_utilization_in")).alias("max_util_in"))
+    for _ in range(2):
+        assert _sorted(L.read_device_load(spark, out).select(want.columns).collect()) == _sorted(want.collect())
+        L.compact_device_load(spark, out)
+
+
 def test_kpi_alerts_restart_without_loss(spark, scratch):
     root = data_dir("odd")
     src = spark.read.parquet(os.path.join(root, "ran_performance.parquet"))
