@@ -1,11 +1,12 @@
 """Loading the network tables: validate, store typed tables, quarantine rejects.
 
 Each table is read once and written once.  Valid and rejected rows go into
-one new table version, split into ``load_status=loaded`` and
-``load_status=rejected`` partitions, and the row counts are gathered by
-``DataFrame.observe`` during that same write.  Readers use
-:func:`read_loaded` and :func:`read_quarantine`, which prune to their
-partition.  A new version replaces the old one atomically (see
+one new table version, told apart by its column ``load_status``, and the row
+counts are gathered by ``DataFrame.observe`` during that same write.  The
+column is no partition: Spark would sort each task's rows for that, and a task
+holds a whole file where files cannot be split.  Readers use
+:func:`read_loaded` and :func:`read_quarantine`, which skip the row groups
+without such rows.  A new version replaces the old one atomically (see
 :mod:`cellwatch.sources.store`), so a rerun replaces rather than appends and
 a failed load leaves the previous version readable.
 """
@@ -44,7 +45,7 @@ def store_checked(checked: DataFrame, path: str, name: str) -> dict[str, int]:
         obs, F.count(F.lit(1)).alias("rows_read"),
         F.count_if(F.col("reject_reason").isNull()).alias("rows_loaded"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"))
-    replace_table(observed, path, partition_col="load_status")
+    replace_table(observed, path)
     got = obs.get
     return {k: int(got[k]) for k in ("rows_read", "rows_loaded", "rows_rejected")}
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from cellwatch.schemas import NETWORK_TABLES
 from cellwatch.sources.csv_ingest import accepted, ingest_csv, rejected
-from cellwatch.sources.loader import load_tables, read_loaded, read_quarantine, reload_by_date
+from cellwatch.sources.loader import load_csv, load_tables, read_loaded, read_quarantine, reload_by_date
 from cellwatch.sources.store import read_current
 from cellwatch.sources.validate import valid_rows
 
@@ -114,3 +114,16 @@ def test_load_csv_files_of_many_tables_in_one_call(spark, scratch):
     report = load_tables(spark, scratch, f"{scratch}/out", ["smf_perf", "trouble_tickets", "cell_site"], reader)
     got = {r[0]: tuple(r)[1:4] for r in report.collect()}
     assert got == {"smf_perf": (2, 2, 0), "trouble_tickets": (3, 1, 2), "cell_site": (None, None, None)}
+
+
+def test_rows_are_stored_as_they_are_read(spark, scratch):
+    # Made-up delivery: every third line is malformed.  Sorting the lines by outcome would hold a whole file in memory.
+    teams = [f"t{i}" for i in range(300)]
+    _write_gz(scratch, "trouble_tickets.csv.gz", ["h1,h2,h3,h4,h5"] + [
+        f"{'zz' if i % 3 == 0 else i},c1,{team},2025-09-01 00:00:00," for i, team in enumerate(teams)])
+    stored = f"{scratch}/out"
+    counts = load_csv(spark, f"{scratch}/trouble_tickets.csv.gz", "trouble_tickets", stored)
+    assert counts == {"rows_read": 300, "rows_loaded": 200, "rows_rejected": 100}
+    assert [r.team for r in read_current(spark, stored).select("team").collect()] == teams
+    assert [r.team for r in read_loaded(spark, stored).collect()] == [t for i, t in enumerate(teams) if i % 3]
+    assert read_quarantine(spark, stored).count() == 100
