@@ -154,7 +154,11 @@ def test_transport_jobs_restart_without_loss(spark, scratch):
 
 
 def test_device_load_keeps_only_seen_polls_and_on_disk(spark, scratch):
-    src = spark.read.parquet(os.path.join(data_dir("odd"), "transport_perf.parquet"))
+    # Made-up polls: 3 devices with 4 interfaces each, every 15 minutes; some have no utilization, some come twice.
+    start = dt.datetime(2025, 9, 1)
+    rows = [(f"d{n % 3}", f"i{n % 4}", start + dt.timedelta(minutes=15 * (n // 12)), float(n % 90) if n % 7 else None,
+             1.0, n, 0, 2.0, 0.5, 0.1, 30.0) for n in range(480)]
+    src = spark.createDataFrame(rows + rows[::5], schema_of("transport_perf"))
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
     store = "spark.sql.streaming.stateStore.providerClass"
     before = spark.conf.get(store, None)
