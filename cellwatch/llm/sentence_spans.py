@@ -9,11 +9,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwatch.llm.storage import row_key, stored, text_of
+from cellwatch.llm.storage import row_key, text_of
 
 SPAN_SENTENCES = 2
 LEAST_WORDS = 20
@@ -107,13 +108,35 @@ def run_hashes(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list
     return found
 
 
+def _known_repeats(owner: np.ndarray, at: np.ndarray, to: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Which runs go whatever other texts hold, given runs in the order of their places.
+
+    These follow an equal run, and do not overlap it within one text.
+    """
+    order = np.argsort(one, kind="stable")
+    opens = np.ones(len(order), bool)
+    opens[1:] = (np.diff(one[order]) != 0) | (np.diff(two[order]) != 0)
+    first = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+    known = np.zeros(len(order), bool)
+    known[order] = ~opens & ((owner[order] != owner[first]) | (at[order] >= to[first]))
+    return known
+
+
 def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -> DataFrame:
-    """Place and 96 bits of hash of every run, as narrow as can be: there is a row for every few words."""
+    """Place and 96 bits of hash of every run, as narrow as can be: there is a row for every few words.
+
+    Runs that repeat one in the same batch need no comparison.  They have no
+    ``more``, and their text's key as ``hash``, so that the copies of a very
+    common passage do not meet under one hash.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in range(0, len(batch), 1024):
-                some = batch.slice(part, 1024)
+                some = pa.table(batch.slice(part, 1024).columns, names=batch.schema.names)
+                some = some.take(pc.sort_indices(some, [("id", "ascending"), ("text_key", "ascending")], null_placement="at_start"))
+                keys = some.column("text_key").to_numpy()
+                some = some.filter(pa.array(np.append(True, keys[1:] != keys[:-1])))  # repeated rows share their runs
                 found = []
                 for body in some.column("body").to_pylist():
                     words, ends = sentence_ends(body.lower())
@@ -122,10 +145,13 @@ def _spans(rows: DataFrame, length: int, least_words: int, passage_words: int) -
                     found.append((starts, stops, *run_hashes(words, starts, stops)))
                 owner = np.repeat(np.arange(len(found)), [len(starts) for starts, *_ in found])
                 at, to, one, two = map(np.concatenate, zip(*found))
+                two = (two >> 32).astype(np.int32)
+                known = _known_repeats(owner, at, to, one, two)
+                ids, keys = (some.column(k).combine_chunks().take(pa.array(owner)) for k in ("id", "text_key"))
                 yield pa.RecordBatch.from_arrays(
-                    [*(some.column(k).take(pa.array(owner)) for k in ("id", "text_key")), pa.array(at.astype(np.int32)),
-                     pa.array(to.astype(np.int32)), pa.array(one),
-                     pa.array((two >> 32).astype(np.int32))], names=["id", "text_key", "at", "to", "hash", "more"])
+                    [ids, keys, pa.array(at.astype(np.int32)), pa.array(to.astype(np.int32)),
+                     pa.array(np.where(known, keys.to_numpy(), one)), pa.array(two, mask=known)],
+                    names=["id", "text_key", "at", "to", "hash", "more"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(hashed, f"id {kind}, text_key long, at int, to int, hash long, more int")
@@ -148,22 +174,21 @@ def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str =
     sentences that lost words.  A null text stays null; of repeated rows with
     one key and text, all are treated alike.
 
-    The first pass shuffles hashes only, and leaves those that occur more than
-    once; the second finds where these stand.  Firsts are aggregated and joined
-    back, so a passage that most documents share is split over many tasks.
+    Each text is hashed once, and its runs are dealt out once, by their hash.
+    Of equal runs in one batch of texts only the first is compared with
+    others, so a passage that most documents share is split over many tasks.
+    Keys are numbers other than NaN, texts or times, which Arrow orders as Spark does.
     """
     rows = docs.select(docs[key].alias("id"), row_key(docs[key], docs[text])[0].alias("text_key"), docs[text].alias("body"))
     spans = _spans(rows.withColumn("body", text_of(F.col("body"))), length, least_words, passage_words)
-    repeated = spans.select("hash").groupBy("hash").count().where("count > 1").select("hash")
-    found = stored(spans.join(repeated, "hash"), "repeated-spans")
-    place = F.struct("id", "text_key", "at", "to")
-    firsts = found.groupBy("hash", "more").agg(F.min(place).alias("first"))
+    equal = Window.partitionBy("hash", "more").orderBy("id", "text_key", "at", "to").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     # In the text that holds the first, a run that overlaps it is part of what stays.
-    overlaps = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_key") == F.col("first.text_key")) & (
-        F.col("at") < F.col("first.to"))
-    later = (found.join(firsts, ["hash", "more"]).where(~overlaps)
+    # Plain columns: Spark would shuffle a struct of them beside the columns themselves.
+    overlaps = (F.col("text_key") == F.first("text_key").over(equal)) & (F.col("at") < F.first("to").over(equal))
+    later = (spans.withColumn("overlaps", overlaps).where(F.col("more").isNull() | ~F.col("overlaps"))
              .groupBy(F.col("id").alias("later_id"), F.col("text_key").alias("later_key"))
-             .agg(F.collect_set(F.struct("at", "to")).alias("later")))
+             .agg(F.collect_set(F.shiftleft(F.col("at").cast("long"), 32) + F.col("to")).alias("later")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,7 +204,7 @@ def without_repeated_sentences(docs: DataFrame, key: str = "doc_id", text: str =
                         continue
                     gone = np.zeros(len(words), bool)
                     for run in later:
-                        gone[run["at"]:run["to"]] = True
+                        gone[run >> 32:run & 0xFFFFFFFF] = True
                     places = [m.start() for m in _WORD.finditer(body)] + [len(body)]
                     texts.append(body[:places[0]] + "".join(body[places[k]:places[k + 1]] for k in np.flatnonzero(~gone)))
                     removed.append(int(np.logical_or.reduceat(gone, ends[:-1]).sum()))

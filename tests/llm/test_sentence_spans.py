@@ -5,8 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, run_hashes, runs, sentence_ends,
-                                          without_repeated_sentences, word_hashes)
+from cellwatch.llm.sentence_spans import (ANCHOR_GAP, LEAST_WORDS, PASSAGE_WORDS, SPAN_SENTENCES, _spans, run_hashes, runs,
+                                          sentence_ends, without_repeated_sentences, word_hashes)
 
 
 def sentences(text):
@@ -141,3 +141,19 @@ def test_copies_of_short_texts_go(spark):
     got = {r.doc_id: r.text for r in without_repeated_sentences(docs).collect()}
     assert [got[i] for i in range(3)] == texts[:3] and [got[i] for i in range(4, 8)] == [""] * 4
     assert got[3].split() == ["same"] * (PASSAGE_WORDS - ANCHOR_GAP + 1)
+
+
+def test_runs_are_dealt_out_once_and_not_stored(spark):
+    docs = spark.createDataFrame([(1, "One. Two.")], "doc_id long, text string")
+    plan = without_repeated_sentences(docs)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "Exchange hashpartitioning(hash" in line]
+    assert len(dealt) == 1 and "Scan parquet" not in plan
+    assert "_w0" not in plan  # nothing is computed for the comparison before the runs are dealt out
+
+
+def test_copies_of_a_common_passage_do_not_meet_under_one_hash(spark):
+    passage = " ".join(f"common{k}" for k in range(LEAST_WORDS)) + ". And so on."
+    rows = spark.createDataFrame([(i, i * 7919, f"{passage}\nnumber {i}.") for i in range(500)],
+                                 "id long, text_key long, body string").coalesce(1)
+    spans = _spans(rows, SPAN_SENTENCES, LEAST_WORDS, PASSAGE_WORDS).groupBy("hash", "more").count()
+    assert spans.agg({"count": "max"}).first()[0] < 10
